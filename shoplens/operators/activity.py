@@ -99,11 +99,16 @@ def app_version_adoption(dau: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("devices") / F.sum("devices").over(per_day))
 
 
-def approx_daily_active_devices(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct devices per day, merged from map-side sketches."""
+def approx_daily_active_devices(startups: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Sketch estimate of distinct devices per day, merged from map-side HLL sketches.
+
+    ``hll_sketch_agg`` keeps small days exact (list and set modes) and large
+    days within about 0.4% at lg_k 16, with one small sketch per map task.
+    """
     return (startups.where(F.col("mid").isNotNull())
             .groupBy(F.to_date("received_at").alias("log_date"))
-            .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("est_devices")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_k)).cast("double")
+                 .alias("est_devices")))
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:

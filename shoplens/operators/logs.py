@@ -99,11 +99,12 @@ def log_validation_report(logs: DataFrame) -> DataFrame:
     flags = parsed.select(
         "log_id", F.to_date("received_at").alias("dt"),
         F.col("is_object"),
-        (F.col("is_object") & (F.col("b.type") == STARTUP_TYPE)).alias("startup"),
+        (F.col("is_object") & F.coalesce(F.col("b.type") == STARTUP_TYPE, F.lit(False))).alias("startup"),
         (F.col("is_object") & F.col("b.type").isNull()).alias("missing_type"),
         (F.col("is_object") & F.col("b.mid").isNull()).alias("missing_mid"),
-        (F.col("is_object") & numeric_ts
-         & (F.abs(ts_ms - epoch_ms("received_at").cast("double")) > 3_600_000)).alias("skewed_ts"),
+        (F.col("is_object") & F.coalesce(
+            numeric_ts & (F.abs(ts_ms - epoch_ms("received_at").cast("double")) > 3_600_000),
+            F.lit(False))).alias("skewed_ts"),
     )
     per_message = flags.groupBy("log_id", "dt").agg(
         F.count(F.lit(1)).alias("copies"),
