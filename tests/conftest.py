@@ -67,7 +67,7 @@ def _norm(v):
         v = v.item()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
