@@ -14,21 +14,12 @@ def latest_value(df: DataFrame, col: str, alias: str | None = None) -> DataFrame
 def on_latest(df: DataFrame, col: str, date=None) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals ``date``, or its latest value when ``date`` is None.
 
-    The latest value is found by a one-row aggregate broadcast into an
-    equi-join, so the choice stays inside one plan.
+    The latest value is a scalar subquery, evaluated once and applied as a
+    filter, so the choice stays inside one plan.
     """
     if date is not None:
         return df.where(F.col(col) == F.lit(date).cast("date"))
-    return df.join(F.broadcast(latest_value(df, col)), col)
-
-
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    ``one_row`` must be a global aggregate (exactly one row); it is broadcast,
-    so the large side is never shuffled for it.
-    """
-    return df.join(F.broadcast(one_row), how="inner")
+    return df.where(F.col(col) == latest_value(df, col).scalar())
 
 
 # DuckDB SQL over views named like the raw tables. Times are turned into
