@@ -62,39 +62,44 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .select(F.col("a").alias("node"), "label")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph; columns src, dst, w (bigint node ids).
 
     Teleport is uniform and a node without outgoing weight spreads its rank
     evenly over all nodes, so ranks sum to 1. Iterates until the largest
-    change of a rank is below ``tol`` (checked every ``check_every`` rounds).
+    relative change of a rank is below ``tol``; the remaining relative error
+    is then within about ``tol * damping / (1 - damping)``. Each round's ranks are materialised
+    (cached, and checkpointed every ``checkpoint_every`` rounds) so rounds
+    never recompute earlier ones.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
     weights = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = (weights.select(F.col("src").alias("page"))
-             .union(weights.select(F.col("dst").alias("page"))).distinct().checkpoint())
+             .union(weights.select(F.col("dst").alias("page"))).distinct()
+             .join(out_w.withColumnRenamed("src", "page"), "page", "left")
+             .select("page", F.col("out_w").isNull().alias("dangling"))
+             .checkpoint())
     links = (weights.join(out_w, "src")
              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint())
     n = nodes.count()
-    ranks = nodes.select("page", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select("page", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        dangling = (ranks.join(out_w.withColumnRenamed("src", "page"), "page", "left_anti")
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0))))
-        contrib = (links.join(ranks.withColumnRenamed("page", "src"), "src")
-                   .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        base = (1.0 - damping) / n
-        new = nodes.join(contrib, "page", "left").select(
-            "page", (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0))
-                                                + dangling.scalar() / n)).alias("rank"))
-        if i % check_every == 0:
-            new = new.checkpoint()
-            delta = (new.join(ranks.withColumnRenamed("rank", "old"), "page")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+        spread = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)) / n).scalar()
+        contrib = (links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
+                   .groupBy(F.col("dst").alias("page"))
+                   .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        new = ranks.select("page", "dangling", F.col("rank").alias("old")).join(
+            contrib, "page", "left").select(
+            "page", "dangling", "old",
+            (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + spread)).alias("rank"))
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
+        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks.unpersist()
+        ranks = new.drop("old")
+        if delta is not None and delta < tol:
+            break
+    return ranks.select("page", "rank")
