@@ -64,6 +64,28 @@ FROM grid g LEFT JOIN sums s USING (day, hour)
 """
 
 
+def dashboard_revenue_series(spark: SparkSession, root: str, date=None) -> DataFrame:
+    """Hourly order amount of a date (default: latest creation day) and the day before, 48 rows."""
+    return dashboard_hourly_series(spark, root, "order_amount", date)
+
+
+DASHBOARD_REVENUE_SERIES_SQL = REPORT_SQL + """,
+d AS (SELECT max(create_date) AS d FROM orders),
+grid AS (
+  SELECT CASE WHEN i < 24 THEN 'today' ELSE 'yesterday' END AS day,
+         lpad(CAST(i % 24 AS VARCHAR), 2, '0') AS hour
+  FROM range(48) t(i)
+),
+sums AS (
+  SELECT CASE WHEN create_date = (SELECT d FROM d) THEN 'today' ELSE 'yesterday' END AS day,
+         create_hour AS hour, sum(total_amount) AS v
+  FROM orders WHERE create_date IN ((SELECT d FROM d), (SELECT d FROM d) - 1) GROUP BY 1, 2
+)
+SELECT g.day, g.hour, CAST(coalesce(s.v, 0) AS DOUBLE) AS value
+FROM grid g LEFT JOIN sums s USING (day, hour)
+"""
+
+
 def daily_kpi_history(spark: SparkSession, root: str) -> DataFrame:
     """One row of headline numbers per day."""
     return rp.daily_kpis(daily_active_devices(spark, root), orders(spark, root))
