@@ -64,11 +64,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A small file with few row groups scans as one or two tasks, which would
+    leave most cores idle during JSON parsing. Large inputs already scan as
+    many splits and are left untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one raw table, projected to its declared columns."""
     schema = SCHEMAS[name]
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df) if name in (APP_LOGS, ROW_CHANGES) else df
 
 
 def read_app_logs(spark: SparkSession, root: str) -> DataFrame:
