@@ -151,3 +151,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY log_date, mid ORDER BY received_
       FROM new) n
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM old o WHERE o.log_date = n.log_date AND o.mid = n.mid)
 """
+
+
+def load_new_devices(spark: SparkSession, root: str, table: str,
+                     known_up_to: int | None = None) -> DataFrame:
+    """Append to a serving table the first starts of (log_date, mid) pairs it does not hold yet.
+
+    Reads startups with log_id above ``known_up_to`` (all when None), adds
+    only pairs absent from ``table`` and returns the rows added. Running the
+    same load again adds nothing, since every pair is then present.
+    """
+    from shoplens.sources import sinks
+    rows = startup_rows(spark, root)
+    if known_up_to is not None:
+        rows = rows.where(F.col("log_id") > known_up_to)
+    seen = sinks.read_keyed(spark, table, ["log_date", "mid"])
+    if seen is None:
+        seen = spark.createDataFrame([], "log_date date, mid string")
+    added = act.exclude_seen(act.first_daily_startup(rows), seen)
+    batch = sinks.next_batch_id(spark, table)
+    sinks.append_batch(added.select(*act.DAU_COLUMNS), table, batch, "log_date")
+    written = spark.read.parquet(table).where(F.col(sinks.BATCH) == batch)
+    return written.select("log_date", "mid", "log_hour", "uid", "ts")
+

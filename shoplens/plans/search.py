@@ -43,6 +43,25 @@ idx AS (
 INDEX_MEMBER_DOCS_CONTENT_SQL = INDEX_SQL + "SELECT * EXCLUDE (doc_id) FROM idx"
 
 
+def write_member_index(spark: SparkSession, root: str, index: str) -> DataFrame:
+    """Bulk-write every profile document into an index folder and return the index as read.
+
+    Documents without an id get their generated id first; a document the
+    index rejects fails the write. Writing the same input twice leaves the
+    index as read unchanged.
+    """
+    from shoplens.sources import sinks
+    docs = se.index_documents(read_profile_docs(spark, root))
+    sinks.write_documents(docs, index, sinks.next_batch_id(spark, index))
+    return read_member_index(spark, index)
+
+
+def read_member_index(spark: SparkSession, index: str) -> DataFrame:
+    """The member index: per doc_id the latest document by indexed_at, then content."""
+    from shoplens.sources import sinks
+    return sinks.read_keyed(spark, index, ["doc_id"], ["indexed_at", *se.DOC_FIELDS])
+
+
 def member_doc_search(spark: SparkSession, root: str, term_field: str = DEFAULT_TERM_FIELD,
                       value: str | None = DEFAULT_TERM_VALUE,
                       match_field: str = DEFAULT_MATCH_FIELD,

@@ -43,6 +43,14 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str],
     return latest_per_key(df, keys, (order_by or []) + [BATCH]).drop(BATCH)
 
 
+def read_raw(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every stored row of a table folder, replays included, without the batch id."""
+    try:
+        return spark.read.parquet(path).drop(BATCH)
+    except AnalysisException:
+        return None
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
     """All rows of an append-only table, a replayed batch counted once."""
     try:
@@ -52,6 +60,15 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
     return df.dropDuplicates()
 
 
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """One more than the largest batch id in a table folder, 0 for a new table."""
+    try:
+        top = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        top = None
+    return 0 if top is None else int(top) + 1
+
+
 def write_documents(docs: DataFrame, path: str, batch_id: int, id_col: str = "doc_id",
                     date_col: str | None = None) -> None:
     """Bulk-write documents to an index folder; same id replaces, rows must carry an id.

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.changes import (
     amount, explode_images, parse_date, parse_datetime, shop_rowdata, text, whole_number)
-from shoplens.functions.logbody import with_parsed_body
+from shoplens.functions.logbody import parsed_logs, with_parsed_body
 from shoplens.operators import activity as act
 from shoplens.operators import alerts as al
 from shoplens.operators import changes as ch
@@ -347,3 +347,119 @@ def run(query: StreamingQuery) -> StreamingQuery:
         raise query.exception()
     return query
 
+
+
+def event_counts_per_minute_stream(spark: SparkSession, source: str, table: str | None = None,
+                                   checkpoint: str | None = None, lateness: str = "2 hours",
+                                   trigger: dict | None = None,
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Behaviour events per UTC minute and action, each window emitted once it is closed.
+
+    A minute is closed when the watermark (latest receive time minus
+    ``lateness``) passes its end; events arriving later than that are
+    dropped by the stream, so ``lateness`` should cover the feed's delays.
+    Redelivered log_ids within the lateness are counted once.
+    """
+    table, checkpoint = _paths(spark, "event_counts_per_minute", table, checkpoint)
+    ev = (lg.events(stream_table(spark, source, APP_LOGS, max_files_per_trigger), ["evid"])
+          .withWatermark("received_at", lateness)
+          .dropDuplicatesWithinWatermark(["log_id"]))
+    counts = (ev.groupBy(F.window("received_at", "1 minute"), "evid")
+              .agg(F.count(F.lit(1)).alias("events"))
+              .select(F.col("window.start").alias("window_start"), "evid", "events"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch.withColumn("dt", F.to_date("window_start")), table, batch_id, "dt")
+
+    return _start(counts, "event_counts_per_minute", checkpoint, write, trigger)
+
+
+def read_event_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    rows = sinks.read_keyed(spark, table, ["window_start", "evid"])
+    return None if rows is None else rows.select("window_start", "evid", "events")
+
+
+def live_hourly_revenue_stream(spark: SparkSession, source: str, orders_table: str,
+                               table: str | None = None, checkpoint: str | None = None,
+                               trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Order count and amount per creation hour, updated as orders arrive.
+
+    Each batch upserts its valid orders into ``orders_table`` and then
+    recomputes only the creation days it touched from that table (date
+    partitions pruned), so every order id counts once with its latest
+    image, however late its entry arrives, and a replay recomputes the same
+    values.
+    """
+    table, checkpoint = _paths(spark, "live_hourly_revenue", table, checkpoint)
+    changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
+    checked = od.checked_orders(od.order_insert_rows(changes)).where(F.col("reason").isNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.drop("reason").withColumn("create_date", F.to_date("create_time"))
+                .withColumn("create_hour", F.date_format("create_time", "HH")))
+        sinks.append_batch(rows, orders_table, batch_id, "create_date")
+        days = [r[0] for r in rows.select("create_date").distinct().collect()]
+        if not days:
+            return
+        current = sinks.read_keyed(spark, orders_table, ["id"], ["seq", "pos"],
+                                   where=F.col("create_date").isin(*days))
+        sinks.append_batch(od.hourly_revenue(current), table, batch_id, "create_date")
+
+    return _start(checked, "live_hourly_revenue", checkpoint, write, trigger)
+
+
+def read_hourly_revenue(spark: SparkSession, table: str) -> DataFrame | None:
+    rows = sinks.read_keyed(spark, table, ["create_date", "create_hour"])
+    return None if rows is None else rows.select("create_date", "create_hour", "orders",
+                                                 "order_amount")
+
+
+def app_sessions_stream(spark: SparkSession, source: str, table: str | None = None,
+                        checkpoint: str | None = None, gap: str = "30 minutes",
+                        lateness: str = "2 hours", trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-device sessions as session windows, emitted once the gap has passed in event time."""
+    table, checkpoint = _paths(spark, "app_sessions", table, checkpoint)
+    logs = (parsed_logs(stream_table(spark, source, APP_LOGS, max_files_per_trigger),
+                        ["mid", "uid", "evid"])
+            .where(F.col("mid").isNotNull())
+            .withWatermark("received_at", lateness)
+            .dropDuplicatesWithinWatermark(["log_id"]))
+    sessions = logs.groupBy(F.session_window("received_at", gap), "mid").agg(
+        F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
+        F.count(F.lit(1)).alias("logs"), F.count_if("is_startup").alias("startups"),
+        F.count_if(F.col("evid") == "coupon").alias("coupon_claims"),
+        F.size(F.collect_set("uid")).cast("bigint").alias("accounts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.drop("session_window").withColumn("dt", F.to_date("session_start"))
+        sinks.append_batch(out, table, batch_id, "dt")
+
+    return _start(sessions, "app_sessions", checkpoint, write, trigger)
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame | None:
+    rows = sinks.read_keyed(spark, table, ["mid", "session_start"])
+    return None if rows is None else rows.drop("dt")
+
+
+def user_history_stream(spark: SparkSession, source: str, table: str | None = None,
+                        checkpoint: str | None = None, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge user changes into a change table from which the dated history is read."""
+    table, checkpoint = _paths(spark, "user_changes", table, checkpoint)
+    changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
+    user_entries = shop_rowdata(changes, "user_info").where(
+        F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, table, batch_id)
+
+    return _start(user_entries, "user_changes", checkpoint, write, trigger)
+
+
+def read_user_history(spark: SparkSession, table: str) -> DataFrame | None:
+    """Dated user versions from the merged change table; each version closed by the next change."""
+    entries = sinks.read_raw(spark, table)
+    return None if entries is None else us.user_history(entries)

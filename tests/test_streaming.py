@@ -123,3 +123,52 @@ def test_capture_and_collect_streams(spark, sf001, scratch):
     w = {r.log_id: (r.topic, json.loads(r.value)) for r in want.collect()}
     assert g == w
     assert spark.read.parquet(f"{scratch}/arch").select("log_id").distinct().count() == len(w)
+
+
+def test_event_counts_and_sessions_streams(spark, sf001, scratch):
+    src = land(sf001, "app_logs", f"{scratch}/in", extra=_sentinel(sf001))
+    jobs.run(jobs.event_counts_per_minute_stream(spark, src, f"{scratch}/epm", f"{scratch}/c1",
+                                                 lateness="30 days", max_files_per_trigger=1))
+    got = jobs.read_event_counts(spark, f"{scratch}/epm").where("window_start < '2100-01-01'")
+    same(logs.event_counts_per_minute(spark, sf001), got)
+    jobs.run(jobs.app_sessions_stream(spark, src, f"{scratch}/sess", f"{scratch}/c2",
+                                      lateness="30 days", max_files_per_trigger=1))
+    got = jobs.read_sessions(spark, f"{scratch}/sess").where("mid <> 'zz-sentinel'")
+    same(logs.app_sessions(spark, sf001), got)
+
+
+def test_live_revenue_and_user_history_streams(spark, sf001, scratch):
+    src = land(sf001, "row_changes", f"{scratch}/in", parts=4, reverse=True)
+    jobs.run(jobs.live_hourly_revenue_stream(spark, src, f"{scratch}/orders", f"{scratch}/rev",
+                                             f"{scratch}/c1", max_files_per_trigger=1))
+    same(orders.live_hourly_revenue(spark, sf001), jobs.read_hourly_revenue(spark, f"{scratch}/rev"))
+    jobs.run(jobs.user_history_stream(spark, src, f"{scratch}/uc", f"{scratch}/c2",
+                                      max_files_per_trigger=1))
+    same(sales.user_history(spark, sf001), jobs.read_user_history(spark, f"{scratch}/uc"))
+
+
+def test_incremental_load_adds_nothing_twice(spark, sf001, scratch):
+    table = f"{scratch}/dau"
+    top = spark.read.parquet(f"{sf001}/app_logs.parquet").agg(F.max("log_id")).first()[0]
+    first = activity.load_new_devices(spark, sf001, table)
+    assert first.count() == activity.daily_active_devices(spark, sf001).count()
+    assert activity.load_new_devices(spark, sf001, table).count() == 0
+    assert activity.load_new_devices(spark, sf001, table, known_up_to=top // 2).count() == 0
+
+
+def test_member_index_write_is_repeatable(spark, sf001, scratch):
+    from shoplens.plans import search
+    once = search.write_member_index(spark, sf001, f"{scratch}/idx")
+    cols = list(once.columns)
+    before = rows_of(once.toPandas(), cols)
+    twice = search.write_member_index(spark, sf001, f"{scratch}/idx")
+    assert rows_of(twice.toPandas(), cols) == before
+    assert len(before) == search.index_member_docs(spark, sf001).count()
+
+
+def test_log_tables_are_partitioned_by_date(spark, sf001, scratch):
+    paths = logs.write_log_tables(spark, sf001, f"{scratch}/tables")
+    assert any(n.startswith("log_date=") for n in os.listdir(os.path.join(paths["events"], "batch_id=0")))
+    stored = sinks.read_keyed(spark, paths["events"], ["log_id"]).drop("log_date")
+    want = logs.event_log_table(spark, sf001).drop("log_date")
+    same(want, stored)
