@@ -21,8 +21,9 @@ def index_documents(docs: DataFrame) -> DataFrame:
 
     A repeated doc_id keeps the latest document by indexed_at, then the
     greatest content (nulls lowest). A null doc_id asks for a generated id:
-    it is a hash of the document plus its occurrence number among identical
-    documents, so the same input always yields the same index.
+    a hash of the document plus the row's id within the input, so identical
+    documents stay distinct without being gathered anywhere, and the same
+    input files always yield the same ids.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     order = F.struct("indexed_at", *DOC_FIELDS)
@@ -30,10 +31,11 @@ def index_documents(docs: DataFrame) -> DataFrame:
         F.max_by(F.struct(*DOC_FIELDS, "indexed_at"), order).alias("d"))
     kept = latest.select("doc_id", *[F.col(f"d.{c}").alias(c) for c in DOC_FIELDS + ["indexed_at"]])
     content = F.sha2(F.to_json(F.struct(*DOC_FIELDS, "indexed_at")), 256)
-    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("h", content)
-    nth = F.row_number().over(Window.partitionBy("h").orderBy("h"))
+    unnamed = docs.withColumn("row", F.monotonically_increasing_id()).where(
+        F.col("doc_id").isNull())
     generated = unnamed.withColumn(
-        "doc_id", F.concat(F.lit(GENERATED_PREFIX), F.col("h"), F.lit("-"), nth.cast("string")))
+        "doc_id", F.concat(F.lit(GENERATED_PREFIX), F.substring(content, 1, 16), F.lit("-"),
+                           F.col("row").cast("string")))
     return kept.unionByName(generated.select("doc_id", *DOC_FIELDS, "indexed_at"))
 
 

@@ -28,8 +28,16 @@ def current_users(changes: DataFrame) -> DataFrame:
         text("gender").alias("gender"), "seq")
 
 
-def user_history(changes: DataFrame) -> DataFrame:
-    """Dated versions of each user; a version ends at the user's next change or delete."""
+def user_history(changes: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Dated versions of each user; a version ends at the user's next change or delete.
+
+    Changes are ordered by (seq, pos). To keep a user with a very large
+    share of all changes out of a single task, ordering happens in two
+    levels: within chunks of ``chunk`` consecutive seq values (a window
+    per user and chunk), and across the chunks of a user (a window over one
+    summary row per user and chunk, carrying the chunk's first change time
+    and its number of versions).
+    """
     entries = shop_rowdata(changes, "user_info")
     versions = user_images(changes).withColumn("is_delete", F.lit(False))
     deletes = (explode_images(entries.where(F.col("event_type") == "DELETE"), "rows_before",
@@ -38,19 +46,32 @@ def user_history(changes: DataFrame) -> DataFrame:
                        "change_time", "image")
                .where(F.col("user_id").isNotNull())
                .withColumn("is_delete", F.lit(True)))
-    changes_once = versions.unionByName(deletes).dropDuplicates(["seq", "pos"])
-    order = Window.partitionBy("user_id").orderBy("seq", "pos")
-    ranked = changes_once.select(
-        "user_id", "is_delete", "change_time", "image",
-        F.lead("change_time").over(order).alias("valid_to"),
-        F.sum(F.when(~F.col("is_delete"), 1).otherwise(0)).over(
-            order.rowsBetween(Window.unboundedPreceding, 0)).alias("version"))
+    ordered = (versions.unionByName(deletes).dropDuplicates(["seq", "pos"])
+               .withColumn("chunk", F.floor(F.col("seq") / chunk)))
+    local = Window.partitionBy("user_id", "chunk").orderBy("seq", "pos")
+    is_version = F.when(~F.col("is_delete"), 1).otherwise(0)
+    ranked = ordered.select(
+        "user_id", "chunk", "is_delete", "change_time", "image",
+        F.lead("change_time").over(local).alias("next_in_chunk"),
+        F.sum(is_version).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("local_version"))
+    summary = ordered.groupBy("user_id", "chunk").agg(
+        F.min_by("change_time", F.struct("seq", "pos")).alias("first_time"),
+        F.sum(is_version).alias("versions"))
+    across = Window.partitionBy("user_id").orderBy("chunk")
+    carried = summary.select(
+        "user_id", "chunk",
+        F.lead("first_time").over(across).alias("next_chunk_time"),
+        F.coalesce(F.sum("versions").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("versions_before"))
     image = F.col("image")
-    return ranked.where(~F.col("is_delete")).select(
-        "user_id", F.col("version").cast("int"), text("user_level").alias("user_level"),
-        text("gender").alias("gender"), parse_date(image["birthday"]).alias("birthday"),
-        F.col("change_time").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+    out = ranked.where(~F.col("is_delete")).join(carried, ["user_id", "chunk"])
+    valid_to = F.coalesce("next_in_chunk", "next_chunk_time")
+    return out.select(
+        "user_id", (F.col("versions_before") + F.col("local_version")).cast("int").alias("version"),
+        text("user_level").alias("user_level"), text("gender").alias("gender"),
+        parse_date(image["birthday"]).alias("birthday"),
+        F.col("change_time").alias("valid_from"), valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"))
 
 
 def buyer_summary(orders: DataFrame, users: DataFrame) -> DataFrame:

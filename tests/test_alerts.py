@@ -86,3 +86,17 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert set(got) == set(pages)
     for p in pages:
         assert abs(got[p] - r[idx[p]]) <= 1e-4 * r[idx[p]]
+
+
+def test_windows_with_uneven_slide(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import alerts as al
+    ev = pal.alert_events(spark, sf001)
+    panes = al.device_windows(ev, size_s=90, slide_s=20)
+    direct = (ev.groupBy(F.window("received_at", "90 seconds", "20 seconds"), "mid")
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.size(F.collect_set(F.when(F.col("evid") == "coupon", F.col("uid")))).alias("u")))
+    got = {(r.mid, r.window_start): (r.events, len(r.uids)) for r in panes.collect()}
+    want = {(r.mid, r.window.start): (r.events, r.u) for r in direct.collect()}
+    assert got == want

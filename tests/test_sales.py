@@ -30,3 +30,10 @@ def test_matches_duckdb(spark, data_root, folder, job, sql):
 def test_each_line_once(spark, sf001):
     sales = ps.sale_detail_stream(spark, sf001)
     assert sales.count() == sales.select("order_detail_id").distinct().count()
+
+
+def test_history_across_many_seq_chunks(spark, sf001):
+    from shoplens.operators.users import user_history
+    from shoplens.sources.tables import read_row_changes
+    small = user_history(read_row_changes(spark, sf001), chunk=7)
+    assert assert_same(small, sf001, ps.USER_HISTORY_SQL) > 0
