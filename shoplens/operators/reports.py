@@ -49,11 +49,17 @@ def hourly_comparison(spark: SparkSession, dau: DataFrame, orders: DataFrame, me
            .when(F.col("day_date") == F.date_sub(d, 1), "yesterday"))
     sums = (rows.where(day.isNotNull()).groupBy(day.alias("day"), "hour")
             .agg(F.sum("x").alias("value")))
-    grid = spark.range(48).select(
-        F.when(F.col("id") < 24, "today").otherwise("yesterday").alias("day"),
+    return fill_hours(spark, sums)
+
+
+def fill_hours(spark: SparkSession, series: DataFrame, days: tuple[str, ...] = ("today", "yesterday")) -> DataFrame:
+    """Expand sparse (day, hour, value) rows to hours '00'-'23' of each day, 0 where missing."""
+    grid = spark.range(24 * len(days)).select(
+        F.element_at(F.array(*[F.lit(d) for d in days]),
+                     (F.floor(F.col("id") / 24) + 1).cast("int")).alias("day"),
         F.lpad((F.col("id") % 24).cast("string"), 2, "0").alias("hour"))
-    return grid.join(F.broadcast(sums), ["day", "hour"], "left").select(
-        "day", "hour", F.coalesce("value", F.lit(0.0)).cast("double").alias("value"))
+    return grid.join(F.broadcast(series), ["day", "hour"], "left").select(
+        "day", "hour", F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("value"))
 
 
 def daily_kpis(dau: DataFrame, orders: DataFrame) -> DataFrame:

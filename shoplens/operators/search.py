@@ -58,6 +58,13 @@ def top_terms(hits: DataFrame, field: str, size: int = 10) -> DataFrame:
             .select("rank", "value", "doc_count"))
 
 
+def faceted_search(index: DataFrame, term_field: str, value: str | None, match_field: str,
+                   text: str, facet: str, size: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The boolean query (term filter AND token match) and its top-``size`` facet over all hits."""
+    hits = search_documents(index, term_field, value, match_field, text)
+    return hits, top_terms(hits, facet, size)
+
+
 def keyword_hits(sales: DataFrame, keyword: str | None) -> DataFrame:
     """Sale rows whose product name holds every token of ``keyword``; blank matches all."""
     query = tokens(F.lit(keyword or ""))

@@ -102,5 +102,14 @@ def publish_topics(messages: DataFrame, path: str, batch_id: int, options: dict
     append_batch(messages, path, batch_id, "topic")
 
 
+def preview(df: DataFrame, n: int = 10, name: str | None = None):
+    """Show the head of a batch DataFrame, or start a console sink printing each micro-batch."""
+    if df.isStreaming:
+        writer = df.writeStream.format("console").option("numRows", str(n)).option(
+            "truncate", "false")
+        return (writer.queryName(name) if name else writer).start()
+    return df.limit(n)
+
+
 def table_exists(path: str) -> bool:
     return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))

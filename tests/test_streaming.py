@@ -172,3 +172,14 @@ def test_log_tables_are_partitioned_by_date(spark, sf001, scratch):
     stored = sinks.read_keyed(spark, paths["events"], ["log_id"]).drop("log_date")
     want = logs.event_log_table(spark, sf001).drop("log_date")
     same(want, stored)
+
+
+def test_topic_folder_round_trip(spark, sf001, scratch):
+    from shoplens.sources.topics import read_topic
+    src = land(sf001, "row_changes", f"{scratch}/in", parts=2)
+    jobs.run(jobs.capture_row_changes_stream(spark, src, f"{scratch}/topics", f"{scratch}/c",
+                                             redelivery="30 days"))
+    users = read_topic(spark, f"{scratch}/topics", "user_info")
+    want = orders.capture_row_changes(spark, sf001).where("topic = 'user_info'")
+    assert sorted(r.value for r in users.collect()) == sorted(r.value for r in want.collect())
+    assert sinks.preview(users, 3).count() == 3
