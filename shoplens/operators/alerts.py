@@ -43,14 +43,19 @@ def pane_summaries(events: DataFrame, pane_s: int, view_event: str | None = VIEW
 
 
 def device_windows(events: DataFrame, size_s: int = 120, slide_s: int = 8,
-                   view_event: str | None = VIEW) -> DataFrame:
+                   view_event: str | None = VIEW, evidence_only: bool = False) -> DataFrame:
     """Per device and sliding window: event count, coupon accounts and items, item viewed.
 
     ``events`` must hold one row per distinct log_id with mid, uid, evid,
     itemid and received_at. ``view_event`` None ignores views entirely.
+    ``evidence_only`` skips panes with neither a coupon account nor a view,
+    which cannot change whether a window alerts (event counts then only
+    cover the remaining panes).
     """
     pane_s = math.gcd(size_s, slide_s)
     panes = pane_summaries(events, pane_s, view_event)
+    if evidence_only:
+        panes = panes.where((F.size("uids") > 0) | F.col("viewed"))
     p0 = F.col("pane") * pane_s
     first = (F.ceil((p0 + pane_s - size_s) / slide_s) * slide_s).cast("bigint")
     last = (F.floor(p0 / slide_s) * slide_s).cast("bigint")
@@ -118,7 +123,7 @@ def coupon_alert_documents(events: DataFrame, size_s: int = 120, slide_s: int =
                            min_accounts: int = 3, period_s: int = 60,
                            view_event: str | None = VIEW) -> DataFrame:
     """The alert index: one document per device and minute, with its evidence."""
-    windows = device_windows(events, size_s, slide_s, view_event)
+    windows = device_windows(events, size_s, slide_s, view_event, evidence_only=True)
     alerts = throttle_alerts(coupon_alerts(windows, min_accounts), period_s)
     docs = attach_actions(alerts, events, size_s, math.gcd(size_s, slide_s))
     return docs.select("doc_id", "mid", F.to_date("alert_time").alias("alert_date"), "alert_time",
