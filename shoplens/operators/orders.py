@@ -83,7 +83,7 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
 def revenue_by_province_day(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Orders and amount per creation day and province id, with the province name.
 
-    The province list is a fixed reference table of a few dozen rows, so it
+    The province list is a fixed lookup table of a few dozen rows, so it
     is broadcast.
     """
     totals = orders.groupBy("create_date", "province_id").agg(

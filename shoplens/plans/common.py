@@ -1,4 +1,4 @@
-"""Helpers shared by the jobs, plus the DuckDB SQL fragments the reference queries build on."""
+"""Helpers shared by the jobs, plus the DuckDB SQL fragments their stated results build on."""
 
 from __future__ import annotations
 
