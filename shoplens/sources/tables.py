@@ -71,10 +71,12 @@ def spread(df: DataFrame) -> DataFrame:
     leave most cores idle during JSON parsing. Large inputs already scan as
     many splits and are left untouched, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
