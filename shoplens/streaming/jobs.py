@@ -243,14 +243,18 @@ def _collect(logs: DataFrame) -> DataFrame:
 def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = None,
                         checkpoint: str | None = None, lateness: str = "10 minutes",
                         size_s: int = 120, slide_s: int = 8, min_accounts: int = 3,
-                        period_s: int = 60, trigger: dict | None = None,
+                        period_s: int = 60, with_actions: bool = True,
+                        trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Coupon-abuse alerts into a daily alert index keyed by (alert_date, doc_id).
 
     Windows are emitted in append mode only once the watermark has passed
     their end, so a later item view can still cancel an alert; per-batch
     alerts are throttled to one per device and minute, and across batches
-    the latest alert time of a document wins on read.
+    the latest alert time of a document wins on read. Each event sits in
+    size / slide windows of state; ``with_actions=False`` drops the per-window
+    action list (the alert's evidence trail), whose state grows with a busy
+    device's traffic, and stores an empty list instead.
     """
     index, checkpoint = _paths(spark, "coupon_alerts", index, checkpoint)
     logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
@@ -263,8 +267,10 @@ def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = No
         F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
         F.coalesce(F.bool_or(F.col("evid") == al.VIEW), F.lit(False)).alias("viewed"),
-        F.collect_list(F.when(F.col("evid").isNotNull(),
-                              F.struct("received_at", "log_id", "evid"))).alias("acts"))
+        (F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("received_at", "log_id", "evid")))
+         if with_actions else
+         F.array().cast("array<struct<received_at:timestamp,log_id:bigint,evid:string>>"))
+        .alias("acts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         alerts = batch.where((F.size("uids") >= min_accounts) & ~F.col("viewed")).select(

@@ -183,3 +183,13 @@ def test_topic_folder_round_trip(spark, sf001, scratch):
     want = orders.capture_row_changes(spark, sf001).where("topic = 'user_info'")
     assert sorted(r.value for r in users.collect()) == sorted(r.value for r in want.collect())
     assert sinks.preview(users, 3).count() == 3
+
+
+def test_coupon_alert_stream_without_actions(spark, sf001, scratch):
+    src = land(sf001, "app_logs", f"{scratch}/in", parts=2, extra=_sentinel(sf001))
+    index = f"{scratch}/alerts"
+    jobs.run(jobs.coupon_alert_stream(spark, src, index, f"{scratch}/ckpt", lateness="30 days",
+                                      with_actions=False))
+    got = jobs.read_alerts(spark, index)
+    assert got.where(F.size("events") > 0).count() == 0
+    same(alerts.coupon_alert_stream(spark, sf001).drop("events"), got.drop("events"))
