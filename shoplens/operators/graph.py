@@ -49,11 +49,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = (edges.where(F.col("a") != F.col("b"))
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                .distinct().checkpoint())
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        # Both are duplicate-free edge sets: equal sizes plus inclusion means no change.
+        nxt_size = nxt.count()
+        changed = nxt_size != size or nxt.exceptAll(current).limit(1).count() > 0
+        current, size = nxt, nxt_size
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
