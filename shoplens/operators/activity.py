@@ -120,3 +120,10 @@ def incremental_dau(new_startups: DataFrame, table: DataFrame) -> DataFrame:
     """Rows an incremental load adds: first new startup of each pair not yet in the table."""
     firsts = first_daily_startup(new_startups)
     return exclude_seen(firsts, table).select("log_date", "mid", "log_hour", "uid", "ts")
+
+
+def channel_adoption(first_seen: DataFrame) -> DataFrame:
+    """New devices per first day, install channel and OS, with their share of that day's new devices."""
+    counts = first_seen.groupBy("first_date", "ch", "os").agg(F.count(F.lit(1)).alias("devices"))
+    per_day = Window.partitionBy("first_date")
+    return counts.withColumn("share", F.col("devices") / F.sum("devices").over(per_day))

@@ -152,3 +152,22 @@ def order_status_funnel(state: DataFrame) -> DataFrame:
             .groupBy(F.to_date("create_time").alias("create_date"), "order_status")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("total_amount").cast("double").alias("order_amount")))
+
+
+def repeat_buyers(orders: DataFrame, horizons: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Per first-order day: buyers, and how many ordered again within each horizon (days).
+
+    A repeat is an order on a later day, at most ``h`` days after the first.
+    Orders are reduced to distinct (user, day) pairs first, then each user's
+    first day and next later day come from one aggregate and one join on
+    user, so a heavy buyer costs one row per active day.
+    """
+    days = orders.where(F.col("user_id").isNotNull()).select("user_id", "create_date").distinct()
+    first = days.groupBy("user_id").agg(F.min("create_date").alias("cohort_date"))
+    later = (days.join(first, "user_id").where(F.col("create_date") > F.col("cohort_date"))
+             .groupBy("user_id").agg(F.min("create_date").alias("next_date")))
+    users = first.join(later, "user_id", "left")
+    gap = F.datediff("next_date", "cohort_date")
+    return users.groupBy("cohort_date").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        *[F.count_if(gap <= h).alias(f"repeat_{h}d") for h in horizons])

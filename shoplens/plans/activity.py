@@ -174,3 +174,19 @@ def load_new_devices(spark: SparkSession, root: str, table: str,
     written = spark.read.parquet(table).where(F.col(sinks.BATCH) == batch)
     return written.select("log_date", "mid", "log_hour", "uid", "ts")
 
+
+
+def channel_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's new devices by install channel and operating system."""
+    return act.channel_adoption(act.device_first_seen(startup_rows(spark, root)))
+
+
+CHANNEL_ADOPTION_SQL = "WITH " + FIRST_STARTUP_SQL + """,
+firsts AS (
+  SELECT mid, CAST(received_at AS DATE) AS first_date, ch, os
+  FROM startups QUALIFY row_number() OVER (PARTITION BY mid ORDER BY received_at, log_id) = 1
+)
+SELECT first_date, ch, os, count(*) AS devices,
+       count(*) / sum(count(*)) OVER (PARTITION BY first_date) AS share
+FROM firsts GROUP BY 1, 2, 3
+"""

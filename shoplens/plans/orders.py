@@ -221,3 +221,23 @@ FROM per_seq GROUP BY ALL
 
 def valid_order_count(spark: SparkSession, root: str) -> int:
     return orders(spark, root).agg(F.count(F.lit(1))).first()[0]
+
+
+def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-order day: buyers, and how many of them ordered again within 7 and 30 days."""
+    return od.repeat_buyers(orders(spark, root))
+
+
+REPEAT_BUYER_RATE_SQL = ORDERS_SQL + """,
+days AS (SELECT DISTINCT user_id, create_date FROM orders WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(create_date) AS cohort_date FROM days GROUP BY 1),
+nexts AS (
+  SELECT f.user_id, f.cohort_date, min(d.create_date) AS next_date
+  FROM firsts f LEFT JOIN days d ON d.user_id = f.user_id AND d.create_date > f.cohort_date
+  GROUP BY 1, 2
+)
+SELECT cohort_date, count(*) AS buyers,
+       count(*) FILTER (WHERE next_date - cohort_date <= 7) AS repeat_7d,
+       count(*) FILTER (WHERE next_date - cohort_date <= 30) AS repeat_30d
+FROM nexts GROUP BY 1
+"""

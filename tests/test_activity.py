@@ -14,6 +14,7 @@ CASES = [
     (pa.device_retention, pa.DEVICE_RETENTION_SQL),
     (pa.app_version_adoption, pa.APP_VERSION_ADOPTION_SQL),
     (pa.dau_incremental_load, pa.DAU_INCREMENTAL_LOAD_SQL),
+    (pa.channel_adoption, pa.CHANNEL_ADOPTION_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (po.order_state_merge, po.ORDER_STATE_MERGE_SQL),
     (po.order_status_funnel, po.ORDER_STATUS_FUNNEL_SQL),
     (po.change_feed_audit, po.CHANGE_FEED_AUDIT_SQL),
+    (po.repeat_buyer_rate, po.REPEAT_BUYER_RATE_SQL),
 ]
 
 
