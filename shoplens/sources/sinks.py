@@ -12,8 +12,6 @@ support is the place for many concurrent writers.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -110,6 +108,3 @@ def preview(df: DataFrame, n: int = 10, name: str | None = None):
         return (writer.queryName(name) if name else writer).start()
     return df.limit(n)
 
-
-def table_exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
