@@ -44,6 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) \
         or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if sc.master.startswith("local"):
+            # One machine: its own disk is the folder every executor shares.
+            return ensure_checkpoint_root(spark)
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
     if sc.getCheckpointDir() is None:
