@@ -17,7 +17,7 @@ from shoplens.llm.jobs import ACCEPT_SCORE, tokenizer_file
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.personal_data import mask_personal_data
-from shoplens.llm.quality import fit_quality, score_quality
+from shoplens.llm.quality import fit_quality, keep_quality
 from shoplens.llm.repeated_passages import remove_repeated_passages
 from shoplens.llm.tables import read
 from shoplens.session import checkpoint_root
@@ -26,9 +26,7 @@ from shoplens.session import checkpoint_root
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose quality score is at least 0.3."""
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, fit_quality(docs, labels), *docs.columns)
-    kept = [F.col(c) for c in docs.columns]
-    return scored.where(F.col("score") >= ACCEPT_SCORE).select(*kept)
+    return keep_quality(docs, fit_quality(docs, labels), ACCEPT_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.main_text import extract_main_text
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.near_vectors import near_duplicate_vectors
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.personal_data import find_personal_data
 from shoplens.llm.quality import fit_quality, score_quality
 from shoplens.llm.repeated_passages import passage_removal_digest
 from shoplens.llm.tables import crc_bucket, read
+from shoplens.llm.vector_search import nearest_vectors
 
 ACCEPT_SCORE = 0.3
 
@@ -50,3 +53,23 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens, with a checksum per piece."""
     return pack_documents(read(spark, root, "documents"), tokenizer_file()).withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return read(spark, root, "embeddings").withColumnRenamed("embedding", "vector")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is 0.98 or more."""
+    return near_duplicate_vectors(_embeddings(spark, root))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _embeddings(spark, root)
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read(spark, root, "pages"))

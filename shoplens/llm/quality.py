@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,21 +168,38 @@ def _score(model: Model, words: np.ndarray, counts: np.ndarray, stats: np.ndarra
     return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def score_quality(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
-    """doc_id and score (0 to 1) of every row, followed by the columns named in ``keep``.
+def _scores(model: Model, texts: pa.Array, declared: np.ndarray) -> np.ndarray:
+    scores = [np.zeros(0)]
+    for block in blocks(texts):
+        words, stats = _features(block, declared[block.first:block.first + len(block.offsets) - 1])
+        scores.append(_score(model, words, np.diff(block.offsets), stats))
+    return np.concatenate(scores)
+
+
+def score_quality(docs: DataFrame, model: Model) -> DataFrame:
+    """doc_id and score (0 to 1) of every row.
 
     Whole texts are scored; a null or empty text is scored on its statistics.
     """
-    rows = _rows(docs, *(F.col(c).alias(f"kept_{c}") for c in keep))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(_scores(model, batch.column("text"), _declared(batch)))], ["doc_id", "score"])
+
+    return _rows(docs).mapInArrow(run, "doc_id long, score double")
 
+
+def keep_quality(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """The rows of ``docs`` whose score is at least ``least``, with all their columns.
+
+    ``docs`` has a string column text and may have n_chars.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.zeros(0)]
-            for block in blocks(batch.column("text")):
-                words, stats = _features(block, _declared(batch)[block.first:block.first + len(block.offsets) - 1])
-                scores.append(_score(model, words, np.diff(block.offsets), stats))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores)), *batch.columns[3:]],
-                                             ["doc_id", "score", *keep])
-
-    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(run, "doc_id long, score double" + kinds)
+            texts = batch.column("text")
+            counted = pa.compute.utf8_length(texts.fill_null(""))
+            length = pa.compute.coalesce(batch.column("n_chars").cast(pa.int64()), counted.cast(pa.int64())) if "n_chars" in batch.schema.names else counted
+            declared = np.maximum(length.to_numpy(zero_copy_only=False), 0)
+            yield batch.filter(pa.array(_scores(model, texts, declared) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
