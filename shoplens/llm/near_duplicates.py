@@ -8,11 +8,11 @@ similarity at every step (after Christiani, Pagh and Sivertsen, "Scalable and
 robust set similarity join", 2018). A node of at most ``small`` documents is
 compared exhaustively on the full sets. A node that is still larger at the last level holds
 mostly copies of one another: its documents are compared in blocks that share
-pivot documents, and those no pivot reaches are compared with all other blocks,
-so no pair of a large group is skipped and no group is gathered in one task.
+two pivot documents, and those still not connected to the rest are compared with
+all other blocks, so no link of a large group is lost and no group is gathered in one task.
 
-With 12 trees of 3 levels a pair at similarity 0.85 is compared with
-probability above 0.9999, a more similar one nearly surely. Every reported
+The first level takes two tokens, each later one another. With 12 trees of 3 levels a pair at similarity 0.85
+is compared with probability above 0.999, a more similar one nearly surely. Every reported
 link is confirmed on whole sets.
 """
 
@@ -57,10 +57,10 @@ def _paths(shingles: np.ndarray) -> np.ndarray:
         np.minimum(tokens, ((part[:, None] * _SEEDS) >> np.uint64(20)).min(axis=0), out=tokens)
     node = mix(np.arange(1, TREES + 1, dtype=np.uint64))
     levels = []
-    for _ in range(LEVELS):
+    for _ in range(LEVELS + 1):
         node = mix(node * np.uint64(31) + tokens[node % np.uint64(TOKENS)])
         levels.append(node)
-    return np.stack(levels, axis=1)
+    return np.stack(levels[1:], axis=1)
 
 
 def sketch_documents(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -97,16 +97,12 @@ class _Forest:
 
 
 def _compare(percent: int, size: int):
-    """Compare all members of a unit on their whole sets, skipping pairs already connected.
-
-    Returns links that connect what is connected, and each member that is not
-    connected to a pivot as a row without a partner.
-    """
+    """Compare all members of a unit on their whole sets, skipping pairs already connected."""
 
     def run(unit: pd.DataFrame) -> pd.DataFrame:
-        unit = unit.drop_duplicates(["doc_id", "text"]).sort_values(["pivot", "doc_id"], ascending=[False, True])
+        unit = unit.drop_duplicates(["doc_id", "text"]).sort_values("doc_id")
         sets = list(shingle_sets(pa.array(unit["text"], pa.string()), size))
-        ids, pivots, sizes = unit["doc_id"].to_numpy(), int(unit["pivot"].sum()), [len(s) for s in sets]
+        ids, sizes = unit["doc_id"].to_numpy(), [len(s) for s in sets]
         # Count the shared shingles of one member with all others in one pass over their sorted union.
         tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         forest, links = _Forest(len(sets)), []
@@ -126,18 +122,14 @@ def _compare(percent: int, size: int):
                 if 100 * both >= percent * (sizes[i] + sizes[j] - both) and forest.find(i) != forest.find(j):
                     forest.up[forest.find(j)] = forest.find(i)
                     links.append((ids[i], ids[j]))
-        if pivots:
-            hit = {forest.find(i) for i in range(pivots)}
-            links += [(ids[i], None) for i in range(pivots, len(ids)) if forest.find(i) not in hit]
-        return pd.DataFrame({"a": pd.Series([x[0] for x in links], dtype="int64"),
-                             "b": pd.array([x[1] for x in links], dtype="Int64"), "node": unit["node"].iloc[0]})
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     return run
 
 
 def _links(units: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links within each unit; ``units`` has unit, node, doc_id and pivot."""
-    return units.join(texts, "doc_id").groupBy("unit").applyInPandas(_compare(percent, size), "a long, b long, node long")
+    """Confirmed links within each unit; ``units`` has unit and doc_id."""
+    return units.join(texts, "doc_id").groupBy("unit").applyInPandas(_compare(percent, size), "a long, b long")
 
 
 def near_duplicate_links(docs: DataFrame, sets: DataFrame, percent: int = 85, size: int = 5,
@@ -160,37 +152,32 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame, percent: int = 85, si
         here = sized.where(F.col("n") > small)
     # Copies meet in most trees: each distinct group of documents is compared once.
     members = small_nodes.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("docs"))
-    groups = members.groupBy("docs").agg(F.min("node").alias("node"))
-    units = groups.select(F.col("node").alias("unit"), "node", F.explode("docs").alias("doc_id"), F.lit(False).alias("pivot"))
-    links = _links(units, texts, percent, size).select("a", "b")
-
-    large = here.select("node", "doc_id", "n")
-    if large.isEmpty():
+    groups = members.groupBy("docs").agg(F.min("node").alias("unit"))
+    links = _links(groups.select("unit", F.explode("docs").alias("doc_id")), texts, percent, size)
+    if here.isEmpty():
         return links
-    # Larger nodes: blocks of at most about ``small`` documents, each with the node's pivots.
-    blocked = large.withColumn("parts", F.ceil(F.col("n") / small)).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "node"), "parts"))
-    pivots = large.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("n").alias("n"))
-    spread = pivots.select(
-        "node", "low", "high", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / small) - 1)).alias("part")) \
-        .select("node", "part", F.explode(F.array("low", "high")).alias("doc_id"))
-    first = blocked.select("node", "part", "doc_id", F.lit(False).alias("pivot")).union(
-        spread.select("node", "part", "doc_id", F.lit(True).alias("pivot")))
-    first = first.groupBy("node", "part", "doc_id").agg(F.max("pivot").alias("pivot"))
-    found = settle(_links(first.withColumn("unit", F.xxhash64("node", "part")), texts, percent, size))
-    links = links.union(found.where("b is not null").select("a", "b"))
-    loose = found.where("b is null").select("node", F.col("a").alias("doc_id")).distinct()
+
+    # Larger nodes: blocks of about ``small`` documents, each with the first and last document of the node.
+    blocked = here.withColumn("parts", F.ceil(F.col("n") / small)).withColumn(
+        "part", F.pmod(F.xxhash64("doc_id", "node"), "parts")).select("node", "doc_id", "parts", "part")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    pivots = blocked.groupBy("node").agg(F.array(F.min("doc_id"), F.max("doc_id")).alias("docs"), F.max("parts").alias("parts"))
+    first = blocked.select("node", "part", "doc_id").union(
+        pivots.select("node", "docs", every_part).select("node", "part", F.explode("docs"))).distinct()
+    links = settle(links.union(_links(first.select(F.xxhash64("node", "part").alias("unit"), "doc_id"), texts, percent, size)))
+
+    # Documents not yet connected to most of their node meet every block of it.
+    labels = connected_components(links).select(F.col("node").alias("doc_id"), "label")
+    named = blocked.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    main = named.groupBy("node", "label").agg(F.count("*").alias("m")).groupBy("node").agg(F.max_by("label", F.struct("m", "label")).alias("main"))
+    loose = settle(named.join(main, "node").where("label != main").select("node", "doc_id", "parts"))
     if loose.isEmpty():
         return links
-    # Documents no pivot reaches meet every block of their node.
-    count = loose.groupBy("node").agg(F.count("*").alias("m"))
-    chunk = loose.join(count, "node").withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("m") / small)))
-    sizes = blocked.groupBy("node").agg(F.max("parts").alias("parts"))
-    asked = chunk.join(sizes, "node").select(
-        "node", "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "doc_id")
-    others = blocked.join(chunk.select("node", "chunk").distinct(), "node").select("node", "chunk", "part", "doc_id")
-    second = asked.union(others).distinct().withColumn("unit", F.xxhash64("node", "chunk", "part")).withColumn("pivot", F.lit(False))
-    return links.union(_links(second, texts, percent, size).select("a", "b"))
+    asked = loose.join(loose.groupBy("node").agg(F.ceil(F.count("*") / small).alias("chunks")), "node") \
+        .withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.lit(1)), "chunks"))
+    others = blocked.join(asked.select("node", "chunk").distinct(), "node").select("node", "chunk", "part", "doc_id")
+    second = asked.select("node", "chunk", every_part, "doc_id").union(others).distinct()
+    return links.union(_links(second.select(F.xxhash64("node", "chunk", "part").alias("unit"), "doc_id"), texts, percent, size))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
