@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.language_model import fit_language_model, score_texts
 from shoplens.llm.main_text import extract_main_text
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.near_vectors import near_duplicate_vectors
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.personal_data import find_personal_data
+from shoplens.llm.pieces import encode_pieces
 from shoplens.llm.quality import fit_quality, score_quality
 from shoplens.llm.repeated_passages import passage_removal_digest
 from shoplens.llm.tables import crc_bucket, read
@@ -73,3 +75,16 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(read(spark, root, "pages"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a trigram model that has not seen the held-out fifth."""
+    docs = read(spark, root, "documents")
+    model = fit_language_model(docs.where(crc_bucket(F.col("doc_id")) != 1))
+    return score_texts(docs, model).withColumn("held_out", crc_bucket(F.col("doc_id")) == 1)
+
+
+def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """The three best segmentations of every document into vocabulary pieces."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return encode_pieces(read(spark, root, "documents"), f.read())

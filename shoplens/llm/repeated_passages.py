@@ -244,11 +244,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     doc_id; windows are judged on the input. The words left in such a text are joined by one
     space; other texts and columns stay as they are. Rows without a doc_id keep
     all words and are no earlier document for others; rows that repeat a doc_id
-    are one document. No column may be named ``packed`` or ``ranges``.
+    are one document.
     """
-    joined = _with_ranges(docs, window)
-    schema = StructType([*(f for f in docs.schema.fields if f.name != "text"), StructField("text", StringType())])
-    return joined.mapInArrow(_cut, schema).select(*docs.columns)
+    # Other columns go by their number, so that none can share a name with a working column.
+    plain = docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
+    joined = _with_ranges(plain, window)
+    schema = StructType([*(f for f in plain.schema.fields if f.name != "text"), StructField("text", StringType())])
+    return joined.mapInArrow(_cut, schema).select(*plain.columns).toDF(*docs.columns)
 
 
 def passage_removal_digest(docs: DataFrame, window: int = 50) -> DataFrame:
