@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.jobs import ACCEPT_SCORE, tokenizer_file
+from shoplens.llm.jobs import ACCEPT_SCORE, quality_labels, tokenizer_file
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.personal_data import mask_personal_data
@@ -25,8 +25,7 @@ from shoplens.session import checkpoint_root
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose quality score is at least 0.3."""
-    labels = read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return keep_quality(docs, fit_quality(docs, labels), ACCEPT_SCORE)
+    return keep_quality(docs, fit_quality(docs, quality_labels(spark, sf_dir)), ACCEPT_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,11 +22,15 @@ from shoplens.llm.vector_search import nearest_vectors
 ACCEPT_SCORE = 0.3
 
 
+def quality_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The quality labels to learn from: all but the held-out fifth."""
+    return read(spark, root, "labels").where(crc_bucket(F.col("doc_id")) != 0).select("doc_id", F.col("quality").alias("label"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document; the model never sees the held-out fifth of the labels."""
     docs = read(spark, root, "documents")
-    labels = read(spark, root, "labels").where(crc_bucket(F.col("doc_id")) != 0).select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, fit_quality(docs, labels)).select(
+    return score_quality(docs, fit_quality(docs, quality_labels(spark, root))).select(
         "doc_id", (crc_bucket(F.col("doc_id")) == 0).alias("held_out"), "score",
         (F.col("score") >= ACCEPT_SCORE).cast("int").alias("predicted"))
 

@@ -115,8 +115,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, seed:
     mean, spread = stats.mean(0), np.maximum(stats.std(0), 1e-3)
     stats = np.clip((stats - mean) / spread, -4, 4)
     label, tail = rows["label"].to_numpy(), BUCKETS + np.arange(len(STATISTICS))
-    index = [np.append(b, tail) for b in rows["buckets"]]
-    value = [np.append(c / max(c.sum(), 1), s) for c, s in zip(rows["counts"], stats, strict=True)]
+    index = [np.append(np.array(b, np.int64), tail) for b in rows["buckets"]]
+    value = [np.append(np.array(c, float) / max(sum(c), 1), s) for c, s in zip(rows["counts"], stats, strict=True)]
     share = np.clip(label.mean(), 0.02, 0.98)
     bias, bias_sum = float(np.log(share / (1 - share))), 1e-8
     linear_sum, factor_sum = np.full(size, 1e-8), np.full((size, FACTORS), 1e-8)
