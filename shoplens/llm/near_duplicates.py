@@ -169,7 +169,8 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame, percent: int = 85, si
     # Documents not yet connected to most of their node meet every block of it.
     labels = connected_components(links).select(F.col("node").alias("doc_id"), "label")
     named = blocked.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    main = named.groupBy("node", "label").agg(F.count("*").alias("m")).groupBy("node").agg(F.max_by("label", F.struct("m", "label")).alias("main"))
+    main = named.groupBy("node", "label").agg(F.count("*").alias("m")).groupBy("node") \
+        .agg(F.max_by("label", F.struct("m", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
     loose = settle(named.join(main, "node").where("label != main").select("node", "doc_id", "parts"))
     if loose.isEmpty():
         return links
