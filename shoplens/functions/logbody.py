@@ -1,10 +1,10 @@
 """Parsing of app-log bodies.
 
 A body is the JSON text an app sent. It is parsed once against a declared
-schema; every field is read as text, so the JSON number 12 and the string
-"12" both become '12'. A body that is not a JSON object (cut short, an
-array, a scalar, empty) lands in the corrupt-record field and is treated as
-unreadable.
+schema; fields are read as text, so the JSON number 12 and the string "12"
+both become '12', except ``mid``, which counts only as a string. A body that
+is not a JSON object (cut short, an array, a scalar, empty, single-quoted,
+with NaN, or followed by other text) is treated as unreadable.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ BODY_FIELDS = ["type", "mid", "uid", "appid", "area", "os", "ch", "vs",
                "evid", "pgid", "npgid", "itemid"]
 
 BODY_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in BODY_FIELDS]
+    [T.StructField(name, T.VariantType() if name == "mid" else T.StringType()) for name in BODY_FIELDS]
     + [T.StructField("ts", T.VariantType()), T.StructField(CORRUPT, T.StringType())]
 )
 
@@ -29,15 +29,24 @@ STARTUP_TYPE = "startup"
 
 
 def parse_body(col: Column | str = "body") -> Column:
-    """Struct of the declared body fields; ``ts`` stays a VARIANT to keep its JSON type."""
-    return F.from_json(col, BODY_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    """Struct of the declared body fields; ``ts`` and ``mid`` stay VARIANT to keep their JSON type."""
+    return F.from_json(col, BODY_SCHEMA, {
+        "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def with_parsed_body(logs: DataFrame, body_col: str = "body", alias: str = "b") -> DataFrame:
-    """Add the parsed body struct ``alias`` and the flag ``is_object``."""
-    parsed = logs.withColumn(alias, parse_body(body_col))
+    """Add the parsed body struct ``alias`` and the flag ``is_object``.
+
+    The struct comes out of a generator, which filters and projections do
+    not cross, so each body is parsed once however often its fields are used.
+    """
+    parsed = logs.select("*", F.explode(F.array(parse_body(body_col))).alias(alias))
+    mid = F.col(f"{alias}.mid")
+    text_mid = F.when(F.schema_of_variant(mid) == "STRING", F.try_variant_get(mid, "$", "string"))
+    closed = F.rtrim(F.translate(F.col(body_col), "\n\r\t", "   ")).endswith("}")
     return parsed.withColumn(
-        "is_object", F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull())
+        "is_object", F.coalesce(F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull() & closed, F.lit(False))
+    ).withColumn(alias, F.col(alias).withField("mid", text_mid))
 
 
 def parsed_logs(logs: DataFrame, fields: list[str] | None = None) -> DataFrame:

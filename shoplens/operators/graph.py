@@ -1,9 +1,9 @@
 """Graph operators on DataFrames: connected components and weighted PageRank.
 
 Both are iterative. Each round is a few joins and aggregates over edge and
-node tables, and every few rounds the working table is checkpointed to the
-cluster's checkpoint folder so the lineage stays short and a lost executor
-only costs the rounds since the last checkpoint.
+node tables, and every round the working table is checkpointed to the
+cluster's checkpoint folder, so the lineage stays short and a lost executor
+costs one round at most.
 """
 
 from __future__ import annotations
@@ -66,15 +66,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
+             max_iter: int = 1000) -> DataFrame:
     """PageRank of a weighted directed graph; columns src, dst, w (bigint node ids).
 
     Teleport is uniform and a node without outgoing weight spreads its rank
     evenly over all nodes, so ranks sum to 1. Iterates until the largest
     relative change of a rank is below ``tol``; the remaining relative error
-    is then within about ``tol * damping / (1 - damping)``. Each round's ranks are materialised
-    (cached, and checkpointed every ``checkpoint_every`` rounds) so rounds
-    never recompute earlier ones.
+    is then within about ``tol * damping / (1 - damping)``. Every round writes
+    its ranks to the checkpoint folder, so plans stay short however many
+    rounds it takes; ranks that have not settled after ``max_iter`` rounds
+    are an error.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -88,21 +89,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     links = (weights.join(out_w, "src")
              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint())
     n = nodes.count()
-    ranks = nodes.select("page", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        spread = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)) / n).scalar()
+    if n == 0:
+        return nodes.select("page", F.lit(0.0).alias("rank"))
+    ranks = nodes.select("page", "dangling", F.lit(1.0 / n).alias("rank"))
+    for _ in range(max_iter):
+        spread = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0] / n
         contrib = (links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("page"))
                    .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = ranks.select("page", "dangling", F.col("rank").alias("old")).join(
-            contrib, "page", "left").select(
+        new = ranks.withColumnRenamed("rank", "old").join(contrib, "page", "left").select(
             "page", "dangling", "old",
-            (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + spread)).alias("rank"))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
+            ((1.0 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + spread)).alias("rank")).checkpoint()
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        ranks.unpersist()
         ranks = new.drop("old")
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("page", "rank")
+        if delta < tol:
+            return ranks.select("page", "rank")
+    raise RuntimeError(f"page ranks did not converge in {max_iter} rounds")

@@ -61,19 +61,25 @@ def unreadable_logs(logs: DataFrame) -> DataFrame:
     return distinct_by_log_id(bad.select("log_id", "received_at", "body"))
 
 
+_TS_KEY = r'"ts"\s*:'
+_TS_VALUE = _TS_KEY + r'\s*(?:"(?:[^"\\]|\\.)*"|[-+.0-9eE]+|true|false|null)'
+
+
 def stamp_body(body: str = "body", received_at: str = "received_at"):
-    """The body with ``ts`` set to the receive time in epoch ms, every other key kept as sent.
+    """The body with ``ts`` set to the receive time in epoch ms, everything else left as sent.
 
-    Values are parsed as VARIANT so numbers stay numbers and nested objects
-    stay nested when the object is written back. A body with a repeated key
-    gives null, since it has no single reading as a map.
+    Only the text of the top-level ``ts`` changes, so long numbers, nested
+    objects and repeated keys stay as they are. Where that text can't be told
+    apart (a nested object has a ``ts`` too, or the value is no scalar) the
+    new ``ts`` is added at the end, where readers let it replace the first.
     """
+    text, stamp = F.trim(F.translate(F.col(body), "\n\r\t", "   ")), F.concat(F.lit('"ts":'), epoch_ms(received_at).cast("string"))
     keys = F.json_object_keys(body)
-    as_map = F.from_json(body, "map<string,variant>")
-    stamped = F.to_json(F.map_concat(
-        F.map_filter(as_map, lambda k, v: k != "ts"),
-        F.create_map(F.lit("ts"), epoch_ms(received_at).cast("variant"))))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), stamped)
+    single = (F.regexp_count(F.col(body), F.lit(_TS_KEY)) == 1) & F.col(body).rlike(_TS_VALUE)
+    replaced = F.regexp_replace(F.col(body), F.lit(_TS_VALUE), stamp)
+    added = F.concat(F.substring(text, F.lit(1), F.length(text) - 1),
+                     F.when(F.size(keys) > 0, ",").otherwise(""), stamp, F.lit("}"))
+    return F.when(F.array_contains(keys, "ts") & single, replaced).otherwise(added)
 
 
 def route_topic(type_col: str = "b.type"):

@@ -21,9 +21,9 @@ def index_documents(docs: DataFrame) -> DataFrame:
 
     A repeated doc_id keeps the latest document by indexed_at, then the
     greatest content (nulls lowest). A null doc_id asks for a generated id:
-    a hash of the document plus the row's id within the input, so identical
-    documents stay distinct without being gathered anywhere, and the same
-    input files always yield the same ids.
+    a hash of the document plus its number among identical ones, which are
+    counted and not gathered, so the same documents always yield the same ids,
+    however the input is split.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     order = F.struct("indexed_at", *DOC_FIELDS)
@@ -31,11 +31,11 @@ def index_documents(docs: DataFrame) -> DataFrame:
         F.max_by(F.struct(*DOC_FIELDS, "indexed_at"), order).alias("d"))
     kept = latest.select("doc_id", *[F.col(f"d.{c}").alias(c) for c in DOC_FIELDS + ["indexed_at"]])
     content = F.sha2(F.to_json(F.struct(*DOC_FIELDS, "indexed_at")), 256)
-    unnamed = docs.withColumn("row", F.monotonically_increasing_id()).where(
-        F.col("doc_id").isNull())
-    generated = unnamed.withColumn(
-        "doc_id", F.concat(F.lit(GENERATED_PREFIX), F.substring(content, 1, 16), F.lit("-"),
-                           F.col("row").cast("string")))
+    fields = [*DOC_FIELDS, "indexed_at"]
+    unnamed = docs.where(F.col("doc_id").isNull()).groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
+    generated = unnamed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).withColumn(
+        "doc_id", F.concat(F.lit(GENERATED_PREFIX), F.substring(content, 1, 32), F.lit("-"),
+                           F.col("copy").cast("string")))
     return kept.unionByName(generated.select("doc_id", *DOC_FIELDS, "indexed_at"))
 
 

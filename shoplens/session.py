@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -38,34 +37,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
     Iterative jobs cut their lineage there, and streaming jobs keep their
-    state and output tables below it unless given explicit paths.
+    state and output tables below it unless given explicit paths. It is the
+    configured folder itself, the same in every session, so a restarted
+    stream finds its state.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) \
-        or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        if sc.master.startswith("local"):
-            # One machine: its own disk is the folder every executor shares.
-            return ensure_checkpoint_root(spark)
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+    return ensure_checkpoint_root(spark)
 
 
 def ensure_checkpoint_root(spark: SparkSession, default: str | None = None) -> str:
     """Return the configured checkpoint folder, setting ``default`` only if none is set.
 
-    Meant for single-machine runs such as tests, where no cluster folder exists.
+    In local mode a scratch folder serves when neither is given: one machine's
+    disk is shared by all its tasks. On a cluster that is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) \
-        or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = default or tempfile.mkdtemp(prefix="shoplens-ckpt-")
-        os.makedirs(root, exist_ok=True)
-        spark.conf.set(CHECKPOINT_CONF, root)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        folder = root or default
+        if not folder:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError(
+                    f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+            folder = tempfile.mkdtemp(prefix="shoplens-ckpt-")
+        sc.setCheckpointDir(folder)
+    return root or sc.getCheckpointDir()

@@ -2,7 +2,8 @@
 
 A topic is either a folder written by ``sinks.publish_topics`` (one
 ``topic=<name>`` partition per topic) or a Kafka topic. Either way the
-reader returns ``value`` (the message text) and ``arrival_time``.
+reader returns ``value`` (the message text) and ``arrival_time``; messages of a
+folder also carry their key (``log_id``, or ``seq`` and ``pos``) and ``change_time``.
 """
 
 from __future__ import annotations
@@ -11,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The message column and the partition columns of a topic folder.
+KEYS = ["log_id", "seq", "pos"]
+
+# The message with its keys and event time, and the partition columns of a topic folder.
 FOLDER_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
+    T.StructField("log_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("change_time", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("topic", T.StringType()),
 ])
@@ -21,12 +28,13 @@ FOLDER_SCHEMA = T.StructType([
 
 def read_topic(spark: SparkSession, source: str, topic: str, streaming: bool = False,
                options: dict | None = None) -> DataFrame:
-    """Messages of one topic as (value, arrival_time).
+    """Messages of one topic as (value, arrival_time), from a folder with their keys.
 
     ``source`` is a topic folder, or ``kafka://host:port,...`` for a broker
     list; Kafka starts from the latest offset unless ``options`` say
     otherwise and needs the Kafka connector on the classpath. For folders the
-    arrival time is the time the message was read.
+    arrival time is the time the message was read, and a batch read returns a
+    message once however often its delivery was repeated; a stream returns every copy.
     """
     if source.startswith("kafka://"):
         reader = spark.readStream if streaming else spark.read
@@ -37,5 +45,6 @@ def read_topic(spark: SparkSession, source: str, topic: str, streaming: bool = F
                          F.col("timestamp").alias("arrival_time"))
     reader = spark.readStream if streaming else spark.read
     df = reader.schema(FOLDER_SCHEMA).parquet(source.rstrip("/"))
-    return df.where(F.col("topic") == topic).select(
-        "value", F.current_timestamp().alias("arrival_time"))
+    messages = df.where(F.col("topic") == topic).select(
+        "value", F.current_timestamp().alias("arrival_time"), *KEYS, "change_time")
+    return messages if streaming else messages.dropDuplicates(KEYS)

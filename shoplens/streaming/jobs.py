@@ -190,19 +190,16 @@ def read_order_state(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def capture_row_changes_stream(spark: SparkSession, source: str, topics: str | None = None,
-                               checkpoint: str | None = None, redelivery: str = "3 hours",
-                               trigger: dict | None = None,
+                               checkpoint: str | None = None, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Route the change feed and publish one JSON message per changed row to its topic.
 
-    A redelivered entry (same seq) within ``redelivery`` of event time is
-    dropped by streaming deduplication; messages are keyed by (seq, pos) so
-    a replayed batch is collapsed on read.
+    Every entry is published, however late. A redelivered entry and a replayed
+    batch repeat messages with the same (seq, pos), which ``read_topic``
+    collapses.
     """
     topics, checkpoint = _paths(spark, "topics", topics, checkpoint)
-    entries = (ch.route_changes(stream_table(spark, source, ROW_CHANGES, max_files_per_trigger))
-               .withWatermark("change_time", redelivery)
-               .dropDuplicatesWithinWatermark(["seq"]))
+    entries = ch.route_changes(stream_table(spark, source, ROW_CHANGES, max_files_per_trigger))
     messages = ch.flatten_changes(entries)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -213,14 +210,16 @@ def capture_row_changes_stream(spark: SparkSession, source: str, topics: str | N
 
 def collect_app_logs_stream(spark: SparkSession, source: str, topics: str | None = None,
                             archive: str | None = None, checkpoint: str | None = None,
-                            redelivery: str = "3 hours", trigger: dict | None = None,
+                            trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stamp each log with its receive time, publish it to its topic and archive it once per day."""
+    """Stamp each log with its receive time, publish it to its topic and archive it by day.
+
+    Every log is kept, however late. Redelivered logs repeat their log_id, which
+    ``read_topic`` and ``read_log_archive`` collapse.
+    """
     topics, checkpoint = _paths(spark, "log_topics", topics, checkpoint)
     archive = archive or topics.rstrip("/") + "_archive"
-    logs = (stream_table(spark, source, APP_LOGS, max_files_per_trigger)
-            .withWatermark("received_at", redelivery)
-            .dropDuplicatesWithinWatermark(["log_id"]))
+    logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
     messages = _collect(logs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -233,6 +232,11 @@ def collect_app_logs_stream(spark: SparkSession, source: str, topics: str | None
     return _start(messages, "collect_app_logs", checkpoint, write, trigger)
 
 
+def read_log_archive(spark: SparkSession, archive: str) -> DataFrame | None:
+    """Archived stamped lines, one row per log_id."""
+    return sinks.read_keyed(spark, archive, ["log_id"])
+
+
 def _collect(logs: DataFrame) -> DataFrame:
     parsed = with_parsed_body(logs).where("is_object")
     return parsed.select(
@@ -425,14 +429,18 @@ def app_sessions_stream(spark: SparkSession, source: str, table: str | None = No
                         checkpoint: str | None = None, gap: str = "30 minutes",
                         lateness: str = "2 hours", trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-device sessions as session windows, emitted once the gap has passed in event time."""
+    """Per-device sessions as session windows, emitted once the gap has passed in event time.
+
+    Windows that touch are merged, so one a microsecond shorter than ``gap``
+    starts a new session when two logs lie exactly ``gap`` apart.
+    """
     table, checkpoint = _paths(spark, "app_sessions", table, checkpoint)
     logs = (parsed_logs(stream_table(spark, source, APP_LOGS, max_files_per_trigger),
                         ["mid", "uid", "evid"])
             .where(F.col("mid").isNotNull())
             .withWatermark("received_at", lateness)
             .dropDuplicatesWithinWatermark(["log_id"]))
-    sessions = logs.groupBy(F.session_window("received_at", gap), "mid").agg(
+    sessions = logs.groupBy(F.session_window("received_at", f"{gap} -1 microseconds"), "mid").agg(
         F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
         F.count(F.lit(1)).alias("logs"), F.count_if("is_startup").alias("startups"),
         F.count_if(F.col("evid") == "coupon").alias("coupon_claims"),

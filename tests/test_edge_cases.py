@@ -156,3 +156,41 @@ def test_keyword_page_and_empty_keyword(spark):
     assert page.count() == 0
     page = se.search_page(se.keyword_hits(sales, "widget"), offset=1, size=5).collect()
     assert [(r.order_detail_id, r.total_hits) for r in page] == [("l1", 2)]
+
+
+def test_bodies_are_read_strictly_and_stamped_in_place(spark):
+    """Bodies made up for the test: repeated keys, long numbers, single quotes, NaN and trailing text."""
+    import json
+
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import logs as lg
+    bodies = ['{"mid":"a","x":1,"x":2}', '{"mid":12,"n":12345678901234567890123456789012345678901234}', "{'mid':'a'}",
+              '{"a":NaN}', '{"a":1} junk', '{"ts":5,"net":{"ts":1}}', '{"a":1,"ts" : "z"}', "{}", None]
+    logs = spark.createDataFrame(list(enumerate(bodies)), "log_id long, body string").withColumn(
+        "received_at", F.timestamp_millis(F.lit(1772409600123)))
+    values = {r.log_id: r.value for r in lg.collect_app_logs(logs).collect()}
+    assert sorted(values) == [0, 1, 5, 6, 7]
+    assert all(json.loads(v)["ts"] == 1772409600123 for v in values.values())
+    assert values[0].startswith('{"mid":"a","x":1,"x":2') and "12345678901234567890123456789012345678901234" in values[1]
+    assert sorted(r.log_id for r in lg.unreadable_logs(logs).collect()) == [2, 3, 4, 8]
+    assert {r.log_id: r.mid for r in lg.event_log_table(logs).collect()} == {0: "a", 1: None, 5: None, 6: None, 7: None}
+
+
+def test_page_rank_settles_after_many_rounds_or_fails(spark):
+    import pytest
+
+    from shoplens.operators.graph import pagerank
+    edges = spark.createDataFrame([(i, (i + 1) % 5, 1.0) for i in range(5)] + [(0, 2, 3.0)], "src long, dst long, w double")
+    ranks = pagerank(edges, tol=1e-4)
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iter=2)
+
+
+def test_generated_ids_do_not_depend_on_splits(spark):
+    from shoplens.operators.search import index_documents
+    rows = [(None, f"n{i % 7}", i % 3, None, "male", "a", None, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id string, username string, stu_id int, birth string, gender string, favor1 string, favor2 string, indexed_at timestamp")
+    ids = [sorted(r.doc_id for r in index_documents(docs.repartition(n)).collect()) for n in (1, 5)]
+    assert ids[0] == ids[1] and len(set(ids[0])) == 60

@@ -105,8 +105,7 @@ def test_coupon_alert_stream(spark, sf001, scratch):
 
 def test_capture_and_collect_streams(spark, sf001, scratch):
     src = land(sf001, "row_changes", f"{scratch}/in")
-    jobs.run(jobs.capture_row_changes_stream(spark, src, f"{scratch}/topics", f"{scratch}/c1",
-                                             redelivery="30 days", max_files_per_trigger=1))
+    jobs.run(jobs.capture_row_changes_stream(spark, src, f"{scratch}/topics", f"{scratch}/c1", max_files_per_trigger=1))
     got = sinks.read_appended(spark, f"{scratch}/topics").drop("batch_id")
     want = orders.capture_row_changes(spark, sf001)
     g = {(r.seq, r.pos): (r.topic, json.loads(r.value)) for r in got.collect()}
@@ -114,7 +113,7 @@ def test_capture_and_collect_streams(spark, sf001, scratch):
     assert g == w
     logs_src = land(sf001, "app_logs", f"{scratch}/logs")
     jobs.run(jobs.collect_app_logs_stream(spark, logs_src, f"{scratch}/lt", f"{scratch}/arch",
-                                          f"{scratch}/c2", redelivery="30 days",
+                                          f"{scratch}/c2",
                                           max_files_per_trigger=1))
     got = sinks.read_appended(spark, f"{scratch}/lt").drop("batch_id")
     want = logs.collect_app_logs(spark, sf001)
@@ -176,8 +175,7 @@ def test_log_tables_are_partitioned_by_date(spark, sf001, scratch):
 def test_topic_folder_round_trip(spark, sf001, scratch):
     from shoplens.sources.topics import read_topic
     src = land(sf001, "row_changes", f"{scratch}/in", parts=2)
-    jobs.run(jobs.capture_row_changes_stream(spark, src, f"{scratch}/topics", f"{scratch}/c",
-                                             redelivery="30 days"))
+    jobs.run(jobs.capture_row_changes_stream(spark, src, f"{scratch}/topics", f"{scratch}/c"))
     users = read_topic(spark, f"{scratch}/topics", "user_info")
     want = orders.capture_row_changes(spark, sf001).where("topic = 'user_info'")
     assert sorted(r.value for r in users.collect()) == sorted(r.value for r in want.collect())
@@ -192,3 +190,19 @@ def test_coupon_alert_stream_without_actions(spark, sf001, scratch):
     got = jobs.read_alerts(spark, index)
     assert got.where(F.size("events") > 0).count() == 0
     same(alerts.coupon_alert_stream(spark, sf001).drop("events"), got.drop("events"))
+
+
+def test_late_and_repeated_deliveries_reach_the_topics(spark, scratch):
+    from shoplens.sources.tables import APP_LOGS_SCHEMA
+    from shoplens.sources.topics import read_topic
+    import datetime as dt
+    noon = dt.datetime(2026, 3, 5, 12)
+    times = [noon, noon + dt.timedelta(hours=1), noon + dt.timedelta(hours=2), noon - dt.timedelta(hours=5), noon]
+    for i, (log_id, at) in enumerate(zip([1, 2, 3, 4, 1], times)):
+        spark.createDataFrame([(log_id, at, '{"a":1,"a":2}')], APP_LOGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/made/{i}")
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        part = next(n for n in os.listdir(f"{scratch}/made/{i}") if n.endswith(".parquet"))
+        os.link(f"{scratch}/made/{i}/{part}", f"{scratch}/in/app_logs-{i}.parquet")
+    jobs.run(jobs.collect_app_logs_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/a", f"{scratch}/c", max_files_per_trigger=1))
+    assert sorted(r.log_id for r in read_topic(spark, f"{scratch}/t", "event").collect()) == [1, 2, 3, 4]
+    assert sorted(r.log_id for r in jobs.read_log_archive(spark, f"{scratch}/a").collect()) == [1, 2, 3, 4]
