@@ -109,15 +109,13 @@ def build_shard(word: np.ndarray, pair: np.ndarray, count: np.ndarray) -> dict[s
     kinds = np.bincount(owner, minlength=len(words))
     # Two-word contexts, and their successors by place among the successors of the word.
     contexts, context = np.unique((place.astype(np.uint64) << np.uint64(32)) | before, return_inverse=True)
-    middle = (contexts >> np.uint64(32)).astype(np.int64)
     seen, seen_kinds = np.bincount(context, count, len(contexts)), np.bincount(context, minlength=len(contexts))
-    first, room = np.cumsum(kinds) - kinds, np.cumsum(kinds[middle]) - kinds[middle]
-    order = np.argsort(relative := (room[context] + follow - first[place]), kind="stable")
-    levels = {"words": words, "follows": follows, "contexts": contexts, "last": relative[order].astype(np.uint64),
-              "first": first.astype(np.uint64), "room": room.astype(np.uint64)}
+    first, width = np.cumsum(kinds) - kinds, int(kinds.max()).bit_length()
+    order = np.argsort(relative := ((context << width) + follow - first[place]), kind="stable")
+    levels = {"words": words, "follows": follows, "contexts": contexts, "last": relative[order].astype(np.uint64)}
     out = {f"{k}.{part}": v for k in ("words", "follows", "contexts", "last") for part, v in Rising.pack(levels[k]).items()}
     return out | {
-        "total": total.astype(np.int64), "first": first, "room": room,
+        "total": total.astype(np.uint32), "first": first.astype(np.uint32), "width": np.array([width], np.int64),
         "rest1": ((DISCOUNT * kinds + STRENGTH) / (total + STRENGTH)).astype(np.float32),
         "p2": _code((times - DISCOUNT) / (total[owner] + STRENGTH), 8),
         "rest2": _code((DISCOUNT * seen_kinds + STRENGTH) / (seen + STRENGTH), 32),
@@ -174,6 +172,6 @@ class Shard:
         known, context, follow, at = known[some], context[some], follow[some], at[some]
         p[known] *= _value(a["rest2"][context], 32)
         some = np.flatnonzero(follow >= 0)
-        last = self.levels["last"].find((a["room"][context[some]] + follow[some] - a["first"][at[some]]).astype(np.uint64))
+        last = self.levels["last"].find(((context[some] << a["width"][0]) + follow[some] - a["first"][at[some]]).astype(np.uint64))
         p[known[some]] += np.where(last >= 0, _value(a["p3"][np.maximum(last, 0)], 8), 0)
         return p
