@@ -1,6 +1,7 @@
 """N-best segmentation of texts into the pieces of a SentencePiece vocabulary.
 
-A unit is a run of spaces with the word behind it; no piece reaches over its end. A forward
+A unit is a run of spaces with the characters behind it that pieces can join, such
+as the letters of one script; no piece reaches over its end. A forward
 Viterbi pass gives the best score of every prefix of a unit. Read from the end,
 these scores are exact estimates of what is left, so an A-star search
 backwards over the piece lattice completes segmentations in order of their
@@ -12,7 +13,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from bisect import insort
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,24 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Stands for a literal "▁" of a text while spaces are written that way.
 LITERAL = "\U0010ffff"
-CACHE_UNITS = 250_000
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+CACHE_UNITS = 150_000
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
+def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the units of a text: two characters side by side may share one only if some piece can join them."""
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        word = piece.lstrip(SPACE)
+        for a, b in zip(word, word[1:]):
+            one, other = group.setdefault(a, {a}), group.setdefault(b, {b})
+            if one is not other:
+                one |= other
+                group.update(dict.fromkeys(other, one))
+    runs = {id(g): f"[{re.escape(''.join(sorted(g)))}]+" for g in group.values()}
+    return re.compile(f"{SPACE}*(?:{'|'.join([*runs.values(), f'[^{SPACE}]'])})|{SPACE}+")
+
+
 class Vocabulary:
     """Pieces and scores of a model, and the best segmentations of units seen before.
 
@@ -35,6 +50,7 @@ class Vocabulary:
     """
 
     def __init__(self, model: bytes, best: int = 3):
+        import ahocorasick
         import sentencepiece
 
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -42,44 +58,75 @@ class Vocabulary:
         self.bytes = {int(m[1], 16): i for i, p in enumerate(self.text) if (m := _BYTE.fullmatch(p)) and source.is_byte(i)}
         special = {i for i in range(len(source)) if source.is_byte(i) or source.is_control(i) or source.is_unknown(i)}
         self.pieces = {p: (source.get_score(i), i) for i, p in enumerate(self.text) if i not in special}
-        self.longest = max(map(len, self.pieces))
+        self.matches = ahocorasick.Automaton()
+        for piece, (score, i) in self.pieces.items():
+            self.matches.add_word(piece, (len(piece), score, (i,)))
+        self.matches.make_automaton()
         self.lowest = min(s for s, _ in self.pieces.values()) - 10
         self.values = {i: b for b, i in self.bytes.items()}
-        self.best, self.known = best, {}
+        self.units = unit_pattern(self.pieces)
+        # Units seen lately, and those seen before them.
+        self.best, self.known, self.earlier = best, {}, {}
 
     def _arcs(self, unit: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each end, the pieces that stop there: start, score and ids."""
+        """For each end, the pieces that stop there: length, score and ids."""
         arcs: list[list] = [[] for _ in range(len(unit) + 1)]
-        for end in range(1, len(unit) + 1):
-            for start in range(max(0, end - self.longest), end):
-                found = self.pieces.get(unit[start:end])
-                if found:
-                    arcs[end].append((start, found[0], (found[1],)))
-            if unit[end - 1] not in self.pieces:
-                code = unit[end - 1].replace(LITERAL, SPACE).encode()
-                arcs[end].append((end - 1, self.lowest * len(code), tuple(self.bytes[b] for b in code)))
+        for last, piece in self.matches.iter(unit):
+            arcs[last + 1].append(piece)
+        if not self.pieces.keys() >= set(unit):
+            for end, character in enumerate(unit, 1):
+                if character not in self.pieces:
+                    code = character.replace(LITERAL, SPACE).encode()
+                    arcs[end].append((1, self.lowest * len(code), tuple(self.bytes[b] for b in code)))
         return arcs
 
     def segment(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The best segmentations of a unit with their scores, best first; equal scores by their pieces."""
-        if unit in self.known:
-            return self.known[unit]
+        """The best segmentations of a unit with their scores, best first; equal scores in a fixed order."""
+        found = self.known.get(unit)
+        if found is None:
+            found = self.earlier.get(unit) or self._search(unit)
+            if len(self.known) >= CACHE_UNITS:
+                self.known, self.earlier = {}, self.known
+            self.known[unit] = found
+        return found
+
+    def _search(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
+        """Forward scores of all prefixes, then the search from the end.
+
+        Every way on the front completes with exactly the score it is ranked by,
+        so only as many ways are kept as segmentations are still wanted.
+        """
         arcs = self._arcs(unit)
-        ahead = [0.0] + [-math.inf] * len(unit)
+        ahead = [0.0]
         for end in range(1, len(unit) + 1):
-            ahead[end] = max(ahead[start] + score for start, score, _ in arcs[end])
+            top = -math.inf
+            for length, own, _ in arcs[end]:
+                total = ahead[end - length] + own
+                if total > top:
+                    top = total
+            ahead.append(top)
         found: list[tuple[float, tuple[int, ...]]] = []
-        front: list[tuple] = [(-ahead[-1], (), len(unit), 0.0)]
-        while front and len(found) < self.best:
-            rank, ids, at, score = heapq.heappop(front)
+        # Ways by falling rank: rank, a number that settles ties, place, score and pieces so far (leftmost first).
+        front: list[tuple] = [(-ahead[-1], 0, len(unit), 0.0, None)]
+        made = 0
+        while front:
+            rank, _, at, score, way = front.pop(0)
             if at == 0:
-                found.append((-rank, ids))
+                ids: list[int] = []
+                while way:
+                    ids += way[0]
+                    way = way[1]
+                found.append((-rank, tuple(ids)))
+                if len(found) == self.best:
+                    break
                 continue
-            for start, own, piece in arcs[at]:
-                heapq.heappush(front, (-(score + own + ahead[start]), piece + ids, start, score + own))
-        if len(self.known) >= CACHE_UNITS:
-            self.known.clear()
-        self.known[unit] = found
+            wanted = self.best - len(found)
+            for length, own, piece in arcs[at]:
+                rank = -(score + own + ahead[at - length])
+                if len(front) < wanted or rank < front[-1][0]:
+                    made += 1
+                    insort(front, (rank, made, at - length, score + own, (piece, way)))
+                    del front[wanted:]
         return found
 
     def encode(self, text: str) -> tuple[np.ndarray, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
@@ -87,7 +134,7 @@ class Vocabulary:
 
         A change is the first place, the number of ids replaced, and the new ids.
         """
-        units = [self.segment(u) for u in _UNIT.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))] if text else []
+        units = [self.segment(u) for u in self.units.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))] if text else []
         score, ids = sum(u[0][0] for u in units), [i for u in units for i in u[0][1]]
         # Only the units with the cheapest second choices can differ in the best segmentations of the text.
         near = heapq.nsmallest(self.best - 1, ((u[0][0] - u[1][0], n) for n, u in enumerate(units) if len(u) > 1))
