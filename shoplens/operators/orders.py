@@ -119,16 +119,16 @@ def new_buyers_by_day(orders: DataFrame) -> DataFrame:
         F.sum("f.amount").cast("double").alias("first_day_amount"))
 
 
-def order_changes(changes: DataFrame) -> DataFrame:
-    """Images and deletes of shop orders: id, seq, pos, is_delete, image."""
-    entries = shop_rowdata(changes, "order_info")
+def order_changes(changes: DataFrame, table: str = "order_info") -> DataFrame:
+    """Images and deletes of shop orders, or rows of another table: id, seq, pos, is_delete, change_time, image."""
+    entries = shop_rowdata(changes, table)
     images = explode_images(entries.where(F.col("event_type").isin("INSERT", "UPDATE")),
                             keep=["change_time"]).withColumn("is_delete", F.lit(False))
     deletes = explode_images(entries.where(F.col("event_type") == "DELETE"), "rows_before",
                              keep=["change_time"]).withColumn("is_delete", F.lit(True))
     both = images.unionByName(deletes)
     return both.select(text("id").alias("id"), "seq", F.col("pos").cast("int"), "is_delete",
-                       "image").where(F.col("id").isNotNull())
+                       "change_time", "image").where(F.col("id").isNotNull())
 
 
 def order_state_merge(changes: DataFrame) -> DataFrame:
