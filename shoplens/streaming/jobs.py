@@ -11,10 +11,13 @@ pass ``trigger={"processingTime": "3 seconds"}`` to run continuously.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.changes import (
     amount, explode_images, parse_date, parse_datetime, shop_rowdata, text, whole_number)
@@ -129,6 +132,11 @@ def read_orders(spark: SparkSession, table: str) -> DataFrame | None:
     return None if rows is None else rows.select(*od.ORDER_COLUMNS)
 
 
+def read_order_rejects(spark: SparkSession, rejects: str) -> DataFrame | None:
+    """Rejected order rows, each once however often its entry was delivered."""
+    return sinks.read_keyed(spark, rejects, ["seq", "pos"])
+
+
 def user_dimension_stream(spark: SparkSession, source: str, table: str | None = None,
                           checkpoint: str | None = None, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -296,19 +304,18 @@ def read_alerts(spark: SparkSession, index: str) -> DataFrame | None:
     return sinks.read_keyed(spark, index, ["doc_id"], ["alert_time"])
 
 
-def sale_detail_stream(spark: SparkSession, source: str, users_table: str,
+def sale_detail_stream(spark: SparkSession, source: str,
                        table: str | None = None, checkpoint: str | None = None,
                        tolerance_s: int = 100, lateness: str = "2 hours",
                        trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream-stream interval join of orders and lines, enriched with users, keyed by (dt, order_detail_id).
+    """Stream-stream interval join of orders and lines, keyed by (dt, order_detail_id).
 
     Both sides carry a watermark on their entry time; a line joins an order
     with the same id when the times are within ``tolerance_s`` either way, and
     join state is dropped once the watermark passes that bound plus
-    ``lateness``. Orders enter the join without any phone number. Users are
-    read from the user table inside each batch, so every batch sees the
-    current user state.
+    ``lateness``. Orders enter the join without any phone number. Buyer
+    attributes are not stored: ``read_sale_details`` adds the current ones.
     """
     table, checkpoint = _paths(spark, "sale_detail", table, checkpoint)
     changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
@@ -333,21 +340,27 @@ def sale_detail_stream(spark: SparkSession, source: str, users_table: str,
         f"AND line_time <= order_time + {tol}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        users = read_users(spark, users_table)
-        if users is None:
-            users = spark.createDataFrame([], "user_id string, gender string, user_level string, "
-                                              "birthday date")
-        out = sl.enrich_users(batch, users).select(*sl.SALE_COLUMNS, "l_seq", "l_pos", "o_seq",
-                                                   "o_pos")
+        out = batch.select(*[c for c in sl.SALE_COLUMNS if not c.startswith("user_") or c == "user_id"],
+                           "l_seq", "l_pos", "o_seq", "o_pos")
         sinks.append_batch(out, table, batch_id, "dt")
 
     return _start(joined, "sale_detail", checkpoint, write, trigger)
 
 
-def read_sale_details(spark: SparkSession, table: str) -> DataFrame | None:
-    """The sale-detail table: one row per line, its latest line image and order winning."""
+def read_sale_details(spark: SparkSession, table: str, users_table: str) -> DataFrame | None:
+    """One row per line, its latest line image and order winning, with the buyer's current attributes.
+
+    ``users_table`` is the table of ``user_dimension_stream``; before it exists
+    buyer attributes are null.
+    """
     rows = sinks.read_keyed(spark, table, ["order_detail_id"], ["l_seq", "l_pos", "o_seq", "o_pos"])
-    return None if rows is None else rows.select(*sl.SALE_COLUMNS)
+    if rows is None:
+        return None
+    users = read_users(spark, users_table)
+    if users is None:
+        users = spark.createDataFrame([], "user_id string, gender string, user_level string, "
+                                          "birthday date")
+    return sl.enrich_users(rows, users).select(*sl.SALE_COLUMNS)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -358,71 +371,81 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-
 def event_counts_per_minute_stream(spark: SparkSession, source: str, table: str | None = None,
-                                   checkpoint: str | None = None, lateness: str = "2 hours",
-                                   trigger: dict | None = None,
+                                   checkpoint: str | None = None, trigger: dict | None = None,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Behaviour events per UTC minute and action, each window emitted once it is closed.
+    """Keep the minute and action of every behaviour event, from which the counts are read.
 
-    A minute is closed when the watermark (latest receive time minus
-    ``lateness``) passes its end; events arriving later than that are
-    dropped by the stream, so ``lateness`` should cover the feed's delays.
-    Redelivered log_ids within the lateness are counted once.
+    An event has no deadline: one delivered hours late still enters its
+    minute, and a redelivered one repeats its log_id, which the reader
+    counts once. So the job holds no state that grows or expires.
     """
     table, checkpoint = _paths(spark, "event_counts_per_minute", table, checkpoint)
-    ev = (lg.events(stream_table(spark, source, APP_LOGS, max_files_per_trigger), ["evid"])
-          .withWatermark("received_at", lateness)
-          .dropDuplicatesWithinWatermark(["log_id"]))
-    counts = (ev.groupBy(F.window("received_at", "1 minute"), "evid")
-              .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("window.start").alias("window_start"), "evid", "events"))
+    ev = lg.events(stream_table(spark, source, APP_LOGS, max_files_per_trigger), ["evid"]).select(
+        "log_id", F.date_trunc("minute", "received_at").alias("window_start"), "evid",
+        F.to_date("received_at").alias("dt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch.withColumn("dt", F.to_date("window_start")), table, batch_id, "dt")
+        sinks.append_batch(batch, table, batch_id, "dt")
+
+    return _start(ev, "event_counts_per_minute", checkpoint, write, trigger)
+
 
-    return _start(counts, "event_counts_per_minute", checkpoint, write, trigger)
+def read_event_counts(spark: SparkSession, table: str, dates=None) -> DataFrame | None:
+    """Behaviour events per UTC minute and action as of now; give the dates wanted to read only those."""
+    where = F.col("dt").isin(*dates) if dates else None
+    rows = sinks.read_keyed(spark, table, ["log_id"], where=where)
+    return None if rows is None else rows.groupBy("window_start", "evid").agg(
+        F.count(F.lit(1)).alias("events"))
 
 
-def read_event_counts(spark: SparkSession, table: str) -> DataFrame | None:
-    rows = sinks.read_keyed(spark, table, ["window_start", "evid"])
-    return None if rows is None else rows.select("window_start", "evid", "events")
+_ORDER_PLACE = "seq long, pos int, create_date date, create_hour string, cents long"
 
 
-def live_hourly_revenue_stream(spark: SparkSession, source: str, orders_table: str,
-                               table: str | None = None, checkpoint: str | None = None,
-                               trigger: dict | None = None,
+def _revenue_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What an order's newest image adds to its hour, and takes from the hour it was counted in before."""
+    old = state.get if state.exists else None
+    new = max((tuple(row) for frame in frames for row in frame[
+        ["seq", "pos", "create_date", "create_hour", "cents"]].itertuples(index=False)), key=lambda r: r[:2])
+    if old is None or new[:2] > tuple(old[:2]):
+        state.update((int(new[0]), int(new[1]), new[2], new[3], int(new[4])))
+        changes = [(new[2], new[3], 1, new[4])] + ([(old[2], old[3], -1, -old[4])] if old else [])
+        yield pd.DataFrame(changes, columns=["create_date", "create_hour", "orders", "cents"])
+
+
+def live_hourly_revenue_stream(spark: SparkSession, source: str, table: str | None = None,
+                               checkpoint: str | None = None, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Order count and amount per creation hour, updated as orders arrive.
 
-    Each batch upserts its valid orders into ``orders_table`` and then
-    recomputes only the creation days it touched from that table (date
-    partitions pruned), so every order id counts once with its latest
-    image, however late its entry arrives, and a replay recomputes the same
-    values.
+    State holds the hour and amount each order is counted with. A newer image
+    of an order takes these back and adds its own, also when it moves the
+    order to another day. A batch so costs only its own orders, however old
+    the table is, and stores one change per hour it touches.
     """
     table, checkpoint = _paths(spark, "live_hourly_revenue", table, checkpoint)
     changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
-    checked = od.checked_orders(od.order_insert_rows(changes)).where(F.col("reason").isNull())
+    checked = od.checked_orders(od.order_insert_rows(changes)).where(F.col("reason").isNull()).select(
+        "id", "seq", "pos", F.to_date("create_time").alias("create_date"),
+        F.date_format("create_time", "HH").alias("create_hour"),
+        (F.col("total_amount") * 100).cast("long").alias("cents"))
+    moves = checked.groupBy("id").applyInPandasWithState(
+        _revenue_changes, "create_date date, create_hour string, orders long, cents long", _ORDER_PLACE,
+        "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.drop("reason").withColumn("create_date", F.to_date("create_time"))
-                .withColumn("create_hour", F.date_format("create_time", "HH")))
-        sinks.append_batch(rows, orders_table, batch_id, "create_date")
-        days = [r[0] for r in rows.select("create_date").distinct().collect()]
-        if not days:
-            return
-        current = sinks.read_keyed(spark, orders_table, ["id"], ["seq", "pos"],
-                                   where=F.col("create_date").isin(*days))
-        sinks.append_batch(od.hourly_revenue(current), table, batch_id, "create_date")
+        hours = batch.groupBy("create_date", "create_hour").agg(
+            F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
+        sinks.append_batch(hours, table, batch_id, "create_date")
 
-    return _start(checked, "live_hourly_revenue", checkpoint, write, trigger)
+    return _start(moves, "live_hourly_revenue", checkpoint, write, trigger, "update")
 
 
 def read_hourly_revenue(spark: SparkSession, table: str) -> DataFrame | None:
-    rows = sinks.read_keyed(spark, table, ["create_date", "create_hour"])
-    return None if rows is None else rows.select("create_date", "create_hour", "orders",
-                                                 "order_amount")
+    """The sum of all changes per creation hour; hours whose orders have all moved away are absent."""
+    rows = sinks.read_appended(spark, table)
+    return None if rows is None else rows.groupBy("create_date", "create_hour").agg(
+        F.sum("orders").alias("orders"), (F.sum("cents") / 100).alias("order_amount")).where("orders > 0")
 
 
 def app_sessions_stream(spark: SparkSession, source: str, table: str | None = None,

@@ -1,5 +1,6 @@
 """Streaming jobs: the serving tables equal the batch jobs, also after restarts and replays."""
 
+import datetime as dt
 import json
 import os
 
@@ -57,7 +58,7 @@ def test_order_revenue_stream(spark, sf001, scratch):
     jobs.run(jobs.order_revenue_stream(spark, src, table, checkpoint=f"{scratch}/ckpt",
                                        max_files_per_trigger=1))
     same(orders.order_revenue_stream(spark, sf001), jobs.read_orders(spark, table))
-    rejects = sinks.read_appended(spark, table + "_rejects").drop("batch_id")
+    rejects = jobs.read_order_rejects(spark, table + "_rejects")
     same(orders.order_rejects(spark, sf001), rejects)
     stored = spark.read.parquet(table).select("consignee_tel").where(
         F.length(F.regexp_replace("consignee_tel", r"\*", "")) > 4)
@@ -76,10 +77,13 @@ def test_user_and_order_state_streams_ignore_arrival_order(spark, sf001, scratch
 
 def test_sale_detail_stream(spark, sf001, scratch):
     src = land(sf001, "row_changes", f"{scratch}/in", parts=3)
+    jobs.run(jobs.sale_detail_stream(spark, src, f"{scratch}/sales", f"{scratch}/c2",
+                                     lateness="30 days", max_files_per_trigger=1))
+    early = jobs.read_sale_details(spark, f"{scratch}/sales", f"{scratch}/users")
+    assert early.count() > 0 and early.where("user_level is not null").count() == 0
+    # Users that arrive after their sales still show.
     jobs.run(jobs.user_dimension_stream(spark, src, f"{scratch}/users", f"{scratch}/c1"))
-    jobs.run(jobs.sale_detail_stream(spark, src, f"{scratch}/users", f"{scratch}/sales",
-                                     f"{scratch}/c2", lateness="30 days", max_files_per_trigger=1))
-    got = jobs.read_sale_details(spark, f"{scratch}/sales")
+    got = jobs.read_sale_details(spark, f"{scratch}/sales", f"{scratch}/users")
     same(sales.sale_detail_stream(spark, sf001), got)
 
 
@@ -126,7 +130,7 @@ def test_capture_and_collect_streams(spark, sf001, scratch):
 def test_event_counts_and_sessions_streams(spark, sf001, scratch):
     src = land(sf001, "app_logs", f"{scratch}/in", extra=_sentinel(sf001))
     jobs.run(jobs.event_counts_per_minute_stream(spark, src, f"{scratch}/epm", f"{scratch}/c1",
-                                                 lateness="30 days", max_files_per_trigger=1))
+                                                 max_files_per_trigger=1))
     got = jobs.read_event_counts(spark, f"{scratch}/epm").where("window_start < '2100-01-01'")
     same(logs.event_counts_per_minute(spark, sf001), got)
     jobs.run(jobs.app_sessions_stream(spark, src, f"{scratch}/sess", f"{scratch}/c2",
@@ -137,14 +141,47 @@ def test_event_counts_and_sessions_streams(spark, sf001, scratch):
 
 def test_live_revenue_and_user_history_streams(spark, sf001, scratch):
     src = land(sf001, "row_changes", f"{scratch}/in", parts=4, reverse=True)
-    jobs.run(jobs.live_hourly_revenue_stream(spark, src, f"{scratch}/orders", f"{scratch}/rev",
-                                             f"{scratch}/c1", max_files_per_trigger=1))
+    jobs.run(jobs.live_hourly_revenue_stream(spark, src, f"{scratch}/rev", f"{scratch}/c1",
+                                             max_files_per_trigger=1))
     same(orders.live_hourly_revenue(spark, sf001), jobs.read_hourly_revenue(spark, f"{scratch}/rev"))
     jobs.run(jobs.user_history_stream(spark, src, f"{scratch}/uc", f"{scratch}/c2",
                                       max_files_per_trigger=1))
     same(sales.user_history(spark, sf001), jobs.read_user_history(spark, f"{scratch}/uc"))
 
 
+def _land_orders(spark, folder, name, entries):
+    """Land made-up order inserts (seq, create_time, total_amount) of one order as one file."""
+    from shoplens.sources.tables import ROW_CHANGES_SCHEMA
+    rows = [(seq, "shopdb", "order_info", "ROWDATA", "INSERT", dt.datetime(2026, 3, 5),
+             [{"id": "o1", "create_time": at, "total_amount": total}], None) for seq, at, total in entries]
+    spark.createDataFrame(rows, ROW_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{folder}/made/{name}")
+    os.makedirs(f"{folder}/in", exist_ok=True)
+    part = next(n for n in os.listdir(f"{folder}/made/{name}") if n.endswith(".parquet"))
+    os.link(f"{folder}/made/{name}/{part}", f"{folder}/in/row_changes-{name}.parquet")
+
+
+def test_moved_order_counts_in_its_new_hour_only(spark, scratch):
+    def run():
+        jobs.run(jobs.live_hourly_revenue_stream(spark, f"{scratch}/in", f"{scratch}/rev", f"{scratch}/c"))
+        return [(str(r.create_date), r.create_hour, r.orders, r.order_amount)
+                for r in jobs.read_hourly_revenue(spark, f"{scratch}/rev").collect()]
+
+    _land_orders(spark, scratch, "1", [(5, "2026-03-05 10:00:00", "10.50")])
+    assert run() == [("2026-03-05", "10", 1, 10.5)]
+    _land_orders(spark, scratch, "2", [(9, "2026-03-07 11:00:00", "20.25")])
+    assert run() == [("2026-03-07", "11", 1, 20.25)]
+    _land_orders(spark, scratch, "3", [(5, "2026-03-05 10:00:00", "10.50")])
+    assert run() == [("2026-03-07", "11", 1, 20.25)]
+
+
+def test_redelivered_reject_shows_once(spark, scratch):
+    for name in "12":
+        _land_orders(spark, scratch, name, [(5, "2026-03-05 10:00:00", "abc")])
+    jobs.run(jobs.order_revenue_stream(spark, f"{scratch}/in", f"{scratch}/o", checkpoint=f"{scratch}/c",
+                                       max_files_per_trigger=1))
+    assert [(r.seq, r.reason) for r in jobs.read_order_rejects(spark, f"{scratch}/o_rejects").collect()] == [(5, "bad_amount")]
+
+
 def test_incremental_load_adds_nothing_twice(spark, sf001, scratch):
     table = f"{scratch}/dau"
     top = spark.read.parquet(f"{sf001}/app_logs.parquet").agg(F.max("log_id")).first()[0]
@@ -195,7 +232,6 @@ def test_coupon_alert_stream_without_actions(spark, sf001, scratch):
 def test_late_and_repeated_deliveries_reach_the_topics(spark, scratch):
     from shoplens.sources.tables import APP_LOGS_SCHEMA
     from shoplens.sources.topics import read_topic
-    import datetime as dt
     noon = dt.datetime(2026, 3, 5, 12)
     times = [noon, noon + dt.timedelta(hours=1), noon + dt.timedelta(hours=2), noon - dt.timedelta(hours=5), noon]
     for i, (log_id, at) in enumerate(zip([1, 2, 3, 4, 1], times)):
