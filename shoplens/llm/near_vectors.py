@@ -95,14 +95,16 @@ def _expand(x: np.ndarray, table: np.ndarray, least: float) -> tuple[np.ndarray,
             still.append(part[ahead])
         moving = np.concatenate(still)
     front = np.unique(np.arange(n) * n + at)
+    # Pairs are expanded about two million neighbours at a time, which bounds the memory.
+    wide = max(1, 2_000_000 // table.shape[1])
     seen = front
     while len(front):
         fresh = []
-        for part in np.split(front, range(100_000, len(front), 100_000)):
-            q, node = np.repeat(part // n, table.shape[1]), table[part % n].ravel()
-            keys = np.setdiff1d(np.unique(q * n + node), seen, assume_unique=True)
-            q, node = keys // n, keys % n
-            fresh.append(keys[(x[q] * x[node]).sum(1) >= least - 1e-9])
+        for part in np.split(front, range(wide, len(front), wide)):
+            keys = np.unique((part // n * n)[:, None] + table[part % n])
+            keys = keys[seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys]
+            for some in np.split(keys, range(50_000, len(keys), 50_000)):
+                fresh.append(some[(x[some // n] * x[some % n]).sum(1) >= least - 1e-9])
         front = np.unique(np.concatenate(fresh))
         seen = np.union1d(seen, front)
     return seen // n, seen % n
