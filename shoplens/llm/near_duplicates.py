@@ -1,8 +1,8 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 A document is its set of distinct word shingles. Independent random trees
-branch the documents: each node picks one minwise hash function from its own
-path, and a document goes to the child named by its smallest token under that
+branch the documents: each level of a tree has a minwise hash function of its
+own, and a document goes to the child named by its smallest token under that
 function, so similar sets stay together with probability equal to their
 similarity at every step (after Christiani, Pagh and Sivertsen, "Scalable and
 robust set similarity join", 2018). A node of at most ``small`` documents is
@@ -11,13 +11,15 @@ mostly copies of one another: its documents are compared in blocks that share
 two pivot documents, and those still not connected to the rest are compared with
 all other blocks, so no link of a large group is lost and no group is gathered in one task.
 
-The first level takes two tokens, each later one another. With 12 trees of 3 levels a pair at similarity 0.85
-is compared with probability above 0.999, a more similar one nearly surely. Every reported
-link is confirmed on whole sets.
+The first level takes two tokens, each later one another. A tree therefore keeps a pair of similarity s
+together on all levels with probability s^4. The lower the threshold, the more trees are grown, so that a
+pair at the threshold is missed by all of them with a probability of at most ``MISS``. Every reported link is
+confirmed on whole sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +32,19 @@ from shoplens.llm.tables import settle
 from shoplens.llm.words import blocks, mix, sequence_hashes, word_hashes
 from shoplens.operators.graph import connected_components
 
-TREES, LEVELS, TOKENS = 12, 3, 48
-_SEEDS = np.random.default_rng(17).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LEVELS, MISS = 3, 1e-4
+
+
+def tree_count(percent: int) -> int:
+    """How many trees miss a pair at the threshold with a probability of at most ``MISS``."""
+    apart = 1 - (percent / 100) ** (LEVELS + 1)
+    return math.ceil(math.log(MISS) / math.log(apart)) if apart > 0 else 1
+
+
+def token_seeds(trees: int) -> np.ndarray:
+    """Odd multipliers of the minwise hash functions: a row of its own for each tree, so that trees are independent."""
+    drawn = np.random.default_rng(17).integers(1, 1 << 62, (trees, LEVELS + 1), dtype=np.uint64)
+    return drawn * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -48,32 +61,33 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found ^ np.uint64(min(size, b - a)))
 
 
-def _paths(shingles: np.ndarray) -> np.ndarray:
+def tree_paths(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The nodes a set visits: one row per tree, one column per level."""
-    tokens = np.empty(TOKENS, np.uint64)
-    tokens[:] = np.iinfo(np.uint64).max
+    tokens = np.full(seeds.size, np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 4096):
         part = shingles[i:i + 4096]
-        np.minimum(tokens, ((part[:, None] * _SEEDS) >> np.uint64(20)).min(axis=0), out=tokens)
-    node = mix(np.arange(1, TREES + 1, dtype=np.uint64))
+        np.minimum(tokens, ((part[:, None] * seeds.ravel()) >> np.uint64(20)).min(axis=0), out=tokens)
+    node = mix(np.arange(1, len(seeds) + 1, dtype=np.uint64))
     levels = []
-    for _ in range(LEVELS + 1):
-        node = mix(node * np.uint64(31) + tokens[node % np.uint64(TOKENS)])
+    for own in tokens.reshape(seeds.shape).T:
+        node = mix(node * np.uint64(31) + own)
         levels.append(node)
     return np.stack(levels[1:], axis=1)
 
 
-def sketch_documents(docs: DataFrame, size: int = 5) -> DataFrame:
+def sketch_documents(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, a 128-bit digest of the set, and its tree paths, per row of ``docs``."""
     import xxhash
 
+    seeds = token_seeds(tree_count(percent))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, paths = [], [], []
             for found in shingle_sets(batch.column("text"), size):
                 counts.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                paths.append(_paths(found).view(np.int64).ravel() if len(found) else None)
+                paths.append(tree_paths(found, seeds).view(np.int64).ravel() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(paths, pa.list_(pa.int64()))],
@@ -136,12 +150,12 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame, percent: int = 85, si
                          small: int = 100) -> DataFrame:
     """Confirmed links (a, b) that connect all similar documents of ``sets``.
 
-    ``sets`` holds one row (doc_id, path) per distinct shingle set and ``docs``
-    the texts. Links already implied by others may be left out.
+    ``sets`` holds one row (doc_id, path) per distinct shingle set, sketched for
+    the same ``percent``, and ``docs`` the texts. Links already implied by others may be left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     here = sets.select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("path", t * LEVELS + 1, LEVELS))).alias("path"))
+        F.sequence(F.lit(0), F.lit(tree_count(percent) - 1)), lambda t: F.slice("path", t * LEVELS + 1, LEVELS))).alias("path"))
     small_nodes = None
     for level in range(1, LEVELS + 1):
         here = here.select("doc_id", "path", F.element_at("path", level).alias("node"))
@@ -190,7 +204,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     a doc_id are kept, have no component and link with nothing; rows that
     repeat a doc_id are one document and get the same component.
     """
-    sketches = settle(sketch_documents(docs, size))
+    sketches = settle(sketch_documents(docs, size, percent))
     named = sketches.where("doc_id is not null and digest is not null")
     classes = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("path").alias("path"))
     links = near_duplicate_links(docs, classes, percent, size)
