@@ -130,6 +130,26 @@ def coupon_alert_documents(events: DataFrame, size_s: int = 120, slide_s: int =
                        F.col("uids"), F.col("item_ids"), "events")
 
 
+def _period(seconds, period_s: int):
+    return F.floor(seconds / period_s).cast("bigint")
+
+
+def touched_documents(events: DataFrame, size_s: int = 120, period_s: int = 60) -> DataFrame:
+    """(mid, period) of each alert document that one of ``events`` can create, change or cancel."""
+    second = F.floor(F.unix_micros("received_at") / 1_000_000)
+    return events.select("mid", F.explode(F.sequence(
+        _period(second, period_s), _period(second + size_s, period_s))).alias("period")).distinct()
+
+
+def events_behind(touched: DataFrame, events: DataFrame, size_s: int = 120, period_s: int = 60) -> DataFrame:
+    """The ``events`` that lie in any window of the ``touched`` documents, and a few around them."""
+    around = touched.select("mid", F.explode(F.sequence(
+        F.col("period") - math.ceil(size_s / period_s), F.col("period"))).alias("period")).distinct()
+    second = F.floor(F.unix_micros("received_at") / 1_000_000)
+    return events.withColumn("period", _period(second, period_s)).join(
+        around, ["mid", "period"], "left_semi").drop("period")
+
+
 def alert_daily_summary(alerts: DataFrame) -> DataFrame:
     """Per alert date: alerts, distinct devices and distinct accounts across all alerts."""
     counts = alerts.groupBy("alert_date").agg(

@@ -25,6 +25,7 @@ from shoplens.functions.logbody import parsed_logs, with_parsed_body
 from shoplens.operators import activity as act
 from shoplens.operators import alerts as al
 from shoplens.operators import changes as ch
+from shoplens.operators import engagement as eng
 from shoplens.operators import logs as lg
 from shoplens.operators import orders as od
 from shoplens.operators import sales as sl
@@ -253,55 +254,58 @@ def _collect(logs: DataFrame) -> DataFrame:
 
 
 def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = None,
-                        checkpoint: str | None = None, lateness: str = "10 minutes",
+                        checkpoint: str | None = None,
                         size_s: int = 120, slide_s: int = 8, min_accounts: int = 3,
                         period_s: int = 60, with_actions: bool = True,
                         trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Coupon-abuse alerts into a daily alert index keyed by (alert_date, doc_id).
 
-    Windows are emitted in append mode only once the watermark has passed
-    their end, so a later item view can still cancel an alert; per-batch
-    alerts are throttled to one per device and minute, and across batches
-    the latest alert time of a document wins on read. Each event sits in
-    size / slide windows of state; ``with_actions=False`` drops the per-window
-    action list (the alert's evidence trail), whose state grows with a busy
-    device's traffic, and stores an empty list instead.
+    Events are stored beside the index, in ``<index>_events``. Each batch
+    computes the documents its events can touch anew from all stored events
+    of those devices and minutes, so an event has no deadline: a late coupon
+    claim adds its alert, and a late item view cancels one, which is stored
+    as a document without accounts. An alert shows as soon as its evidence
+    has arrived. ``with_actions=False`` leaves the list of actions (the
+    alert's evidence trail) empty.
     """
     index, checkpoint = _paths(spark, "coupon_alerts", index, checkpoint)
+    stored = index.rstrip("/") + "_events"
     logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
-    ev = (lg.events(logs, ["mid", "uid", "evid", "itemid"]).where(F.col("mid").isNotNull())
-          .withWatermark("received_at", lateness)
-          .dropDuplicatesWithinWatermark(["log_id"]))
-    coupon = F.col("evid") == al.COUPON
-    windows = ev.groupBy(F.window("received_at", f"{size_s} seconds", f"{slide_s} seconds"),
-                         "mid").agg(
-        F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-        F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-        F.coalesce(F.bool_or(F.col("evid") == al.VIEW), F.lit(False)).alias("viewed"),
-        (F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("received_at", "log_id", "evid")))
-         if with_actions else
-         F.array().cast("array<struct<received_at:timestamp,log_id:bigint,evid:string>>"))
-        .alias("acts"))
+    ev = lg.events(logs, ["mid", "uid", "evid", "itemid"]).where(F.col("mid").isNotNull()).withColumn(
+        "dt", F.to_date("received_at"))
+    reach = F.make_dt_interval(secs=F.lit(size_s + period_s))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.where((F.size("uids") >= min_accounts) & ~F.col("viewed")).select(
-            "mid", F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
-            F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"))
-        keyed = alerts.select(al.alert_doc_id(F.col("mid"), F.col("window_end"), period_s)
-                              .alias("doc_id"), "mid",
-                              F.to_date("window_end").alias("alert_date"),
-                              F.col("window_end").alias("alert_time"), "uids", "item_ids", "events")
-        sinks.write_documents(keyed, index, batch_id, "doc_id", "alert_date")
+        session = batch.sparkSession
+        batch.persist()
+        sinks.append_batch(batch, stored, batch_id, "dt")
+        days = [r[0] for r in batch.select(F.explode(F.sequence(
+            F.to_date(F.col("received_at") - reach), F.to_date(F.col("received_at") + reach)))).distinct().collect()]
+        if days:
+            touched = al.touched_documents(batch, size_s, period_s)
+            ids = touched.select(F.concat_ws("-", "mid", F.col("period").cast("string")).alias("doc_id"))
+            known = sinks.read_raw(session, stored).where(F.col("dt").isin(days)).drop("dt")
+            near = lg.distinct_by_log_id(al.events_behind(touched, known, size_s, period_s))
+            alerts = al.coupon_alert_documents(near, size_s, slide_s, min_accounts, period_s).join(ids, "doc_id", "left_semi")
+            if not with_actions:
+                alerts = alerts.withColumn("events", F.array().cast("array<string>"))
+            before = read_alerts(session, index, days)
+            if before is not None:
+                cancelled = before.join(ids, "doc_id", "left_semi").join(alerts, "doc_id", "left_anti")
+                alerts = alerts.unionByName(cancelled.withColumn("uids", F.lit(None).cast("array<string>")))
+            sinks.write_documents(alerts.persist(), index, batch_id, "doc_id", "alert_date")
+            alerts.unpersist()
+        batch.unpersist()
 
-    return _start(windows, "coupon_alerts", checkpoint, write, trigger)
+    return _start(ev, "coupon_alerts", checkpoint, write, trigger)
 
 
-def read_alerts(spark: SparkSession, index: str) -> DataFrame | None:
-    """The alert index: per document id the alert with the latest alert time."""
-    return sinks.read_keyed(spark, index, ["doc_id"], ["alert_time"])
+def read_alerts(spark: SparkSession, index: str, dates=None) -> DataFrame | None:
+    """The alerts as of now, one per document id; give the dates wanted to read only those."""
+    where = F.col("alert_date").isin(*dates) if dates else None
+    rows = sinks.read_keyed(spark, index, ["doc_id"], where=where)
+    return None if rows is None else rows.where(F.col("uids").isNotNull())
 
 
 def sale_detail_stream(spark: SparkSession, source: str,
@@ -449,36 +453,28 @@ def read_hourly_revenue(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def app_sessions_stream(spark: SparkSession, source: str, table: str | None = None,
-                        checkpoint: str | None = None, gap: str = "30 minutes",
-                        lateness: str = "2 hours", trigger: dict | None = None,
+                        checkpoint: str | None = None, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-device sessions as session windows, emitted once the gap has passed in event time.
+    """Keep the device, time and kind of every log, from which the sessions are read.
 
-    Windows that touch are merged, so one a microsecond shorter than ``gap``
-    starts a new session when two logs lie exactly ``gap`` apart.
+    A log has no deadline: one delivered hours late still lengthens, joins or
+    opens sessions, and a redelivered one repeats its log_id, which the
+    reader counts once.
     """
     table, checkpoint = _paths(spark, "app_sessions", table, checkpoint)
-    logs = (parsed_logs(stream_table(spark, source, APP_LOGS, max_files_per_trigger),
-                        ["mid", "uid", "evid"])
-            .where(F.col("mid").isNotNull())
-            .withWatermark("received_at", lateness)
-            .dropDuplicatesWithinWatermark(["log_id"]))
-    sessions = logs.groupBy(F.session_window("received_at", f"{gap} -1 microseconds"), "mid").agg(
-        F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
-        F.count(F.lit(1)).alias("logs"), F.count_if("is_startup").alias("startups"),
-        F.count_if(F.col("evid") == "coupon").alias("coupon_claims"),
-        F.size(F.collect_set("uid")).cast("bigint").alias("accounts"))
+    logs = parsed_logs(stream_table(spark, source, APP_LOGS, max_files_per_trigger), ["mid", "uid", "evid"]).where(
+        F.col("mid").isNotNull()).select("log_id", "received_at", "mid", "uid", "is_startup", "evid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.drop("session_window").withColumn("dt", F.to_date("session_start"))
-        sinks.append_batch(out, table, batch_id, "dt")
+        sinks.append_batch(batch, table, batch_id)
 
-    return _start(sessions, "app_sessions", checkpoint, write, trigger)
+    return _start(logs, "app_sessions", checkpoint, write, trigger)
 
 
-def read_sessions(spark: SparkSession, table: str) -> DataFrame | None:
-    rows = sinks.read_keyed(spark, table, ["mid", "session_start"])
-    return None if rows is None else rows.drop("dt")
+def read_sessions(spark: SparkSession, table: str, gap_seconds: int = 1800) -> DataFrame | None:
+    """Per-device sessions as of now, separated by ``gap_seconds`` without a log; the last ones may still grow."""
+    logs = sinks.read_raw(spark, table)
+    return None if logs is None else eng.app_sessions(logs, gap_seconds)
 
 
 def user_history_stream(spark: SparkSession, source: str, table: str | None = None,

@@ -99,7 +99,7 @@ def _sentinel(src_root):
 def test_coupon_alert_stream(spark, sf001, scratch):
     src = land(sf001, "app_logs", f"{scratch}/in", extra=_sentinel(sf001))
     index = f"{scratch}/alerts"
-    jobs.run(jobs.coupon_alert_stream(spark, src, index, f"{scratch}/ckpt", lateness="30 days",
+    jobs.run(jobs.coupon_alert_stream(spark, src, index, f"{scratch}/ckpt",
                                       max_files_per_trigger=1))
     got = jobs.read_alerts(spark, index)
     want = alerts.coupon_alert_stream(spark, sf001)
@@ -134,7 +134,7 @@ def test_event_counts_and_sessions_streams(spark, sf001, scratch):
     got = jobs.read_event_counts(spark, f"{scratch}/epm").where("window_start < '2100-01-01'")
     same(logs.event_counts_per_minute(spark, sf001), got)
     jobs.run(jobs.app_sessions_stream(spark, src, f"{scratch}/sess", f"{scratch}/c2",
-                                      lateness="30 days", max_files_per_trigger=1))
+                                      max_files_per_trigger=1))
     got = jobs.read_sessions(spark, f"{scratch}/sess").where("mid <> 'zz-sentinel'")
     same(logs.app_sessions(spark, sf001), got)
 
@@ -222,7 +222,7 @@ def test_topic_folder_round_trip(spark, sf001, scratch):
 def test_coupon_alert_stream_without_actions(spark, sf001, scratch):
     src = land(sf001, "app_logs", f"{scratch}/in", parts=2, extra=_sentinel(sf001))
     index = f"{scratch}/alerts"
-    jobs.run(jobs.coupon_alert_stream(spark, src, index, f"{scratch}/ckpt", lateness="30 days",
+    jobs.run(jobs.coupon_alert_stream(spark, src, index, f"{scratch}/ckpt",
                                       with_actions=False))
     got = jobs.read_alerts(spark, index)
     assert got.where(F.size("events") > 0).count() == 0
@@ -242,3 +242,36 @@ def test_late_and_repeated_deliveries_reach_the_topics(spark, scratch):
     jobs.run(jobs.collect_app_logs_stream(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/a", f"{scratch}/c", max_files_per_trigger=1))
     assert sorted(r.log_id for r in read_topic(spark, f"{scratch}/t", "event").collect()) == [1, 2, 3, 4]
     assert sorted(r.log_id for r in jobs.read_log_archive(spark, f"{scratch}/a").collect()) == [1, 2, 3, 4]
+
+
+def _land_logs(spark, folder, name, logs):
+    """Land made-up logs (log_id, received_at, body) as one file."""
+    from shoplens.sources.tables import APP_LOGS_SCHEMA
+    rows = [(log_id, at, json.dumps(body)) for log_id, at, body in logs]
+    spark.createDataFrame(rows, APP_LOGS_SCHEMA).coalesce(1).write.parquet(f"{folder}/made/{name}")
+    os.makedirs(f"{folder}/in", exist_ok=True)
+    part = next(n for n in os.listdir(f"{folder}/made/{name}") if n.endswith(".parquet"))
+    os.link(f"{folder}/made/{name}/{part}", f"{folder}/in/app_logs-{name}.parquet")
+
+
+def test_logs_hours_late_correct_alerts_and_sessions(spark, scratch):
+    noon, second = dt.datetime(2026, 3, 5, 12), dt.timedelta(seconds=1)
+
+    def claim(log_id, mid, at):
+        return log_id, at, {"type": "event", "mid": mid, "uid": f"u{log_id}", "evid": "coupon", "itemid": 7}
+
+    def run():
+        jobs.run(jobs.coupon_alert_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/c1"))
+        jobs.run(jobs.app_sessions_stream(spark, f"{scratch}/in", f"{scratch}/sessions", f"{scratch}/c2"))
+        alerts = {r.mid for r in jobs.read_alerts(spark, f"{scratch}/alerts").collect()}
+        return alerts, sorted((r.mid, r.logs) for r in jobs.read_sessions(spark, f"{scratch}/sessions").collect())
+
+    _land_logs(spark, scratch, "1", [claim(i, "a", noon + i * second) for i in range(3)]
+               + [claim(i, "b", noon + i * second) for i in (3, 4)] + [claim(5, "b", noon + 2400 * second)])
+    assert run() == ({"a"}, [("a", 3), ("b", 1), ("b", 2)])
+    _land_logs(spark, scratch, "2", [claim(6, "c", noon + dt.timedelta(hours=9))])
+    assert run() == ({"a"}, [("a", 3), ("b", 1), ("b", 2), ("c", 1)])
+    # Nine hours late: a view that clears device a, a third account on b, and a log that joins b's sessions.
+    _land_logs(spark, scratch, "3", [(7, noon + 5 * second, {"type": "event", "mid": "a", "evid": "clickItem", "itemid": 7}),
+                                     claim(8, "b", noon + 8 * second), claim(9, "b", noon + 1200 * second)])
+    assert run() == ({"b"}, [("a", 4), ("b", 5), ("c", 1)])
