@@ -28,15 +28,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return keep_quality(docs, fit_quality(docs, quality_labels(spark, sf_dir)), ACCEPT_SCORE)
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id: the one with the longest text, ties by text and then the other columns."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    best = docs.groupBy("doc_id").agg(F.max(F.struct(F.length("text").alias("_length"), "text", *rest)).alias("_best"))
+    return best.select("doc_id", *(F.col("_best")[c].alias(c) for c in ["text", *rest])).select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group that shares 80 percent of its shingles.
 
-    Rows that repeat a doc_id are one document, of which one row stays. Rows
-    without a doc_id all stay.
+    Rows that repeat a doc_id are one document, of which the row with the
+    longest text stays. Rows without a doc_id all stay.
     """
     kept = near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    named = one_row_per_document(docs.join(kept, "doc_id", "left_semi").select(*docs.columns))
+    return named.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
