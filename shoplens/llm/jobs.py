@@ -16,6 +16,7 @@ from shoplens.llm.personal_data import find_personal_data
 from shoplens.llm.pieces import encode_pieces
 from shoplens.llm.quality import fit_quality, score_quality
 from shoplens.llm.repeated_passages import passage_removal_digest
+from shoplens.llm.source_mixing import mix_sources
 from shoplens.llm.tables import crc_bucket, read
 from shoplens.llm.vector_search import nearest_vectors
 
@@ -92,3 +93,8 @@ def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """The three best segmentations of every document into vocabulary pieces."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         return encode_pieces(read(spark, root, "documents"), f.read())
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Take half as many words again as there are, sources weighted 5, 2, 1 in turn and none beyond twice its size."""
+    return mix_sources(read(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
