@@ -2,9 +2,9 @@
 
 A body is the JSON text an app sent. It is parsed once against a declared
 schema; fields are read as text, so the JSON number 12 and the string "12"
-both become '12', except ``mid``, which counts only as a string. A body that
-is not a JSON object (cut short, an array, a scalar, empty, single-quoted,
-with NaN, or followed by other text) is treated as unreadable.
+both become '12'. A body that is not a JSON object (cut short, an array, a
+scalar, empty, single-quoted, with NaN, or followed by other text) is treated
+as unreadable.
 """
 
 from __future__ import annotations
@@ -20,48 +20,57 @@ CORRUPT = "_corrupt_record"
 BODY_FIELDS = ["type", "mid", "uid", "appid", "area", "os", "ch", "vs",
                "evid", "pgid", "npgid", "itemid"]
 
-BODY_SCHEMA = T.StructType(
-    [T.StructField(name, T.VariantType() if name == "mid" else T.StringType()) for name in BODY_FIELDS]
-    + [T.StructField("ts", T.VariantType()), T.StructField(CORRUPT, T.StringType())]
-)
-
 STARTUP_TYPE = "startup"
 
 
-def parse_body(col: Column | str = "body") -> Column:
-    """Struct of the declared body fields; ``ts`` and ``mid`` stay VARIANT to keep their JSON type."""
-    return F.from_json(col, BODY_SCHEMA, {
+def parse_body(col: Column | str, fields: list[str], typed: tuple[str, ...] = ()) -> Column:
+    """The wanted body fields, parsed inside an envelope that shows where the body ends.
+
+    The body stands alone in an array with a field after it. Text after the body's
+    closing brace breaks the array or hides that field, which a parser of the
+    bare body, done at its first closing brace, would never notice. ``typed`` fields stay VARIANT to
+    keep their JSON type.
+    """
+    body = T.StructType([T.StructField(name, T.VariantType() if name in typed else T.StringType()) for name in fields])
+    envelope = T.StructType([T.StructField("body", T.ArrayType(body)), T.StructField("end", T.StringType()),
+                             T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"body":['), col, F.lit('],"end":"1"}')), envelope, {
         "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def with_parsed_body(logs: DataFrame, body_col: str = "body", alias: str = "b") -> DataFrame:
-    """Add the parsed body struct ``alias`` and the flag ``is_object``.
+def with_parsed_body(logs: DataFrame, fields: list[str], typed: tuple[str, ...] = ()) -> DataFrame:
+    """Add the parsed body struct ``b`` (null when unreadable) and the flag ``is_object``.
 
     The struct comes out of a generator, which filters and projections do
     not cross, so each body is parsed once however often its fields are used.
     """
-    parsed = logs.select("*", F.explode(F.array(parse_body(body_col))).alias(alias))
-    mid = F.col(f"{alias}.mid")
-    text_mid = F.when(F.schema_of_variant(mid) == "STRING", F.try_variant_get(mid, "$", "string"))
-    closed = F.rtrim(F.translate(F.col(body_col), "\n\r\t", "   ")).endswith("}")
-    return parsed.withColumn(
-        "is_object", F.coalesce(F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull() & closed, F.lit(False))
-    ).withColumn(alias, F.col(alias).withField("mid", text_mid))
+    parsed = logs.select("*", F.explode(F.array(parse_body("body", fields, typed))).alias("_p"))
+    whole = F.col(f"_p.{CORRUPT}").isNull() & (F.col("_p.end") == "1") & (F.size("_p.body") == 1)
+    body = F.when(F.coalesce(whole, F.lit(False)), F.get("_p.body", F.lit(0)))
+    return parsed.withColumn("b", body).withColumn("is_object", F.col("b").isNotNull()).drop("_p")
 
 
-def parsed_logs(logs: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def parsed_logs(logs: DataFrame, fields: list[str] | None = None, text_mid: bool = False) -> DataFrame:
     """One row per delivered log with a readable body, flattened.
 
     Columns: log_id, received_at, is_startup and the requested body fields.
     ``is_startup`` is true only for type exactly 'startup'; anything else,
-    including a missing type or another spelling, is a behaviour event.
+    including a missing type or another spelling, is a behaviour event. With
+    ``text_mid`` a device id counts only if it was sent as a string.
     """
     wanted = fields or BODY_FIELDS
-    parsed = with_parsed_body(logs).where("is_object")
+    typed = ("mid",) if text_mid and "mid" in wanted else ()
+    parsed = with_parsed_body(logs, list(dict.fromkeys(["type", *wanted])), typed).where("is_object")
+
+    def field(name: str) -> Column:
+        if name in typed:
+            return F.when(F.schema_of_variant(f"b.{name}") == "STRING", F.try_variant_get(F.col(f"b.{name}"), "$", "string"))
+        return F.col(f"b.{name}")
+
     return parsed.select(
         "log_id", "received_at",
         F.coalesce(F.col("b.type") == STARTUP_TYPE, F.lit(False)).alias("is_startup"),
-        *[F.col(f"b.{name}").alias(name) for name in wanted],
+        *[field(name).alias(name) for name in wanted],
     )
 
 

@@ -24,9 +24,12 @@ def distinct_by_log_id(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["log_id"])
 
 
-def startups(logs: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Startup logs (type exactly 'startup'), with copies of a delivery still present."""
-    return (parsed_logs(logs, fields or STARTUP_FIELDS).where("is_startup")
+def startups(logs: DataFrame, fields: list[str] | None = None, text_mid: bool = False) -> DataFrame:
+    """Startup logs (type exactly 'startup'), with copies of a delivery still present.
+
+    The active-device jobs ask for ``text_mid``: they count only device ids sent as strings.
+    """
+    return (parsed_logs(logs, fields or STARTUP_FIELDS, text_mid).where("is_startup")
             .drop("is_startup"))
 
 
@@ -57,7 +60,7 @@ def event_log_table(logs: DataFrame) -> DataFrame:
 
 def unreadable_logs(logs: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct log_id whose body is not a JSON object."""
-    bad = with_parsed_body(logs).where(~F.col("is_object"))
+    bad = with_parsed_body(logs, ["type"]).where(~F.col("is_object"))
     return distinct_by_log_id(bad.select("log_id", "received_at", "body"))
 
 
@@ -71,15 +74,21 @@ def stamp_body(body: str = "body", received_at: str = "received_at"):
     Only the text of the top-level ``ts`` changes, so long numbers, nested
     objects and repeated keys stay as they are. Where that text can't be told
     apart (a nested object has a ``ts`` too, or the value is no scalar) the
-    new ``ts`` is added at the end, where readers let it replace the first.
+    body is written anew without its top-level ``ts``.
     """
-    text, stamp = F.trim(F.translate(F.col(body), "\n\r\t", "   ")), F.concat(F.lit('"ts":'), epoch_ms(received_at).cast("string"))
     keys = F.json_object_keys(body)
     single = (F.regexp_count(F.col(body), F.lit(_TS_KEY)) == 1) & F.col(body).rlike(_TS_VALUE)
-    replaced = F.regexp_replace(F.col(body), F.lit(_TS_VALUE), stamp)
-    added = F.concat(F.substring(text, F.lit(1), F.length(text) - 1),
-                     F.when(F.size(keys) > 0, ",").otherwise(""), stamp, F.lit("}"))
-    return F.when(F.array_contains(keys, "ts") & single, replaced).otherwise(added)
+    stamp = F.concat(F.lit('"ts":'), epoch_ms(received_at).cast("string"))
+    without = F.to_json(F.map_filter(F.from_json(body, "map<string,variant>"), lambda k, v: k != "ts"))
+
+    def added(text):
+        text = F.trim(F.translate(text, "\n\r\t", "   "))
+        return F.concat(F.substring(text, F.lit(1), F.length(text) - 1),
+                        F.when(F.rtrim(F.substring(text, F.lit(1), F.length(text) - 1)) != "{", ",").otherwise(""), stamp, F.lit("}"))
+
+    return (F.when(~F.array_contains(keys, "ts"), added(F.col(body)))
+            .when(single, F.regexp_replace(F.col(body), F.lit(_TS_VALUE), stamp))
+            .otherwise(added(without)))
 
 
 def route_topic(type_col: str = "b.type"):
@@ -89,7 +98,7 @@ def route_topic(type_col: str = "b.type"):
 
 def collect_app_logs(logs: DataFrame) -> DataFrame:
     """Stamped, routed messages: log_id, topic, value; bodies that are not objects are left out."""
-    parsed = with_parsed_body(logs).where("is_object")
+    parsed = with_parsed_body(logs, ["type"]).where("is_object")
     out = parsed.select("log_id", route_topic().alias("topic"),
                         stamp_body().alias("value"), F.col("received_at"))
     return distinct_by_log_id(out.where(F.col("value").isNotNull()))
@@ -97,7 +106,7 @@ def collect_app_logs(logs: DataFrame) -> DataFrame:
 
 def log_validation_report(logs: DataFrame) -> DataFrame:
     """Per UTC day: deliveries, distinct messages and counts of each quality problem."""
-    parsed = with_parsed_body(logs)
+    parsed = with_parsed_body(logs, ["type", "mid", "ts"], typed=("ts",))
     ts_type = F.schema_of_variant(F.col("b.ts"))
     ts_ms = F.try_variant_get(F.col("b.ts"), "$", "double")
     numeric_ts = ts_type.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") \

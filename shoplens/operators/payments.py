@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.changes import amount, parse_datetime, text
-from shoplens.operators.keyed import latest_per_key
+from shoplens.operators.keyed import latest_as_of, latest_per_key
 from shoplens.operators.orders import order_changes
 
 
@@ -68,17 +68,17 @@ def order_lifecycle(changes: DataFrame) -> DataFrame:
         deadline.alias("expire_time"), ((deadline < now) & ~settled).alias("overdue"))
 
 
-def revenue_by_member_level(orders: DataFrame, history: DataFrame) -> DataFrame:
+def revenue_by_member_level(orders: DataFrame, user_changes: DataFrame) -> DataFrame:
     """Orders, buyers and amount per creation day and the level the buyer had when ordering.
 
-    ``history`` holds user versions with their validity interval; an order
-    falls into one of them at most, so the join never multiplies orders.
+    Of the buyer's changes up to the order's creation the last committed one
+    decides; after a deletion the level is null. Each order counts once.
     """
-    h = history.select(F.col("user_id").alias("member"), "user_level", "valid_from", "valid_to")
-    at = F.col("create_time")
-    dated = orders.join(h, (F.col("user_id") == F.col("member")) & (at >= F.col("valid_from"))
-                        & (F.col("valid_to").isNull() | (at < F.col("valid_to"))), "left")
-    return dated.groupBy("create_date", "user_level").agg(
+    levels = user_changes.select(
+        "user_id", F.col("change_time").alias("at"), "seq", "pos",
+        F.when(~F.col("is_delete"), text("user_level")).alias("user_level"))
+    dated = latest_as_of(orders.select("user_id", "create_time", "create_date", "total_amount"), "user_id", "create_time", levels, ["seq", "pos"])
+    return dated.groupBy("create_date", F.col("version.user_level").alias("user_level")).agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("buyers"),
         F.sum("total_amount").cast("double").alias("order_amount"))
 

@@ -28,6 +28,14 @@ def current_users(changes: DataFrame) -> DataFrame:
         text("gender").alias("gender"), "seq")
 
 
+def user_changes(changes: DataFrame) -> DataFrame:
+    """Every version and deletion of each user: user_id, seq, pos, change_time, image and is_delete."""
+    deletes = (explode_images(shop_rowdata(changes, "user_info", ["DELETE"]), "rows_before", keep=["change_time"])
+               .select(text("id").alias("user_id"), "seq", F.col("pos").cast("int"), "change_time", "image")
+               .where(F.col("user_id").isNotNull()))
+    return user_images(changes).withColumn("is_delete", F.lit(False)).unionByName(deletes.withColumn("is_delete", F.lit(True)))
+
+
 def user_history(changes: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     """Dated versions of each user; a version ends at the user's next change or delete.
 
@@ -38,15 +46,7 @@ def user_history(changes: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     summary row per user and chunk, carrying the chunk's first change time
     and its number of versions).
     """
-    entries = shop_rowdata(changes, "user_info")
-    versions = user_images(changes).withColumn("is_delete", F.lit(False))
-    deletes = (explode_images(entries.where(F.col("event_type") == "DELETE"), "rows_before",
-                              keep=["change_time"])
-               .select(text("id").alias("user_id"), "seq", F.col("pos").cast("int"),
-                       "change_time", "image")
-               .where(F.col("user_id").isNotNull())
-               .withColumn("is_delete", F.lit(True)))
-    ordered = (versions.unionByName(deletes).dropDuplicates(["seq", "pos"])
+    ordered = (user_changes(changes).dropDuplicates(["seq", "pos"])
                .withColumn("chunk", F.floor(F.col("seq") / chunk)))
     local = Window.partitionBy("user_id", "chunk").orderBy("seq", "pos")
     is_version = F.when(~F.col("is_delete"), 1).otherwise(0)

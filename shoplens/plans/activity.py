@@ -12,7 +12,7 @@ from shoplens.sources.tables import read_app_logs
 
 
 def startup_rows(spark: SparkSession, root: str) -> DataFrame:
-    return startups(read_app_logs(spark, root))
+    return startups(read_app_logs(spark, root), text_mid=True)
 
 
 def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +141,8 @@ def dau_incremental_load(spark: SparkSession, root: str, known_up_to: int | None
 
 
 DAU_INCREMENTAL_LOAD_SQL = "WITH " + FIRST_STARTUP_SQL.replace(
-    "startups AS (SELECT * FROM parsed WHERE type = 'startup' AND mid IS NOT NULL)",
-    "startups AS (SELECT * FROM parsed WHERE type = 'startup' AND mid IS NOT NULL),\n"
+    "startups AS (SELECT * FROM parsed WHERE type = 'startup' AND text_mid)",
+    "startups AS (SELECT * FROM parsed WHERE type = 'startup' AND text_mid),\n"
     "bound AS (SELECT max(log_id) // 2 AS k FROM app_logs),\n"
     "old AS (SELECT * FROM startups WHERE log_id <= (SELECT k FROM bound)),\n"
     "new AS (SELECT * FROM startups WHERE log_id > (SELECT k FROM bound))") + """

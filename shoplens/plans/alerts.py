@@ -151,7 +151,10 @@ def page_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of app pages over the page-to-next-page navigation of behaviour events."""
     ev = alert_events(spark, root)
     whole = r"^[+-]?[0-9]+$"
-    moves = ev.where(F.trim("pgid").rlike(whole) & F.trim("npgid").rlike(whole)).select(
-        F.trim("pgid").cast("bigint").alias("src"), F.trim("npgid").cast("bigint").alias("dst"),
-        F.lit(1).cast("bigint").alias("w"))
+
+    def page(name: str):
+        return F.when(F.trim(name).rlike(whole), F.trim(name).try_cast("bigint"))
+
+    moves = ev.select(page("pgid").alias("src"), page("npgid").alias("dst"), F.lit(1).cast("bigint").alias("w")).where(
+        "src is not null and dst is not null")
     return graph.pagerank(moves)

@@ -38,10 +38,11 @@ parsed AS (
          j->>'type' AS type, j->>'mid' AS mid, j->>'uid' AS uid, j->>'appid' AS appid,
          j->>'area' AS area, j->>'os' AS os, j->>'ch' AS ch, j->>'vs' AS vs,
          j->>'evid' AS evid, j->>'pgid' AS pgid, j->>'npgid' AS npgid, j->>'itemid' AS itemid,
+         json_type(j->'mid') = 'VARCHAR' AS text_mid,
          CAST(received_at AS DATE) AS log_date, strftime(received_at, '%H') AS log_hour
   FROM objects
 ),
-startups AS (SELECT * FROM parsed WHERE type = 'startup' AND mid IS NOT NULL),
+startups AS (SELECT * FROM parsed WHERE type = 'startup' AND text_mid),
 events AS (SELECT * FROM parsed WHERE type IS DISTINCT FROM 'startup')
 """
 

@@ -71,7 +71,7 @@ FROM o JOIN firsts USING (id) JOIN lasts USING (id)
 def revenue_by_member_level(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue by the level buyers had when they ordered; later upgrades move nothing."""
     changes = read_row_changes(spark, root)
-    return pm.revenue_by_member_level(od.valid_orders(changes), us.user_history(changes))
+    return pm.revenue_by_member_level(od.valid_orders(changes), us.user_changes(changes))
 
 
 REVENUE_BY_MEMBER_LEVEL_SQL = "WITH " + ENTRIES_SQL + ", o AS (" + ORDER_REVENUE_STREAM_SQL + """),

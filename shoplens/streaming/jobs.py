@@ -62,7 +62,7 @@ def daily_active_devices_stream(spark: SparkSession, source: str, table: str | N
     """
     table, checkpoint = _paths(spark, "daily_active_devices", table, checkpoint)
     logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
-    starts = (lg.startups(logs).where(F.col("mid").isNotNull())
+    starts = (lg.startups(logs, text_mid=True).where(F.col("mid").isNotNull())
               .withWatermark("received_at", lateness))
     firsts = starts.groupBy(F.window("received_at", "1 day"), "mid").agg(
         F.min(F.struct("received_at", "log_id", *act.ATTRS)).alias("s"))
@@ -89,7 +89,7 @@ def quarantine_logs_stream(spark: SparkSession, source: str, table: str | None =
     """Keep log bodies that are not JSON objects, with their log_id, in a quarantine table."""
     table, checkpoint = _paths(spark, "unreadable_logs", table, checkpoint)
     logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
-    bad = with_parsed_body(logs).where(~F.col("is_object")).select(
+    bad = with_parsed_body(logs, ["type"]).where(~F.col("is_object")).select(
         "log_id", "received_at", "body", F.to_date("received_at").alias("log_date"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -247,7 +247,7 @@ def read_log_archive(spark: SparkSession, archive: str) -> DataFrame | None:
 
 
 def _collect(logs: DataFrame) -> DataFrame:
-    parsed = with_parsed_body(logs).where("is_object")
+    parsed = with_parsed_body(logs, ["type"]).where("is_object")
     return parsed.select(
         "log_id", lg.route_topic().alias("topic"), lg.stamp_body().alias("value"),
         F.to_date("received_at").alias("log_date")).where(F.col("value").isNotNull())

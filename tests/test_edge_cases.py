@@ -174,7 +174,7 @@ def test_bodies_are_read_strictly_and_stamped_in_place(spark):
     assert all(json.loads(v)["ts"] == 1772409600123 for v in values.values())
     assert values[0].startswith('{"mid":"a","x":1,"x":2') and "12345678901234567890123456789012345678901234" in values[1]
     assert sorted(r.log_id for r in lg.unreadable_logs(logs).collect()) == [2, 3, 4, 8]
-    assert {r.log_id: r.mid for r in lg.event_log_table(logs).collect()} == {0: "a", 1: None, 5: None, 6: None, 7: None}
+    assert {r.log_id: r.mid for r in lg.event_log_table(logs).collect()} == {0: "a", 1: "12", 5: None, 6: None, 7: None}
 
 
 def test_page_rank_settles_after_many_rounds_or_fails(spark):
