@@ -20,7 +20,7 @@ DAU_COLUMNS = ["log_date", "mid", "log_hour", *ATTRS, "ts"]
 
 
 def first_daily_startup(startups: DataFrame) -> DataFrame:
-    """One row per (log_date, mid): the earliest startup of that device that UTC day."""
+    """One row per (log_date, mid): the earliest startup of that device that UTC day, with its log_id."""
     keyed = startups.where(F.col("mid").isNotNull()).withColumn(
         "log_date", F.to_date("received_at"))
     best = keyed.groupBy("log_date", "mid").agg(
@@ -28,7 +28,7 @@ def first_daily_startup(startups: DataFrame) -> DataFrame:
     return best.select(
         "log_date", "mid", utc_hour("s.received_at").alias("log_hour"),
         *[F.col(f"s.{a}").alias(a) for a in ATTRS],
-        F.col("s.received_at").alias("ts"))
+        F.col("s.received_at").alias("ts"), "s.log_id")
 
 
 def dau_by_hour(dau_of_day: DataFrame) -> DataFrame:

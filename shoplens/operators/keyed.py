@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per ``keys``: the row greatest in ``order_by`` (rows tied on it are copies)."""
+def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str], earliest: bool = False) -> DataFrame:
+    """One row per ``keys``: the greatest (or, with ``earliest``, smallest) in ``order_by``; rows tied on it are copies."""
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    best = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*order_by, *rest), F.struct(*order_by)).alias("_best"))
+    pick = F.min_by if earliest else F.max_by
+    best = df.groupBy(*keys).agg(pick(F.struct(*order_by, *rest), F.struct(*order_by)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_by + rest]) \
         .select(*df.columns)
 
 
-
 def latest_as_of(rows: DataFrame, key: str, time: str, versions: DataFrame, order_by: list[str]) -> DataFrame:
     """Add to each row the version of its key that was in force at its time, as struct ``version``.
 

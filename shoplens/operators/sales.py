@@ -23,17 +23,26 @@ SALE_COLUMNS = ["order_detail_id", "order_id", "order_status", "create_time", "u
                 "user_level", "user_age", "dt"]
 
 
-def order_lines(changes: DataFrame) -> DataFrame:
-    """One row per order line id (highest (seq, pos) wins), timed by its entry's change_time."""
-    rows = explode_images(shop_rowdata(changes, "order_detail", ["INSERT"]), keep=["change_time"])
-    typed = rows.select(
+def line_rows(changes: DataFrame) -> DataFrame:
+    """Every rows_after element of order-line inserts: seq, pos, change_time, image."""
+    return explode_images(shop_rowdata(changes, "order_detail", ["INSERT"]), keep=["change_time"])
+
+
+def typed_lines(rows: DataFrame) -> DataFrame:
+    """Typed order lines timed by their entry's change_time; the id is null where it is missing."""
+    return rows.select(
         text("id").alias("order_detail_id"), "seq", F.col("pos").cast("int"),
         text("order_id").alias("order_id"), text("sku_id").alias("sku_id"),
         text("sku_name").alias("sku_name"),
         amount(F.col("image")["order_price"]).alias("sku_price"),
         whole_number(F.col("image")["sku_num"]).alias("sku_num"),
         F.col("change_time").alias("line_time"),
-    ).where(F.col("order_detail_id").isNotNull())
+    )
+
+
+def order_lines(changes: DataFrame) -> DataFrame:
+    """One row per order line id (highest (seq, pos) wins), timed by its entry's change_time."""
+    typed = typed_lines(line_rows(changes)).where(F.col("order_detail_id").isNotNull())
     return latest_per_key(typed, ["order_detail_id"], ["seq", "pos"]).drop("seq", "pos")
 
 

@@ -11,9 +11,12 @@ from shoplens.operators.keyed import latest_per_key
 
 def user_images(changes: DataFrame) -> DataFrame:
     """Every user insert or update image with a non-empty id: user_id, seq, pos, change_time, image."""
-    entries = shop_rowdata(changes, "user_info", ["INSERT", "UPDATE"])
-    return (explode_images(entries, keep=["change_time"])
-            .select(text("id").alias("user_id"), "seq", F.col("pos").cast("int"),
+    return identified_users(explode_images(shop_rowdata(changes, "user_info", ["INSERT", "UPDATE"]), keep=["change_time"]))
+
+
+def identified_users(rows: DataFrame) -> DataFrame:
+    """User images that carry an id, keyed by it."""
+    return (rows.select(text("id").alias("user_id"), "seq", F.col("pos").cast("int"),
                     "change_time", "image")
             .where(F.col("user_id").isNotNull()))
 

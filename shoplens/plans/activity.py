@@ -170,7 +170,7 @@ def load_new_devices(spark: SparkSession, root: str, table: str,
         seen = spark.createDataFrame([], "log_date date, mid string")
     added = act.exclude_seen(act.first_daily_startup(rows), seen)
     batch = sinks.next_batch_id(spark, table)
-    sinks.append_batch(added.select(*act.DAU_COLUMNS), table, batch, "log_date")
+    sinks.append_batch(added.select(*act.DAU_COLUMNS, "log_id"), table, batch, "log_date")
     written = spark.read.parquet(table).where(F.col(sinks.BATCH) == batch)
     return written.select("log_date", "mid", "log_hour", "uid", "ts")
 

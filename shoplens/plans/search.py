@@ -51,7 +51,7 @@ def write_member_index(spark: SparkSession, root: str, index: str) -> DataFrame:
     """
     from shoplens.sources import sinks
     docs = se.index_documents(read_profile_docs(spark, root))
-    sinks.write_documents(docs, index, sinks.next_batch_id(spark, index))
+    sinks.write_documents(docs, index, sinks.next_batch_id(spark, index), order_by=["indexed_at", *se.DOC_FIELDS])
     return read_member_index(spark, index)
 
 

@@ -3,7 +3,7 @@
 A topic is either a folder written by ``sinks.publish_topics`` (one
 ``topic=<name>`` partition per topic) or a Kafka topic. Either way the
 reader returns ``value`` (the message text) and ``arrival_time``; messages of a
-folder also carry their key (``log_id``, or ``seq`` and ``pos``) and ``change_time``.
+folder also carry their key (``log_id``, or ``seq`` and ``pos``) and ``event_time``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ FOLDER_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()),
     T.StructField("seq", T.LongType()),
     T.StructField("pos", T.IntegerType()),
-    T.StructField("change_time", T.TimestampType()),
+    T.StructField("event_time", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("topic", T.StringType()),
 ])
@@ -43,8 +43,24 @@ def read_topic(spark: SparkSession, source: str, topic: str, streaming: bool = F
               .option("subscribe", topic).options(**(options or {})).load())
         return df.select(F.col("value").cast("string").alias("value"),
                          F.col("timestamp").alias("arrival_time"))
+    if streaming:
+        # A consumer may start before anything has been published.
+        folder = spark._jvm.org.apache.hadoop.fs.Path(source)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     reader = spark.readStream if streaming else spark.read
     df = reader.schema(FOLDER_SCHEMA).parquet(source.rstrip("/"))
     messages = df.where(F.col("topic") == topic).select(
-        "value", F.current_timestamp().alias("arrival_time"), *KEYS, "change_time")
+        "value", F.current_timestamp().alias("arrival_time"), *KEYS, "event_time")
     return messages if streaming else messages.dropDuplicates(KEYS)
+
+
+def topic_logs(spark: SparkSession, topics: str, topic: str) -> DataFrame:
+    """A topic of app logs as a stream shaped like the raw logs: log_id, received_at and body."""
+    return read_topic(spark, topics, topic, streaming=True).select(
+        "log_id", F.col("event_time").alias("received_at"), F.col("value").alias("body"))
+
+
+def topic_images(spark: SparkSession, topics: str, table: str) -> DataFrame:
+    """A topic of changed rows as a stream of images: seq, pos, change_time and image."""
+    return read_topic(spark, topics, table, streaming=True).select(
+        "seq", "pos", F.col("event_time").alias("change_time"), F.from_json("value", "map<string,string>").alias("image"))

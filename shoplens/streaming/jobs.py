@@ -6,10 +6,17 @@ batch jobs, and writes through ``foreachBatch`` into a keyed table (see
 resumes where it stopped and a replayed batch changes nothing. Jobs run
 with ``availableNow`` by default (process what has landed, then stop);
 pass ``trigger={"processingTime": "3 seconds"}`` to run continuously.
+
+The jobs behind the dashboard read raw feeds or, with ``from_topics``, the messages
+that the collector and the change capture published. Events have no deadline:
+a late or repeated delivery corrects what a table holds.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import math
 import os
 from collections.abc import Iterator
 
@@ -20,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.changes import (
-    amount, explode_images, parse_date, parse_datetime, shop_rowdata, text, whole_number)
+    amount, parse_date, parse_datetime, shop_rowdata, text)
 from shoplens.functions.logbody import parsed_logs, with_parsed_body
 from shoplens.operators import activity as act
 from shoplens.operators import alerts as al
@@ -32,6 +39,7 @@ from shoplens.operators import sales as sl
 from shoplens.operators import users as us
 from shoplens.sources import sinks
 from shoplens.sources.tables import APP_LOGS, ROW_CHANGES, stream_table
+from shoplens.sources.topics import topic_images, topic_logs
 from shoplens.session import checkpoint_root
 
 
@@ -49,38 +57,42 @@ def _paths(spark: SparkSession, name: str, table: str | None, checkpoint: str |
             checkpoint or os.path.join(root, "streams", name))
 
 
+def _rejects(table: str) -> str:
+    return table.rstrip("/") + "_rejects"
+
+
+def read_rejects(spark: SparkSession, table: str) -> DataFrame | None:
+    """Messages a job could not use, each once with the reason, however often it was delivered."""
+    rows = sinks.stored_rows(spark, _rejects(table))
+    return None if rows is None else rows.drop(sinks.BATCH).distinct()
+
+
 def daily_active_devices_stream(spark: SparkSession, source: str, table: str | None = None,
-                                checkpoint: str | None = None, lateness: str = "1 day",
-                                trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                checkpoint: str | None = None, trigger: dict | None = None,
+                                max_files_per_trigger: int | None = None, from_topics: bool = False) -> StreamingQuery:
     """Keep each device's first start per UTC day in a serving table keyed by (log_date, mid).
 
-    A one-day window per device holds the earliest start seen so far; in
-    update mode an earlier start arriving later replaces the emitted row,
-    and the window's state is dropped once the watermark passes the day's
-    end plus ``lateness``. Unreadable bodies go to a quarantine table.
+    A batch stores the first start it saw of each device and day; the reader
+    lets the earliest win, so an earlier start that arrives later replaces
+    the row, and no state outlives a batch. Startups without a device id go to ``<table>_rejects``.
     """
     table, checkpoint = _paths(spark, "daily_active_devices", table, checkpoint)
-    logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
-    starts = (lg.startups(logs, text_mid=True).where(F.col("mid").isNotNull())
-              .withWatermark("received_at", lateness))
-    firsts = starts.groupBy(F.window("received_at", "1 day"), "mid").agg(
-        F.min(F.struct("received_at", "log_id", *act.ATTRS)).alias("s"))
+    logs = topic_logs(spark, source, "startup") if from_topics else stream_table(spark, source, APP_LOGS, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.to_date("s.received_at").alias("log_date"), "mid",
-            F.date_format("s.received_at", "HH").alias("log_hour"),
-            *[F.col(f"s.{a}").alias(a) for a in act.ATTRS], F.col("s.received_at").alias("ts"))
-        sinks.append_batch(rows, table, batch_id, "log_date")
+        batch.persist()
+        sinks.upsert(act.first_daily_startup(batch), table, batch_id, ["log_date", "mid"], ["ts", "log_id"], "log_date", earliest=True)
+        sinks.append_batch(batch.where("mid is null").select("log_id", F.lit("missing_mid").alias("reason")), _rejects(table), batch_id)
+        batch.unpersist()
 
-    return _start(firsts, "daily_active_devices", checkpoint, write, trigger, "update")
+    return _start(lg.startups(logs, text_mid=True), "daily_active_devices", checkpoint, write, trigger)
 
 
 def read_daily_active_devices(spark: SparkSession, table: str, dates=None) -> DataFrame | None:
-    """The serving table as of now: the latest correction per (log_date, mid)."""
+    """The serving table as of now: the earliest start per (log_date, mid)."""
     where = F.col("log_date").isin(*dates) if dates else None
-    return sinks.read_keyed(spark, table, ["log_date", "mid"], where=where)
+    rows = sinks.read_keyed(spark, table, ["log_date", "mid"], ["ts", "log_id"], where, earliest=True)
+    return None if rows is None else rows.select(*act.DAU_COLUMNS)
 
 
 def quarantine_logs_stream(spark: SparkSession, source: str, table: str | None = None,
@@ -101,7 +113,7 @@ def quarantine_logs_stream(spark: SparkSession, source: str, table: str | None =
 def order_revenue_stream(spark: SparkSession, source: str, table: str | None = None,
                          rejects: str | None = None, checkpoint: str | None = None,
                          trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, from_topics: bool = False) -> StreamingQuery:
     """Masked, typed order table keyed by (create_date, id), plus a rejects quarantine.
 
     Stateless: each batch's order inserts are validated and masked in the
@@ -109,19 +121,20 @@ def order_revenue_stream(spark: SparkSession, source: str, table: str | None = N
     read) and invalid ones appended to the quarantine with their reason.
     """
     table, checkpoint = _paths(spark, "orders", table, checkpoint)
-    rejects = rejects or table.rstrip("/") + "_rejects"
-    changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
-    checked = od.checked_orders(od.order_insert_rows(changes))
+    rejects = rejects or _rejects(table)
+    rows = (topic_images(spark, source, "order_info") if from_topics
+            else od.order_insert_rows(stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)))
+    checked = od.checked_orders(rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good = batch.where(F.col("reason").isNull()).withColumn(
             "create_date", F.to_date("create_time")).withColumn(
             "create_hour", F.date_format("create_time", "HH")).drop("reason")
-        sinks.append_batch(good, table, batch_id, "create_date")
+        sinks.upsert(good, table, batch_id, ["id"], ["seq", "pos"], "create_date")
         bad = batch.where(F.col("reason").isNotNull()).select(
             "seq", "pos", F.col("id").alias("order_id"), "reason")
-        sinks.append_batch(bad, rejects, batch_id)
+        sinks.upsert(bad, rejects, batch_id, ["seq", "pos"])
         batch.unpersist()
 
     return _start(checked, "orders", checkpoint, write, trigger)
@@ -140,13 +153,14 @@ def read_order_rejects(spark: SparkSession, rejects: str) -> DataFrame | None:
 
 def user_dimension_stream(spark: SparkSession, source: str, table: str | None = None,
                           checkpoint: str | None = None, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, from_topics: bool = False) -> StreamingQuery:
     """Upsert every user image; on read the highest (seq, pos) per user wins, in any arrival order."""
     table, checkpoint = _paths(spark, "users", table, checkpoint)
-    images = us.user_images(stream_table(spark, source, ROW_CHANGES, max_files_per_trigger))
+    images = (us.identified_users(topic_images(spark, source, "user_info")) if from_topics
+              else us.user_images(stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch.drop("change_time"), table, batch_id)
+        sinks.upsert(batch.drop("change_time"), table, batch_id, ["user_id"], ["seq", "pos"])
 
     return _start(images, "users", checkpoint, write, trigger)
 
@@ -178,7 +192,7 @@ def order_state_stream(spark: SparkSession, source: str, table: str | None = Non
         F.create_map(F.lit("consignee_tel"), od.mask_phone(F.col("image")["consignee_tel"]))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, table, batch_id)
+        sinks.upsert(batch, table, batch_id, ["id"], ["seq", "pos"])
 
     return _start(masked, "order_state", checkpoint, write, trigger)
 
@@ -212,7 +226,7 @@ def capture_row_changes_stream(spark: SparkSession, source: str, topics: str | N
     messages = ch.flatten_changes(entries)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish_topics(batch, topics, batch_id)
+        sinks.publish_topics(batch.withColumnRenamed("change_time", "event_time"), topics, batch_id)
 
     return _start(messages, "capture_row_changes", checkpoint, write, trigger)
 
@@ -234,8 +248,7 @@ def collect_app_logs_stream(spark: SparkSession, source: str, topics: str | None
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         sinks.publish_topics(batch.drop("log_date"), topics, batch_id)
-        sinks.append_batch(batch.select("log_id", "log_date", "value"), archive, batch_id,
-                           "log_date")
+        sinks.upsert(batch.select("log_id", "log_date", "value"), archive, batch_id, ["log_id"], partition_col="log_date")
         batch.unpersist()
 
     return _start(messages, "collect_app_logs", checkpoint, write, trigger)
@@ -250,7 +263,7 @@ def _collect(logs: DataFrame) -> DataFrame:
     parsed = with_parsed_body(logs, ["type"]).where("is_object")
     return parsed.select(
         "log_id", lg.route_topic().alias("topic"), lg.stamp_body().alias("value"),
-        F.to_date("received_at").alias("log_date")).where(F.col("value").isNotNull())
+        F.col("received_at").alias("event_time"), F.to_date("received_at").alias("log_date")).where(F.col("value").isNotNull())
 
 
 def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = None,
@@ -258,39 +271,43 @@ def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = No
                         size_s: int = 120, slide_s: int = 8, min_accounts: int = 3,
                         period_s: int = 60, with_actions: bool = True,
                         trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, from_topics: bool = False) -> StreamingQuery:
     """Coupon-abuse alerts into a daily alert index keyed by (alert_date, doc_id).
 
-    Events are stored beside the index, in ``<index>_events``. Each batch
-    computes the documents its events can touch anew from all stored events
-    of those devices and minutes, so an event has no deadline: a late coupon
+    Events are stored beside the index by the hour, in ``<index>_events``. Each batch
+    computes the documents its events can touch anew from the stored events
+    of those hours, so an event has no deadline: a late coupon
     claim adds its alert, and a late item view cancels one, which is stored
-    as a document without accounts. An alert shows as soon as its evidence
-    has arrived. ``with_actions=False`` leaves the list of actions (the
+    as a document without accounts. ``read_alerts`` shows an alert once its window has
+    closed. ``with_actions=False`` leaves the list of actions (the
     alert's evidence trail) empty.
     """
     index, checkpoint = _paths(spark, "coupon_alerts", index, checkpoint)
     stored = index.rstrip("/") + "_events"
-    logs = stream_table(spark, source, APP_LOGS, max_files_per_trigger)
-    ev = lg.events(logs, ["mid", "uid", "evid", "itemid"]).where(F.col("mid").isNotNull()).withColumn(
-        "dt", F.to_date("received_at"))
-    reach = F.make_dt_interval(secs=F.lit(size_s + period_s))
+    logs = topic_logs(spark, source, "event") if from_topics else stream_table(spark, source, APP_LOGS, max_files_per_trigger)
+    hour = F.floor(F.unix_seconds("received_at") / 3600)
+    ev = lg.events(logs, ["mid", "uid", "evid", "itemid"]).withColumn("hour", hour)
+    reach = math.ceil((size_s + period_s) / 3600)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch.persist()
-        sinks.append_batch(batch, stored, batch_id, "dt")
-        days = [r[0] for r in batch.select(F.explode(F.sequence(
-            F.to_date(F.col("received_at") - reach), F.to_date(F.col("received_at") + reach)))).distinct().collect()]
-        if days:
-            touched = al.touched_documents(batch, size_s, period_s)
+        sinks.append_batch(batch.where("mid is null").select("log_id", F.lit("missing_mid").alias("reason")), _rejects(index), batch_id)
+        seen = batch.where("mid is not null")
+        sinks.append_slots(seen, stored, batch_id, "hour")
+        sinks.upsert(seen.agg(F.max("received_at").alias("seen_until")).select(F.lit(0).alias("stream"), "seen_until").where("seen_until is not null"),
+                     _progress(index), batch_id, ["stream"], ["seen_until"])
+        hours = {r[0] + away for r in seen.select("hour").distinct().collect() for away in range(-reach, reach + 1)}
+        known = sinks.read_slots(session, stored, "hour", sorted(hours))
+        if known is not None:
+            touched = al.touched_documents(seen, size_s, period_s)
             ids = touched.select(F.concat_ws("-", "mid", F.col("period").cast("string")).alias("doc_id"))
-            known = sinks.read_raw(session, stored).where(F.col("dt").isin(days)).drop("dt")
-            near = lg.distinct_by_log_id(al.events_behind(touched, known, size_s, period_s))
+            near = lg.distinct_by_log_id(al.events_behind(touched, known.drop("hour"), size_s, period_s))
             alerts = al.coupon_alert_documents(near, size_s, slide_s, min_accounts, period_s).join(ids, "doc_id", "left_semi")
             if not with_actions:
                 alerts = alerts.withColumn("events", F.array().cast("array<string>"))
-            before = read_alerts(session, index, days)
+            days = [dt.date(1970, 1, 1) + dt.timedelta(days=n) for n in sorted({h // 24 for h in hours})]
+            before = read_alerts(session, index, days, closed_only=False)
             if before is not None:
                 cancelled = before.join(ids, "doc_id", "left_semi").join(alerts, "doc_id", "left_anti")
                 alerts = alerts.unionByName(cancelled.withColumn("uids", F.lit(None).cast("array<string>")))
@@ -301,70 +318,122 @@ def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = No
     return _start(ev, "coupon_alerts", checkpoint, write, trigger)
 
 
-def read_alerts(spark: SparkSession, index: str, dates=None) -> DataFrame | None:
-    """The alerts as of now, one per document id; give the dates wanted to read only those."""
+def _progress(index: str) -> str:
+    return index.rstrip("/") + "_progress"
+
+
+def read_alerts(spark: SparkSession, index: str, dates=None, closed_only: bool = True) -> DataFrame | None:
+    """The alerts as of now, one per document id; give the dates wanted to read only those.
+
+    An alert shows once an event has been seen from after its window, because
+    until then an item view could still clear the device. When a feed has
+    ended, pass ``closed_only=False`` for those of its last windows too.
+    """
     where = F.col("alert_date").isin(*dates) if dates else None
     rows = sinks.read_keyed(spark, index, ["doc_id"], where=where)
-    return None if rows is None else rows.where(F.col("uids").isNotNull())
+    if rows is None:
+        return None
+    alerts = rows.where(F.col("uids").isNotNull())
+    if closed_only:
+        seen = sinks.read_keyed(spark, _progress(index), ["stream"], ["seen_until"])
+        alerts = alerts.where(F.col("alert_time") <= seen.select("seen_until").scalar())
+    return alerts
+
+
+_SALE_STATE = "held string"
+_SALE_ORDER = "order_status string, create_time timestamp, user_id string, province_id string, dt date"
+_SALE_LINE = "order_id string, sku_id string, sku_name string, sku_price decimal(18,2), sku_num int"
+_SALE_MATCH = ("order_detail_id string, l_seq long, l_pos int, o_seq long, o_pos int, matched boolean, line_day date, "
+               "line_row string, order_row string")
+
+
+def _match_lines(tolerance_s: int):
+    """Keep the newest order and lines of one order id, and tell for each line that changed whether it is sold."""
+    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        order, lines = json.loads(state.get[0]) if state.exists else (None, {})
+        changed: set[str] = set()
+        for frame in frames:
+            for line, *image in frame[["order_detail_id", "seq", "pos", "micros", "row"]].itertuples(index=False):
+                image = [int(image[0]), int(image[1]), int(image[2]), image[3]]
+                if line is None and (order is None or image[:2] > order[:2]):
+                    order = image
+                    changed |= lines.keys()
+                elif line is not None and (line not in lines or image[:2] > lines[line][:2]):
+                    lines[line] = image
+                    changed.add(line)
+        state.update((json.dumps([order, lines]),))
+        if changed:
+            rows = []
+            for line in sorted(changed):
+                seq, pos, micros, row = lines[line]
+                sold = order is not None and abs(micros - order[2]) <= tolerance_s * 1_000_000
+                rows.append((line, seq, pos, order[0] if order else -1, order[1] if order else -1, sold,
+                             dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000), row, order[3] if sold else None))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _SALE_MATCH.split(", ")])
+    return run
 
 
 def sale_detail_stream(spark: SparkSession, source: str,
                        table: str | None = None, checkpoint: str | None = None,
-                       tolerance_s: int = 100, lateness: str = "2 hours",
-                       trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream-stream interval join of orders and lines, keyed by (dt, order_detail_id).
-
-    Both sides carry a watermark on their entry time; a line joins an order
-    with the same id when the times are within ``tolerance_s`` either way, and
-    join state is dropped once the watermark passes that bound plus
-    ``lateness``. Orders enter the join without any phone number. Buyer
-    attributes are not stored: ``read_sale_details`` adds the current ones.
+                       tolerance_s: int = 100, trigger: dict | None = None,
+                       max_files_per_trigger: int | None = None, from_topics: bool = False) -> StreamingQuery:
+    """Join order lines with their orders into a table keyed by order_detail_id, partitioned by day.
+
+    A line is sold when its newest image and the newest image of its order lie
+    within ``tolerance_s`` of each other. State holds both per order id, in
+    any order of arrival, so a newer image can also take a sale back: the line is
+    stored again as not sold. Lines without an id go to ``<table>_rejects``. Orders carry no phone
+    number here. Buyer attributes are not stored: ``read_sale_details`` adds the current ones.
     """
     table, checkpoint = _paths(spark, "sale_detail", table, checkpoint)
-    changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
-    orders = (od.checked_orders(od.order_insert_rows(changes)).where(F.col("reason").isNull())
-              .select(F.col("id").alias("order_id"), "order_status", "create_time", "user_id",
-                      "province_id", F.to_date("create_time").alias("dt"),
-                      F.col("change_time").alias("order_time"),
-                      F.col("seq").alias("o_seq"), F.col("pos").alias("o_pos"))
-              .withWatermark("order_time", lateness).alias("o"))
-    lines = (explode_images(shop_rowdata(changes, "order_detail", ["INSERT"]), keep=["change_time"])
-             .select(text("id").alias("order_detail_id"), F.col("seq").alias("l_seq"),
-                     F.col("pos").cast("int").alias("l_pos"), text("order_id").alias("l_order_id"),
-                     text("sku_id").alias("sku_id"), text("sku_name").alias("sku_name"),
-                     amount(F.col("image")["order_price"]).alias("sku_price"),
-                     whole_number(F.col("image")["sku_num"]).alias("sku_num"),
-                     F.col("change_time").alias("line_time"))
-             .where(F.col("order_detail_id").isNotNull())
-             .withWatermark("line_time", lateness).alias("l"))
-    tol = f"INTERVAL {tolerance_s} SECONDS"
-    joined = lines.join(orders, F.expr(
-        f"l_order_id = order_id AND line_time >= order_time - {tol} "
-        f"AND line_time <= order_time + {tol}"))
+    if from_topics:
+        order_rows, line_rows = (topic_images(spark, source, topic) for topic in ("order_info", "order_detail"))
+    else:
+        changes = stream_table(spark, source, ROW_CHANGES, max_files_per_trigger)
+        order_rows, line_rows = od.order_insert_rows(changes), sl.line_rows(changes)
+    orders = od.checked_orders(order_rows).where("reason is null").select(
+        F.col("id").alias("order_id"), F.lit(None).cast("string").alias("order_detail_id"), "seq", "pos",
+        F.unix_micros("change_time").alias("micros"),
+        F.to_json(F.struct("order_status", "create_time", "user_id", "province_id", F.to_date("create_time").alias("dt"))).alias("row"))
+    # A line without an order matches nothing, but may replace an image that did; one without an id is a reject of its own.
+    lines = sl.typed_lines(line_rows).select(
+        F.when(F.col("order_detail_id").isNull(), F.concat_ws(" ", F.lit("reject"), "seq", "pos"))
+        .otherwise(F.coalesce("order_id", F.concat(F.lit("line "), "order_detail_id"))).alias("order_id"),
+        F.coalesce("order_detail_id", F.lit("")).alias("order_detail_id"), "seq", "pos",
+        F.unix_micros("line_time").alias("micros"), F.to_json(F.struct("order_id", "sku_id", "sku_name", "sku_price", "sku_num")).alias("row"))
+    matches = orders.unionByName(lines).groupBy("order_id").applyInPandasWithState(
+        _match_lines(tolerance_s), _SALE_MATCH, _SALE_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*[c for c in sl.SALE_COLUMNS if not c.startswith("user_") or c == "user_id"],
-                           "l_seq", "l_pos", "o_seq", "o_pos")
-        sinks.append_batch(out, table, batch_id, "dt")
+        batch.persist()
+        line, order = F.from_json("line_row", _SALE_LINE), F.from_json("order_row", _SALE_ORDER)
+        out = batch.where("order_detail_id <> ''").select("*", line.alias("line"), order.alias("of")).select(
+            "order_detail_id", "l_seq", "l_pos", "o_seq", "o_pos", "matched", "line.*", "of.*", F.coalesce("of.dt", "line_day").alias("day"))
+        sinks.upsert(out, table, batch_id, ["order_detail_id"], SALE_ORDER_BY, "day")
+        sinks.append_batch(batch.where("order_detail_id = ''").select(
+            F.col("l_seq").alias("seq"), F.col("l_pos").alias("pos"), F.lit("missing_id").alias("reason")), _rejects(table), batch_id)
+        batch.unpersist()
+
+    return _start(matches, "sale_detail", checkpoint, write, trigger, "update")
+
 
-    return _start(joined, "sale_detail", checkpoint, write, trigger)
+SALE_ORDER_BY = ["l_seq", "l_pos", "o_seq", "o_pos"]
 
 
 def read_sale_details(spark: SparkSession, table: str, users_table: str) -> DataFrame | None:
-    """One row per line, its latest line image and order winning, with the buyer's current attributes.
+    """One row per sold line, its latest image and order winning, with the buyer's current attributes.
 
     ``users_table`` is the table of ``user_dimension_stream``; before it exists
     buyer attributes are null.
     """
-    rows = sinks.read_keyed(spark, table, ["order_detail_id"], ["l_seq", "l_pos", "o_seq", "o_pos"])
+    rows = sinks.read_keyed(spark, table, ["order_detail_id"], SALE_ORDER_BY)
     if rows is None:
         return None
     users = read_users(spark, users_table)
     if users is None:
         users = spark.createDataFrame([], "user_id string, gender string, user_level string, "
                                           "birthday date")
-    return sl.enrich_users(rows, users).select(*sl.SALE_COLUMNS)
+    return sl.enrich_users(rows.where("matched"), users).select(*sl.SALE_COLUMNS)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -390,7 +459,7 @@ def event_counts_per_minute_stream(spark: SparkSession, source: str, table: str
         F.to_date("received_at").alias("dt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, table, batch_id, "dt")
+        sinks.upsert(batch, table, batch_id, ["log_id"], partition_col="dt")
 
     return _start(ev, "event_counts_per_minute", checkpoint, write, trigger)
 
@@ -466,15 +535,26 @@ def app_sessions_stream(spark: SparkSession, source: str, table: str | None = No
         F.col("mid").isNotNull()).select("log_id", "received_at", "mid", "uid", "is_startup", "evid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, table, batch_id)
+        sinks.upsert(batch, table, batch_id, ["log_id"])
 
     return _start(logs, "app_sessions", checkpoint, write, trigger)
 
 
-def read_sessions(spark: SparkSession, table: str, gap_seconds: int = 1800) -> DataFrame | None:
-    """Per-device sessions as of now, separated by ``gap_seconds`` without a log; the last ones may still grow."""
+def read_sessions(spark: SparkSession, table: str, gap_seconds: int = 1800, closed_only: bool = True) -> DataFrame | None:
+    """Per-device sessions separated by ``gap_seconds`` without a log.
+
+    A session shows once the gap has passed in event time, that is, when some
+    device has sent a log that much later; a late log still corrects it. When a feed has ended,
+    pass ``closed_only=False`` for its last sessions too.
+    """
     logs = sinks.read_raw(spark, table)
-    return None if logs is None else eng.app_sessions(logs, gap_seconds)
+    if logs is None:
+        return None
+    sessions = eng.app_sessions(logs, gap_seconds)
+    if closed_only:
+        seen = logs.agg(F.max("received_at")).scalar()
+        sessions = sessions.where(F.col("session_end") + F.make_dt_interval(secs=F.lit(gap_seconds)) <= seen)
+    return sessions
 
 
 def user_history_stream(spark: SparkSession, source: str, table: str | None = None,
@@ -487,7 +567,7 @@ def user_history_stream(spark: SparkSession, source: str, table: str | None = No
         F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, table, batch_id)
+        sinks.upsert(batch, table, batch_id, ["seq"])
 
     return _start(user_entries, "user_changes", checkpoint, write, trigger)
 

@@ -39,13 +39,12 @@ def same(a, b):
 def test_daily_active_devices_stream(spark, sf001, scratch):
     src = land(sf001, "app_logs", f"{scratch}/in")
     table, ckpt = f"{scratch}/dau", f"{scratch}/ckpt"
-    jobs.run(jobs.daily_active_devices_stream(spark, src, table, ckpt, lateness="30 days",
-                                              max_files_per_trigger=1))
+    jobs.run(jobs.daily_active_devices_stream(spark, src, table, ckpt, max_files_per_trigger=1))
     got = jobs.read_daily_active_devices(spark, table)
     same(activity.daily_active_devices(spark, sf001), got)
     cols = list(got.columns)
     before = rows_of(got.toPandas(), cols)
-    jobs.run(jobs.daily_active_devices_stream(spark, src, table, ckpt, lateness="30 days"))
+    jobs.run(jobs.daily_active_devices_stream(spark, src, table, ckpt))
     replay = spark.read.parquet(table).where("batch_id = 0").drop("batch_id")
     sinks.append_batch(replay, table, 0, "log_date")
     after = jobs.read_daily_active_devices(spark, table)
@@ -78,7 +77,7 @@ def test_user_and_order_state_streams_ignore_arrival_order(spark, sf001, scratch
 def test_sale_detail_stream(spark, sf001, scratch):
     src = land(sf001, "row_changes", f"{scratch}/in", parts=3)
     jobs.run(jobs.sale_detail_stream(spark, src, f"{scratch}/sales", f"{scratch}/c2",
-                                     lateness="30 days", max_files_per_trigger=1))
+                                     max_files_per_trigger=1))
     early = jobs.read_sale_details(spark, f"{scratch}/sales", f"{scratch}/users")
     assert early.count() > 0 and early.where("user_level is not null").count() == 0
     # Users that arrive after their sales still show.
@@ -135,7 +134,7 @@ def test_event_counts_and_sessions_streams(spark, sf001, scratch):
     same(logs.event_counts_per_minute(spark, sf001), got)
     jobs.run(jobs.app_sessions_stream(spark, src, f"{scratch}/sess", f"{scratch}/c2",
                                       max_files_per_trigger=1))
-    got = jobs.read_sessions(spark, f"{scratch}/sess").where("mid <> 'zz-sentinel'")
+    got = jobs.read_sessions(spark, f"{scratch}/sess", closed_only=False).where("mid <> 'zz-sentinel'")
     same(logs.app_sessions(spark, sf001), got)
 
 
@@ -264,7 +263,7 @@ def test_logs_hours_late_correct_alerts_and_sessions(spark, scratch):
         jobs.run(jobs.coupon_alert_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/c1"))
         jobs.run(jobs.app_sessions_stream(spark, f"{scratch}/in", f"{scratch}/sessions", f"{scratch}/c2"))
         alerts = {r.mid for r in jobs.read_alerts(spark, f"{scratch}/alerts").collect()}
-        return alerts, sorted((r.mid, r.logs) for r in jobs.read_sessions(spark, f"{scratch}/sessions").collect())
+        return alerts, sorted((r.mid, r.logs) for r in jobs.read_sessions(spark, f"{scratch}/sessions", closed_only=False).collect())
 
     _land_logs(spark, scratch, "1", [claim(i, "a", noon + i * second) for i in range(3)]
                + [claim(i, "b", noon + i * second) for i in (3, 4)] + [claim(5, "b", noon + 2400 * second)])
@@ -275,3 +274,62 @@ def test_logs_hours_late_correct_alerts_and_sessions(spark, scratch):
     _land_logs(spark, scratch, "3", [(7, noon + 5 * second, {"type": "event", "mid": "a", "evid": "clickItem", "itemid": 7}),
                                      claim(8, "b", noon + 8 * second), claim(9, "b", noon + 1200 * second)])
     assert run() == ({"b"}, [("a", 4), ("b", 5), ("c", 1)])
+
+
+def test_alerts_and_sessions_show_once_they_are_over(spark, scratch):
+    noon, second = dt.datetime(2026, 3, 5, 12), dt.timedelta(seconds=1)
+
+    def run(name, at):
+        _land_logs(spark, scratch, name, [(int(name) * 10 + i, at + i * second, {"mid": f"m{name}", "uid": f"u{i}", "evid": "coupon"}) for i in range(3)])
+        jobs.run(jobs.coupon_alert_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/c1"))
+        jobs.run(jobs.app_sessions_stream(spark, f"{scratch}/in", f"{scratch}/sessions", f"{scratch}/c2"))
+        return ({r.mid for r in jobs.read_alerts(spark, f"{scratch}/alerts").collect()},
+                {r.mid for r in jobs.read_sessions(spark, f"{scratch}/sessions").collect()})
+
+    assert run("1", noon) == (set(), set())
+    assert run("2", noon + 300 * second) == ({"m1"}, set())
+    assert run("3", noon + 2400 * second) == ({"m1", "m2"}, {"m1", "m2"})
+
+
+def test_newer_images_take_sales_back(spark, scratch):
+    """Orders and lines made up for the test; the stream equals the batch job after every delivery."""
+    from shoplens.sources.tables import ROW_CHANGES_SCHEMA
+    start = dt.datetime(2026, 3, 5, 12)
+
+    def deliver(name, *entries):
+        rows = [(seq, "shopdb", table, "ROWDATA", "INSERT", start + dt.timedelta(seconds=at), [image], None) for seq, table, at, image in entries]
+        spark.createDataFrame(rows, ROW_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/made/{name}")
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        part = next(n for n in os.listdir(f"{scratch}/made/{name}") if n.endswith(".parquet"))
+        os.link(f"{scratch}/made/{name}/{part}", f"{scratch}/in/row_changes-{name}.parquet")
+        jobs.run(jobs.sale_detail_stream(spark, f"{scratch}/in", f"{scratch}/sales", f"{scratch}/c"))
+        spark.read.schema(ROW_CHANGES_SCHEMA).parquet(f"{scratch}/in").write.parquet(f"{scratch}/all/{name}/row_changes.parquet")
+        got = jobs.read_sale_details(spark, f"{scratch}/sales", f"{scratch}/users")
+        same(sales.sale_detail_stream(spark, f"{scratch}/all/{name}"), got)
+        return {(r.order_detail_id, r.order_id) for r in got.collect()}
+
+    def order(i):
+        return {"id": i, "create_time": "2026-03-05 12:00:00", "total_amount": "5.00"}
+
+    assert deliver("1", (10, "order_detail", 30, {"id": "l1", "order_id": "a"}), (11, "order_detail", 30, {"id": "l2", "order_id": "a"})) == set()
+    assert deliver("2", (5, "order_info", 0, order("a")), (6, "order_info", 0, order("b"))) == {("l1", "a"), ("l2", "a")}
+    assert deliver("3", (12, "order_detail", 40, {"id": "l2", "order_id": "b"})) == {("l1", "a"), ("l2", "b")}
+    assert deliver("4", (13, "order_detail", 50, {"id": "l2", "order_id": ""}), (14, "order_detail", 50, {"id": "", "order_id": "b"})) == {("l1", "a")}
+    assert deliver("5", (20, "order_info", 600, order("a"))) == set()
+    assert deliver("6", (21, "order_detail", 650, {"id": "l1", "order_id": "a"}), (5, "order_info", 0, order("a"))) == {("l1", "a")}
+    assert [(r.seq, r.reason) for r in jobs.read_rejects(spark, f"{scratch}/sales").collect()] == [(14, "missing_id")]
+
+
+def test_reads_stay_flat_over_many_batches(spark, scratch):
+    table = f"{scratch}/t"
+    for batch in range(12):
+        rows = spark.createDataFrame([(batch % 5, batch), (batch, 0)], "id int, at int")
+        sinks.upsert(rows, table, batch, ["id"], ["at"], every=4)
+    sinks.append_batch(rows, table, 11)  # a replay of a batch that a snapshot covers
+    stored = sinks.stored_rows(spark, table)
+    assert all("_snapshots" in f for f in stored.inputFiles())
+    sinks.upsert(rows, table, 12, ["id"], ["at"], every=4)
+    files = sinks.stored_rows(spark, table).inputFiles()
+    assert {f.split("batch_id=")[1].split("/")[0] for f in files if "_snapshots" not in f} == {"12"}
+    got = {r.id: r.at for r in sinks.read_keyed(spark, table, ["id"], ["at"]).collect()}
+    assert got == {0: 10, 1: 11, 2: 7, 3: 8, 4: 9} | {i: 0 for i in range(5, 12)}
