@@ -1,27 +1,32 @@
 """Near-duplicate embeddings on a pruned neighbour graph.
 
 Vectors of one label are dealt to overlapping cluster shards: a vector also
-joins every cluster in which another vector within the search range could live. In each
+joins the next few clusters in which another vector within the search range could live. In each
 shard a robust-pruned graph links a vector to a neighbour unless a nearer neighbour
 leads there; the adjacency lists of all shards are united. A search
 walks greedily from the shard's medoid to its query and then expands through
 all neighbours in range. The pruning rule leaves a path of falling distance between
-any two vectors of a shard, so the search finds all of them; an audit compares
-a sample of vectors with brute force all the same.
+any two vectors of a shard, so the search finds all of them. What a vector's next few clusters
+miss is measured: an audit compares vectors with links and others with brute force.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import settle
-from shoplens.llm.vectors import block_numbers, common_length, cosines, lengths, matrix, usable
+from shoplens.llm.vectors import block_numbers, cosines, lengths, matrix, usable
 from shoplens.operators.graph import connected_components
 
-SHARD, MAX_CLUSTERS = 1000, 256
+SHARD, MAX_CLUSTERS = 1000, 1024
+# Clusters a vector is searched in. Two vectors in range are nearly always at home in each
+# other's nearest clusters, and a fixed number keeps the work per vector the same in a larger table.
+SEARCHED = 4
 
 
 def fit_clusters(sample: np.ndarray, clusters: int, seed: int = 11) -> np.ndarray:
@@ -36,7 +41,7 @@ def fit_clusters(sample: np.ndarray, clusters: int, seed: int = 11) -> np.ndarra
 
 
 def _deal(centres: np.ndarray, reach: float):
-    """Home cluster of each vector, and all clusters that a vector within ``reach`` may have as home."""
+    """Home cluster of each vector, and the nearest clusters that a vector within ``reach`` may have as home."""
     apart = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(-1))
 
     def run(batches):
@@ -49,6 +54,8 @@ def _deal(centres: np.ndarray, reach: float):
             home = near.argmin(1)
             # Distance to the plane between two centres is half the difference over their distance.
             may = near - near[np.arange(len(x)), home][:, None] <= 2 * reach * apart[home] + 1e-9
+            if near.shape[1] > SEARCHED:
+                may &= near <= np.partition(near, SEARCHED - 1, axis=1)[:, SEARCHED - 1:SEARCHED]
             yield rows.assign(home=home, clusters=[np.flatnonzero(m) for m in may])
     return run
 
@@ -140,11 +147,13 @@ def _search(least: float):
     return run
 
 
-def audit_links(vectors: DataFrame, counted: DataFrame, least: float, queries: int = 32) -> float:
-    """Share of the true links of ``queries`` vectors that were found, by comparing them with all vectors."""
-    asked = counted.orderBy(F.xxhash64("vec_id"), "vec_id").limit(queries).toPandas()
+def audit_links(vectors: DataFrame, counted: DataFrame, least: float, queries: int = 32) -> tuple[int, int]:
+    """Links found and true links of up to ``queries`` vectors with links and as many others, by brute force."""
+    order = [F.xxhash64("vec_id"), "vec_id"]
+    asked = counted.where("links > 0").orderBy(*order).limit(queries).unionByName(
+        counted.where("links = 0").orderBy(*order).limit(queries)).toPandas()
     if asked.empty:
-        return 1.0
+        return 0, 0
     q, ids, labels = matrix(asked["vector"]), asked["vec_id"].to_numpy(), asked["label"].to_numpy()
 
     def run(batches):
@@ -155,31 +164,16 @@ def audit_links(vectors: DataFrame, counted: DataFrame, least: float, queries: i
                 total[i] = (rows["copies"].to_numpy()[same] * (cosines(np.broadcast_to(q[i], x[same].shape), x[same]) >= least)).sum()
             yield pd.DataFrame({"vec_id": ids, "n": total})
 
-    true = vectors.mapInPandas(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n")).toPandas().set_index("vec_id")["n"]
-    want = true.reindex(ids).fillna(0).to_numpy()
-    return float(asked["links"].sum() / want.sum()) if want.sum() else 1.0
-
+    true = vectors.mapInPandas(run, "vec_id long, n long").agg(F.sum("n")).first()[0]
+    return int(asked["links"].sum()), int(true or 0)
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 20_000) -> DataFrame:
-    """Links and components of vectors (vec_id, vector, label) with equal labels and cosine >= ``least``.
 
-    One row per vec_id: n_links (other vectors linked directly), component_id (smallest
-    vec_id reachable over links) and kept (vec_id = component_id). A vector without a label, null,
-    zero, of an uncommon length, or with null or non-finite components links with nothing. Rows that
-    repeat a vec_id are one vector, the smallest by label and components; rows without a vec_id are left out.
-    Cluster centres are fitted on at most ``sample_rows`` vectors; all vectors are compared.
-    """
-    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.struct(
-        F.col("label").cast("long").alias("label"), F.col("vector").cast("array<double>").alias("vector")).alias("v")).groupBy("vec_id").agg(F.min("v").alias("v"))
-    rows = settle(rows.select("vec_id", "v.label", "v.vector"))
-    good = rows.where("label is not null").where(usable(F.col("vector")))
-    good = good.where(F.size("vector") == common_length(good))
+def _link_length(good: DataFrame, least: float, sample_rows: int) -> DataFrame:
+    """n_links and component_id of each distinct (label, vector), all vectors having one length."""
     # Equal vectors are searched once and count as often as they occur.
     copies = good.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = settle(copies.select(F.col("first_id").alias("vec_id"), "label", "vector", "copies"))
     most = classes.groupBy("label").count().agg(F.max("count")).first()[0]
-    if most is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = matrix(classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()["vector"])
     centres = fit_clusters(sample / lengths(sample)[:, None], min(MAX_CLUSTERS, -(-most // SHARD)))
     dealt = classes.mapInPandas(_deal(centres, (2 - 2 * least) ** 0.5),
@@ -198,13 +192,34 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample_rows:
     found = settle(shards.join(graph, "vec_id").groupBy(*shard).applyInPandas(_search(least), "vec_id long, links long, lowest long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     counted = classes.join(links, "vec_id", "left").select("vec_id", "label", "vector", F.coalesce("links", F.lit(0)).alias("links"))
-    recall = audit_links(classes, counted, least)
-    if recall < 0.99:
-        raise RuntimeError(f"the vector graph found only {recall:.1%} of the audited links")
+    got, true = audit_links(classes, counted, least)
+    if got < 0.9 * true:
+        raise RuntimeError(f"the vector graph found only {got} of {true} audited links")
     parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("lowest").alias("b"))) \
         .select(F.col("node").alias("first_id"), F.col("label").alias("component"))
-    same = copies.join(links.withColumnRenamed("vec_id", "first_id"), "first_id", "left").join(parts, "first_id", "left").select(
+    return copies.join(links.withColumnRenamed("vec_id", "first_id"), "first_id", "left").join(parts, "first_id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id"))
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, sample_rows: int = 20_000) -> DataFrame:
+    """Links and components of vectors (vec_id, vector, label) with equal labels and cosine >= ``least``.
+
+    One row per vec_id: n_links (other vectors linked directly), component_id (smallest
+    vec_id reachable over links) and kept (vec_id = component_id). A vector without a label, null,
+    zero, or with null or non-finite components links with nothing; only vectors of equal length are compared. Rows that
+    repeat a vec_id are one vector, the smallest by label and components; rows without a vec_id are left out.
+    Cluster centres are fitted on at most ``sample_rows`` vectors; every vector is filed and searched. A run
+    whose audit finds fewer than nine tenths of the true links fails.
+    """
+    rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.struct(
+        F.col("label").cast("long").alias("label"), F.col("vector").cast("array<double>").alias("vector")).alias("v")).groupBy("vec_id").agg(F.min("v").alias("v"))
+    rows = settle(rows.select("vec_id", "v.label", "v.vector"))
+    good = rows.where("label is not null").where(usable(F.col("vector")))
+    found = [r[0] for r in good.select(F.size("vector")).distinct().collect()]
+    linked = [_link_length(good.where(F.size("vector") == length), least, sample_rows) for length in sorted(found)]
+    if not linked:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    same = reduce(DataFrame.unionByName, linked)
     return rows.join(same, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))

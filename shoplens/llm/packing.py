@@ -72,10 +72,10 @@ class WordTokenizer:
     across white space.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHE_WORDS):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(definition)
+        self.model, self.cached_words = Tokenizer.from_str(definition), cached_words
         self._clear()
 
     def _clear(self) -> None:
@@ -83,7 +83,7 @@ class WordTokenizer:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > CACHE_WORDS:
+        if len(self.words) > self.cached_words:
             self._clear()
         # The model ignores case, but for the names of its special tokens.
         split = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
@@ -101,9 +101,9 @@ class WordTokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, cached_words: int) -> WordTokenizer:
     """One tokenizer per worker process, so that later tasks find the words of earlier ones."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, cached_words)
 
 
 def _windows(pieces: list[tuple], capacity: int) -> list[list[tuple]]:
@@ -140,20 +140,22 @@ _COLUMNS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "id
             "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()}
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2,
+                   cached_words: int = CACHE_WORDS) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     One row per piece: doc_id, start (tokens of its document before it), length,
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in
     the sequence. A document is its token ids and ``end_id``; a null or empty
     text is just that id. Every row of ``docs`` is packed, repeated ones too.
-    ``tokenizer`` is the path of a tokenizer file that drops white space. It is read once here and sent to the tasks.
+    ``tokenizer`` is the path of a tokenizer file that drops white space. It is read once here and sent to the tasks. A worker process remembers
+    the ids of up to ``cached_words`` words, about 200 bytes each; fewer save memory and cost time.
     """
     with open(tokenizer, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, base = _tokenizer(model.value), TaskContext.get().partitionId() << 32
+        encode, base = _tokenizer(model.value, cached_words), TaskContext.get().partitionId() << 32
 
         def tokenised() -> Iterator[tuple]:
             for batch in batches:

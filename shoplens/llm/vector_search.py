@@ -11,6 +11,7 @@ a query visits follows from the sample: as many as hold the wanted share of true
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.vectors import block_numbers, common_length, cosines, lengths, matrix, usable
+from shoplens.llm.vectors import block_numbers, cosines, lengths, matrix, usable
 
 BLOCK = 10_000
 
@@ -129,16 +130,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_r
     Both inputs have vec_id and vector. The classifier is fitted on at most
     ``sample_rows`` vectors, chosen by a hash of their ids; every vector is
     filed and can be found. A query never finds its own vec_id. Vectors that are null,
-    zero, of an uncommon length, or hold null or non-finite components take no part;
+    zero, or hold null or non-finite components take no part; only vectors of equal length meet;
     rows that repeat a vec_id count once. With fewer candidates all are returned.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where("vec_id is not null").where(usable(F.col("vector")))
-    length = common_length(rows)
-    rows = rows.where(F.size("vector") == length)
     asked = queries.select(F.col("vec_id").cast("long").alias("query_id"), F.col("vector").cast("array<double>")) \
-        .where("query_id is not null").where(usable(F.col("vector")) & (F.size("vector") == length)).dropDuplicates(["query_id"])
+        .where("query_id is not null").where(usable(F.col("vector"))).dropDuplicates(["query_id"])
+    found = {r[0]: r[1] for r in rows.groupBy(F.size("vector")).count().collect()}
+    parts = [_nearest_of_length(*(t.where(F.size("vector") == length) for t in (rows, asked)), k, sample_rows, found[length]) for length in sorted(found)]
+    return reduce(DataFrame.unionByName, parts) if parts else asked.select(
+        "query_id", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
+
+
+def _nearest_of_length(rows: DataFrame, asked: DataFrame, k: int, sample_rows: int, count: int) -> DataFrame:
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
-    router = fit_router(matrix(sample["vector"]))
+    # More vectors get more parts, as far as the sample can tell them apart, so that a query's parts stay small.
+    router = fit_router(matrix(sample["vector"]), max(16, count // (4 * BLOCK)))
 
     filed = rows.mapInPandas(_route(router, 1), "vec_id long, vector array<double>, parts array<int>") \
         .select("vec_id", "vector", F.col("parts")[0].alias("part"))

@@ -15,12 +15,6 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~broken & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def common_length(vectors: DataFrame) -> int:
-    """The most frequent vector length (the smallest of several); 0 without vectors."""
-    top = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return top["n"] if top else 0
-
-
 def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64) if len(column) else np.zeros((0, 1))
 

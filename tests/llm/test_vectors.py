@@ -53,3 +53,12 @@ def test_search_recall_scores_and_order(spark, rows):
     assert got.query_id.nunique() == 31 and hits >= 0.9 * 5 * 31
     few = spark.createDataFrame(good[:3], SCHEMA)
     assert nearest_vectors(few, few).count() == 6 and nearest_vectors(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_meet_their_like(spark):
+    rows = [(i, [1.0, i / 1000], 1) for i in range(6)] + [(10 + i, [1.0, 0.0, i / 1000], 1) for i in range(4)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(vectors).collect()}
+    assert got == {i: (5, 0) for i in range(6)} | {10 + i: (3, 10) for i in range(4)}
+    near = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(vectors, vectors.where("vec_id in (0, 10)")).collect()}
+    assert near == {(0, i) for i in range(1, 6)} | {(10, i) for i in range(11, 14)}
