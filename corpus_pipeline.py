@@ -22,6 +22,9 @@ from shoplens.llm.repeated_passages import remove_repeated_passages
 from shoplens.llm.tables import read
 from shoplens.session import checkpoint_root
 
+# Worker processes outlive a stage, so what one remembers is memory the next runs can't use.
+CACHED_WORDS = 250_000
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose quality score is at least 0.3."""
@@ -29,10 +32,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
-    """One row of each doc_id: the one with the longest text, ties by text and then the other columns."""
-    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    best = docs.groupBy("doc_id").agg(F.max(F.struct(F.length("text").alias("_length"), "text", *rest)).alias("_best"))
-    return best.select("doc_id", *(F.col("_best")[c].alias(c) for c in ["text", *rest])).select(*docs.columns)
+    """One row of each doc_id: the one with the longest text, ties by text and then a hash of the other columns."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    # Written as JSON, columns of any type can be hashed.
+    order = F.struct(F.length("text"), "text", F.xxhash64(F.to_json(F.struct(*rest))) if rest else F.lit(0))
+    best = docs.groupBy("doc_id").agg(F.max_by(F.struct("text", *rest), order).alias("best"))
+    return best.select("doc_id", "best.*").select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     longest text stays. Rows without a doc_id all stay.
     """
     kept = near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = one_row_per_document(docs.join(kept, "doc_id", "left_semi").select(*docs.columns))
+    named = one_row_per_document(docs.join(kept, "doc_id", "left_semi").select(*(f"`{c}`" for c in docs.columns)))
     return named.unionByName(docs.where("doc_id is null"))
 
 
@@ -58,7 +63,7 @@ def mask_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of at most 4096 tokens, one row per piece of a document."""
-    return pack_documents(docs, tokenizer_file())
+    return pack_documents(docs, tokenizer_file(), cached_words=CACHED_WORDS)
 
 
 STAGES = [
