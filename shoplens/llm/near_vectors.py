@@ -173,9 +173,9 @@ def _link_length(good: DataFrame, least: float, sample_rows: int) -> DataFrame:
     # Equal vectors are searched once and count as often as they occur.
     copies = good.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = settle(copies.select(F.col("first_id").alias("vec_id"), "label", "vector", "copies"))
-    most = classes.groupBy("label").count().agg(F.max("count")).first()[0]
     sample = matrix(classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()["vector"])
-    centres = fit_clusters(sample / lengths(sample)[:, None], min(MAX_CLUSTERS, -(-most // SHARD)))
+    # Labels often follow the clusters, so the clusters follow all vectors, not those of the largest label.
+    centres = fit_clusters(sample / lengths(sample)[:, None], min(MAX_CLUSTERS, -(-classes.count() // SHARD)))
     dealt = classes.mapInPandas(_deal(centres, (2 - 2 * least) ** 0.5),
                                 "vec_id long, label long, vector array<double>, copies long, home int, clusters array<int>")
     # A shard is a block of vectors at home in a cluster with a block of those that may have links there.
