@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.dashboard import KEYS, dashboard_export as export
+from shoplens.operators.engagement import session_funnel as funnel
+from shoplens.operators.orders import valid_orders
+from shoplens.operators.outcomes import message_outcomes as outcomes
+from shoplens.operators.periods import active_devices_by_period as by_period, store_active_days
+from shoplens.functions.logbody import parsed_logs
+from shoplens.plans.activity import daily_active_devices
 from shoplens.plans.alerts import COUPON_ALERT_STREAM_SQL
 from shoplens.plans.orders import ORDERS_SQL
 from shoplens.plans.reports import REPORT_SQL
+from shoplens.plans.logs import SESSIONS_SQL
 from shoplens.plans.sales import SALE_SQL
 from shoplens.session import checkpoint_root
 from shoplens.sources import sinks
-from shoplens.sources.tables import read_provinces
+from shoplens.sources.tables import read_app_logs, read_provinces, read_row_changes
 from shoplens.streaming import jobs
 
 
@@ -137,3 +144,72 @@ UNION ALL SELECT dt, 'gender', 'today', coalesce(user_gender, 'unknown'), count(
 UNION ALL SELECT d.dt, 'province', 'today', CAST(p.id AS VARCHAR),
        coalesce((SELECT sum(sku_num) FROM sale s WHERE s.dt = d.dt AND s.province_id = CAST(p.id AS VARCHAR)), 0) FROM days d, provinces p
 """
+
+
+def active_devices_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices of the day, week and month up to each date, counted from daily bitmaps stored first."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/periods-{uuid.uuid4().hex}"
+    store_active_days(daily_active_devices(spark, root), folder)
+    return by_period(spark, folder)
+
+
+ACTIVE_DEVICES_BY_PERIOD_SQL = REPORT_SQL + """,
+days AS (SELECT CAST(unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY)) AS DATE) AS dt FROM dau)
+SELECT dt, n AS days, (SELECT count(DISTINCT mid) FROM dau WHERE log_date > dt - n AND log_date <= dt) AS devices
+FROM days, (VALUES (1), (7), (30)) p(n)
+"""
+
+
+def session_funnel(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per day, how many app sessions get as far as a coupon claim, a cart add and an order by the same account."""
+    logs = parsed_logs(read_app_logs(spark, root), ["mid", "uid", "evid"])
+    return funnel(logs, valid_orders(read_row_changes(spark, root)), gap_seconds)
+
+
+SESSION_FUNNEL_SQL = SESSIONS_SQL + ", " + ORDERS_SQL.removeprefix("WITH ") + """,
+s AS (SELECT mid, sn, min(received_at) AS a, max(received_at) AS b FROM numbered GROUP BY ALL),
+e AS (SELECT * FROM numbered WHERE type IS DISTINCT FROM 'startup' AND uid IS NOT NULL),
+claims AS (SELECT mid, sn, uid, min(received_at) AS t FROM e WHERE evid = 'coupon' GROUP BY ALL),
+carts AS (
+  SELECT e.mid, e.sn, e.uid, min(e.received_at) AS t FROM e JOIN claims c USING (mid, sn, uid)
+  WHERE evid = 'addCart' AND e.received_at >= c.t GROUP BY ALL
+),
+bought AS (
+  SELECT DISTINCT mid, sn FROM carts c JOIN s USING (mid, sn) JOIN orders o ON o.user_id = c.uid
+   AND o.create_time >= c.t AND o.create_time < s.b + INTERVAL 30 MINUTE
+)
+SELECT CAST(a AS DATE) AS dt, count(*) AS sessions,
+       count(*) FILTER (WHERE (mid, sn) IN (SELECT (mid, sn) FROM claims)) AS claimed,
+       count(*) FILTER (WHERE (mid, sn) IN (SELECT (mid, sn) FROM carts)) AS carted,
+       count(*) FILTER (WHERE (mid, sn) IN (SELECT (mid, sn) FROM bought)) AS ordered
+FROM s GROUP BY dt
+"""
+
+
+def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every published message, per stored table and day."""
+    return outcomes(read_app_logs(spark, root), read_row_changes(spark, root))
+
+
+MESSAGE_OUTCOMES_SQL = REPORT_SQL + _SALES + """,
+start AS (SELECT log_date AS dt, text_mid AS ok, row_number() OVER (PARTITION BY log_date, mid, text_mid ORDER BY received_at, log_id) AS rn
+          FROM parsed WHERE type = 'startup'),
+images AS (
+  SELECT e.table_name AS t, CAST(e.change_time AS DATE) AS dt, e.seq, u.pos, u.m, nullif(u.m['id'], '') AS id
+  FROM ent e, unnest(e.rows_after) WITH ORDINALITY AS u(m, pos)
+  WHERE e.schema_name = 'shopdb' AND e.entry_type = 'ROWDATA'
+    AND (e.event_type = 'INSERT' AND e.table_name IN ('order_info', 'order_detail', 'user_info') OR e.event_type = 'UPDATE' AND e.table_name = 'user_info')
+),
+judged AS (
+  SELECT *, id IS NOT NULL AND (t <> 'order_info' OR try_strptime(m['create_time'], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+                                AND TRY_CAST(m['total_amount'] AS DECIMAL(18,2)) IS NOT NULL) AS ok FROM images
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY t, id, ok ORDER BY seq DESC, pos DESC) AS rn FROM judged)
+SELECT table_name, dt, outcome, count(*) AS messages FROM (
+  SELECT 'active_devices' AS table_name, dt, CASE WHEN ok IS NOT TRUE THEN 'rejected' WHEN rn > 1 THEN 'replaced' ELSE 'stored' END AS outcome FROM start
+  UNION ALL SELECT 'event_logs', log_date, 'stored' FROM events
+  UNION ALL SELECT CASE t WHEN 'order_info' THEN 'orders' WHEN 'order_detail' THEN 'sale_details' ELSE 'users' END, dt,
+    CASE WHEN NOT ok THEN 'rejected' WHEN rn > 1 THEN 'replaced'
+         WHEN t = 'order_detail' AND id NOT IN (SELECT order_detail_id FROM sale) THEN 'unmatched' ELSE 'stored' END FROM ranked
+) GROUP BY ALL
+"""

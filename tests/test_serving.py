@@ -1,7 +1,11 @@
 """Stored tables fed from topics: equal to the batch jobs, after stops and repeated deliveries too."""
 
+import datetime as dt
 import shutil
 
+import pytest
+
+from shoplens.operators.periods import active_devices_by_period, store_active_days
 from shoplens.plans import activity, alerts, orders, sales, serving
 from shoplens.sources.tables import read_provinces
 from tests.conftest import assert_same
@@ -29,3 +33,23 @@ def test_tables_equal_batch_jobs_after_stops_and_repeats(spark, sf001, scratch):
 def test_nothing_delivered(spark, sf001, scratch):
     assert serving.summarise(serving.read_serving_tables(spark, f"{scratch}/none")) is None
     assert serving.write_dashboard(spark, f"{scratch}/none", read_provinces(spark, sf001), f"{scratch}/out").count() == 0
+
+
+@pytest.mark.parametrize("job, sql", [
+    (serving.active_devices_by_period, serving.ACTIVE_DEVICES_BY_PERIOD_SQL), (serving.session_funnel, serving.SESSION_FUNNEL_SQL),
+    (serving.message_outcomes, serving.MESSAGE_OUTCOMES_SQL)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_equal_sql(spark, data_root, job, sql, folder):
+    root = f"{data_root}/{folder}"
+    assert assert_same(job(spark, root), root, sql) > 0
+
+
+def test_late_days_add_to_stored_bitmaps(spark, scratch):
+    def day(d, *mids):
+        return spark.createDataFrame([(dt.date(2026, 3, d), m) for m in mids], "log_date date, mid string")
+
+    store_active_days(day(3, "a", "b"), scratch)
+    store_active_days(day(6, "b", "c"), scratch)
+    store_active_days(day(3, "d", "a"), scratch)
+    got = {(r.dt.day, r.days): r.devices for r in active_devices_by_period(spark, scratch, (1, 2, 7)).collect()}
+    assert got == {(3, 1): 3, (3, 2): 3, (3, 7): 3, (4, 1): 0, (4, 2): 3, (4, 7): 3, (5, 1): 0, (5, 2): 0, (5, 7): 3, (6, 1): 2, (6, 2): 2, (6, 7): 4}
