@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.logbody import utc_hour
+from shoplens.operators.reports import of_day
 
 ATTRS = ["uid", "appid", "area", "os", "ch", "vs"]
 DAU_COLUMNS = ["log_date", "mid", "log_hour", *ATTRS, "ts"]
@@ -31,9 +32,10 @@ def first_daily_startup(startups: DataFrame) -> DataFrame:
         F.col("s.received_at").alias("ts"), "s.log_id")
 
 
-def dau_by_hour(dau_of_day: DataFrame) -> DataFrame:
-    """Devices of one day's serving rows by the hour of their first start; empty hours absent."""
-    return dau_of_day.groupBy("log_hour").agg(F.count(F.lit(1)).alias("dau"))
+def dau_by_hour(dau: DataFrame, date=None) -> DataFrame:
+    """Devices of one day (default: the latest) by the hour of their first start; empty hours absent."""
+    hours = dau.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
+    return of_day(hours, "log_date", date).drop("log_date")
 
 
 def dau_by_area(dau: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.changes import (
     amount, explode_images, mask_phone, parse_datetime, shop_rowdata, text)
 from shoplens.operators.keyed import latest_per_key
+from shoplens.operators.reports import of_day
 
 ORDER_COLUMNS = ["id", "user_id", "province_id", "order_status", "consignee_tel",
                  "total_amount", "create_time", "create_date", "create_hour"]
@@ -67,10 +68,10 @@ def valid_orders(changes: DataFrame, keep: list[str] | None = None) -> DataFrame
         F.date_format("create_time", "HH").alias("create_hour"), *extra)
 
 
-def gmv_by_hour(orders_of_day: DataFrame) -> DataFrame:
-    """Order amount per creation hour; hours without orders absent."""
-    return orders_of_day.groupBy("create_hour").agg(
-        F.sum("total_amount").cast("double").alias("order_amount"))
+def gmv_by_hour(orders: DataFrame, date=None) -> DataFrame:
+    """Order amount of one day (default: the latest) per creation hour; hours without orders absent."""
+    hours = orders.groupBy("create_date", "create_hour").agg(F.sum("total_amount").cast("double").alias("order_amount"))
+    return of_day(hours, "create_date", date).drop("create_date")
 
 
 def hourly_revenue(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Ids and names of the dashboard's headline numbers: active devices, new
@@ -11,45 +11,62 @@ TOTAL_NAMES = [("dau", "新增日活"), ("new_mid", "新增设备"), ("order_amo
 METRICS = ("dau", "order_amount")
 
 
-def _first_dates(dau: DataFrame) -> DataFrame:
-    return dau.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+def devices_by_day(dau: DataFrame) -> DataFrame:
+    """Per date: active devices and those active for the first time.
 
+    A device's dates meet once, so both counts come from one reading of the
+    table; a device has at most one row per date.
+    """
+    days = dau.groupBy("mid").agg(F.collect_list("log_date").alias("days"))
+    each = days.select(F.array_min("days").alias("first"), F.explode("days").alias("dt"))
+    return each.groupBy("dt").agg(F.count(F.lit(1)).alias("dau"), F.count_if(F.col("dt") == F.col("first")).alias("new_mid"))
+
+
+def _sold_by_day(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(F.col("create_date").alias("dt")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("order_amount"))
+
+
+def of_day(counts: DataFrame, day: str, date=None) -> DataFrame:
+    """Rows of ``date``, or of the latest day, of a small table of counts per day.
 
-def daily_totals(dau: DataFrame, orders: DataFrame, date: Column | str) -> DataFrame:
-    """Three rows (dau, new_mid, order_amount) for ``date``; order_amount is null on a day without orders."""
-    d = F.lit(date).cast("date") if isinstance(date, str) else date
-    active = dau.where(F.col("log_date") == d).agg(F.count(F.lit(1)).cast("double").alias("v"))
-    new = _first_dates(dau).where(F.col("first_date") == d).agg(
-        F.count(F.lit(1)).cast("double").alias("v"))
-    amount = orders.where(F.col("create_date") == d).agg(
-        F.sum("total_amount").cast("double").alias("v"))
-    parts = [df.select(F.lit(i).alias("id"), F.lit(n).alias("name"), F.col("v").alias("value"))
-             for df, (i, n) in zip([active, new, amount], TOTAL_NAMES)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    Counting all days first and choosing then reads the source once; a choice among
+    source rows would need a second reading to find the latest day.
+    """
+    if date is not None:
+        return counts.where(F.col(day) == F.lit(date).cast("date"))
+    return counts.withColumn("_last", F.max(day).over(Window.partitionBy())).where(F.col(day) == F.col("_last")).drop("_last")
+
+
+def daily_totals(dau: DataFrame, orders: DataFrame, date=None) -> DataFrame:
+    """Three rows (dau, new_mid, order_amount) for ``date``, by default the latest active day.
+
+    The order amount is null on a day without orders.
+    """
+    devices = of_day(devices_by_day(dau), "dt", date).agg(
+        F.max("dt").alias("_found"), *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("dau", "new_mid")])
+    day = F.col("_found") if date is None else F.lit(date).cast("date")
+    row = devices.withColumn("dt", day).join(_sold_by_day(orders), "dt", "left")
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("id"), F.lit(n).alias("name"), F.col(i).alias("value")) for i, n in TOTAL_NAMES])))
 
 
-def hourly_comparison(spark: SparkSession, dau: DataFrame, orders: DataFrame, metric: str,
-                      date: Column | str) -> DataFrame:
+def hourly_comparison(spark: SparkSession, dau: DataFrame, orders: DataFrame, metric: str, date=None) -> DataFrame:
     """48 rows: 'today' and 'yesterday' by hour '00'-'23', 0 where nothing falls in the hour.
 
-    Both days are read in one scan and grouped once; the 48-slot grid comes
-    from ``range`` and is joined to that small result.
+    'today' is ``date``, by default the latest day of the metric. The table is
+    grouped once; the 48-slot grid comes from ``range`` and is joined to that small result.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
-    d = F.lit(date).cast("date") if isinstance(date, str) else date
     if metric == "dau":
-        rows = dau.select(F.col("log_date").alias("day_date"), F.col("log_hour").alias("hour"),
-                          F.lit(1.0).alias("x"))
+        hours = dau.groupBy(F.col("log_date").alias("day_date"), F.col("log_hour").alias("hour")).agg(F.count(F.lit(1)).alias("value"))
     else:
-        rows = orders.select(F.col("create_date").alias("day_date"),
-                             F.col("create_hour").alias("hour"),
-                             F.col("total_amount").cast("double").alias("x"))
-    day = (F.when(F.col("day_date") == d, "today")
-           .when(F.col("day_date") == F.date_sub(d, 1), "yesterday"))
-    sums = (rows.where(day.isNotNull()).groupBy(day.alias("day"), "hour")
-            .agg(F.sum("x").alias("value")))
-    return fill_hours(spark, sums)
+        hours = orders.groupBy(F.col("create_date").alias("day_date"), F.col("create_hour").alias("hour")).agg(
+            F.sum("total_amount").cast("double").alias("value"))
+    today = F.max("day_date").over(Window.partitionBy()) if date is None else F.lit(date).cast("date")
+    day = F.when(F.col("day_date") == F.col("_today"), "today").when(F.col("day_date") == F.date_sub("_today", 1), "yesterday")
+    return fill_hours(spark, hours.withColumn("_today", today).select(day.alias("day"), "hour", "value").where("day is not null"))
 
 
 def fill_hours(spark: SparkSession, series: DataFrame, days: tuple[str, ...] = ("today", "yesterday")) -> DataFrame:
@@ -64,12 +81,7 @@ def fill_hours(spark: SparkSession, series: DataFrame, days: tuple[str, ...] = (
 
 def daily_kpis(dau: DataFrame, orders: DataFrame) -> DataFrame:
     """Per date with a startup or a valid order: dau, new devices, orders and order amount."""
-    active = dau.groupBy(F.col("log_date").alias("dt")).agg(F.count(F.lit(1)).alias("dau"))
-    new = _first_dates(dau).groupBy(F.col("first_date").alias("dt")).agg(
-        F.count(F.lit(1)).alias("new_mid"))
-    sold = orders.groupBy(F.col("create_date").alias("dt")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("order_amount"))
-    out = active.join(new, "dt", "full_outer").join(sold, "dt", "full_outer")
+    out = devices_by_day(dau).join(_sold_by_day(orders), "dt", "full_outer")
     return out.select("dt", F.coalesce("dau", F.lit(0)).alias("dau"),
                       F.coalesce("new_mid", F.lit(0)).alias("new_mid"),
                       F.coalesce("orders", F.lit(0)).alias("orders"), "order_amount")

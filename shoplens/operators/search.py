@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import match_all, match_any, tokens
+from shoplens.operators.reports import of_day
 from shoplens.operators.sales import AGE_BANDS, UNKNOWN, age_band
 
 DOC_FIELDS = ["username", "stu_id", "birth", "gender", "favor1", "favor2"]
@@ -82,24 +83,28 @@ def search_page(hits: DataFrame, offset: int = 0, size: int = 10) -> DataFrame:
     return page.select(*PAGE_COLUMNS, total.alias("total_hits"))
 
 
-def _share(count: Column, total: Column) -> Column:
-    return F.when(total > 0, count / total).otherwise(F.lit(0.0))
+def _with_share(counts: DataFrame) -> DataFrame:
+    """Add each row's share of all hits, 0 without hits; the counts are a handful of rows."""
+    total = F.sum("row_count").over(Window.partitionBy())
+    return counts.withColumn("share", F.when(total > 0, F.col("row_count") / total).otherwise(0.0).cast("double"))
 
 
-def age_breakdown(spark: SparkSession, hits: DataFrame) -> DataFrame:
-    """Hit rows per buyer age band: always the four bands, with their share of all hits."""
-    counts = hits.groupBy(age_band(F.col("user_age")).alias("age_band")).agg(
-        F.count(F.lit(1)).alias("row_count"))
+def age_breakdown(spark: SparkSession, hits: DataFrame, day: str | None = None, date=None) -> DataFrame:
+    """Hit rows per buyer age band: always the four bands, with their share of all hits.
+
+    With ``day``, a date column of ``hits``, only the hits of ``date`` (default: the latest day) count.
+    """
+    counts = _counted(hits, age_band(F.col("user_age")).alias("age_band"), day, date)
     bands = spark.createDataFrame([(b,) for b in AGE_BANDS], "age_band string")
-    total = hits.agg(F.count(F.lit(1))).scalar()
-    out = bands.join(F.broadcast(counts), "age_band", "left").select(
-        "age_band", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-    return out.withColumn("share", _share(F.col("row_count"), total).cast("double"))
+    return _with_share(bands.join(F.broadcast(counts), "age_band", "left").select(
+        "age_band", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
-def gender_breakdown(hits: DataFrame) -> DataFrame:
+def gender_breakdown(hits: DataFrame, day: str | None = None, date=None) -> DataFrame:
     """Hit rows per buyer gender as stored (null as 'unknown'), with their share of all hits."""
-    counts = hits.groupBy(F.coalesce("user_gender", F.lit(UNKNOWN)).alias("gender")).agg(
-        F.count(F.lit(1)).alias("row_count"))
-    total = hits.agg(F.count(F.lit(1))).scalar()
-    return counts.withColumn("share", (F.col("row_count") / total).cast("double"))
+    return _with_share(_counted(hits, F.coalesce("user_gender", F.lit(UNKNOWN)).alias("gender"), day, date))
+
+
+def _counted(hits: DataFrame, group: Column, day: str | None, date) -> DataFrame:
+    counts = hits.groupBy(*([day] if day else []), group).agg(F.count(F.lit(1)).alias("row_count"))
+    return of_day(counts, day, date).drop(day) if day else counts

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import activity as act
 from shoplens.operators.logs import startups
-from shoplens.plans.common import FIRST_STARTUP_SQL, on_latest
+from shoplens.plans.common import FIRST_STARTUP_SQL
 from shoplens.sources.tables import read_app_logs
 
 
@@ -25,7 +25,7 @@ DAILY_ACTIVE_DEVICES_SQL = "WITH " + FIRST_STARTUP_SQL + "SELECT * FROM dau"
 
 def dau_by_hour(spark: SparkSession, root: str, date=None) -> DataFrame:
     """Active devices of one day (default: the latest) by the hour of their first start."""
-    return act.dau_by_hour(on_latest(daily_active_devices(spark, root), "log_date", date))
+    return act.dau_by_hour(daily_active_devices(spark, root), date)
 
 
 DAU_BY_HOUR_SQL = "WITH " + FIRST_STARTUP_SQL + """

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import changes as ch
 from shoplens.operators import orders as od
-from shoplens.plans.common import on_latest
 from shoplens.sources.tables import read_provinces, read_row_changes
 
 # DuckDB fragments: entries once per seq, then order inserts checked and deduplicated.
@@ -80,7 +79,7 @@ WHERE id IS NULL OR ct IS NULL OR amt IS NULL
 
 def gmv_by_hour(spark: SparkSession, root: str, date=None) -> DataFrame:
     """Order amount of one day (default: the latest creation day) by creation hour."""
-    return od.gmv_by_hour(on_latest(orders(spark, root), "create_date", date))
+    return od.gmv_by_hour(orders(spark, root), date)
 
 
 GMV_BY_HOUR_SQL = ORDERS_SQL + """

@@ -7,19 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.logbody import parsed_logs
 from shoplens.operators import reports as rp
 from shoplens.plans.activity import daily_active_devices
-from shoplens.plans.common import FIRST_STARTUP_SQL, latest_value
+from shoplens.plans.common import FIRST_STARTUP_SQL
 from shoplens.plans.orders import ORDERS_SQL, orders
 from shoplens.sources.tables import read_app_logs, read_provinces
 
 
-def _latest_dau_date(dau: DataFrame):
-    return latest_value(dau, "log_date").scalar()
-
-
 def dashboard_daily_totals(spark: SparkSession, root: str, date=None) -> DataFrame:
     """The dashboard's three headline numbers for a date (default: latest active day)."""
-    dau = daily_active_devices(spark, root)
-    return rp.daily_totals(dau, orders(spark, root), date or _latest_dau_date(dau))
+    return rp.daily_totals(daily_active_devices(spark, root), orders(spark, root), date)
 
 
 REPORT_SQL = "WITH " + FIRST_STARTUP_SQL + "," + ORDERS_SQL.removeprefix("WITH ")
@@ -40,11 +35,7 @@ FROM orders WHERE create_date = (SELECT d FROM d)
 def dashboard_hourly_series(spark: SparkSession, root: str, metric: str = "dau",
                             date=None) -> DataFrame:
     """Hourly series of a metric for a date and the day before, all 24 hours filled."""
-    dau = daily_active_devices(spark, root)
-    o = orders(spark, root)
-    if date is None:
-        date = _latest_dau_date(dau) if metric == "dau" else latest_value(o, "create_date").scalar()
-    return rp.hourly_comparison(spark, dau, o, metric, date)
+    return rp.hourly_comparison(spark, daily_active_devices(spark, root), orders(spark, root), metric, date)
 
 
 DASHBOARD_HOURLY_SERIES_SQL = REPORT_SQL + """,

@@ -99,9 +99,19 @@ FROM hits ORDER BY order_detail_id LIMIT 10
 """
 
 
+def _day_hits(spark: SparkSession, root: str, date, keyword: str) -> tuple:
+    """Hits and how to choose their day: after counting where possible, so that the sales are joined once.
+
+    The latest day is that of all sales, so with a keyword it has to be found first.
+    """
+    if keyword and date is None:
+        return (sale_hits(spark, root, date, keyword),)
+    return se.keyword_hits(sale_detail_stream(spark, root), keyword), "dt", date
+
+
 def sale_age_breakdown(spark: SparkSession, root: str, date=None, keyword: str = "") -> DataFrame:
     """Count and share of a day's keyword hits per buyer age band."""
-    return se.age_breakdown(spark, sale_hits(spark, root, date, keyword))
+    return se.age_breakdown(spark, *_day_hits(spark, root, date, keyword))
 
 
 SALE_AGE_BREAKDOWN_SQL = SALE_SQL + """,
@@ -121,7 +131,7 @@ FROM bands b LEFT JOIN counted c USING (age_band)
 
 def sale_gender_breakdown(spark: SparkSession, root: str, date=None, keyword: str = "") -> DataFrame:
     """Count and share of a day's keyword hits per buyer gender."""
-    return se.gender_breakdown(sale_hits(spark, root, date, keyword))
+    return se.gender_breakdown(*_day_hits(spark, root, date, keyword))
 
 
 SALE_GENDER_BREAKDOWN_SQL = SALE_SQL + """,
