@@ -61,6 +61,21 @@ def _rejects(table: str) -> str:
     return table.rstrip("/") + "_rejects"
 
 
+def _count(batch: DataFrame, batch_id: int, table: str, rejected) -> None:
+    """Store how many rows a batch read and rejected, keyed by batch, so that a replay counts once."""
+    counts = batch.agg(F.count(F.lit(1)).alias("read"), F.count_if(rejected).alias("rejected"))
+    sinks.upsert(counts.select(F.lit(batch_id).cast("long").alias("batch"), "read", "rejected", (F.col("read") - F.col("rejected")).alias("used")),
+                 table.rstrip("/") + "_counts", batch_id, ["batch"])
+
+
+def read_batch_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """Rows read, rejected and used by each batch of the stream that feeds ``table``.
+
+    The sale-detail stream counts the order lines whose state a batch changed.
+    """
+    return sinks.read_keyed(spark, table.rstrip("/") + "_counts", ["batch"])
+
+
 def read_rejects(spark: SparkSession, table: str) -> DataFrame | None:
     """Messages a job could not use, each once with the reason, however often it was delivered."""
     rows = sinks.stored_rows(spark, _rejects(table))
@@ -81,6 +96,7 @@ def daily_active_devices_stream(spark: SparkSession, source: str, table: str | N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        _count(batch, batch_id, table, F.col("mid").isNull())
         sinks.upsert(act.first_daily_startup(batch), table, batch_id, ["log_date", "mid"], ["ts", "log_id"], "log_date", earliest=True)
         sinks.append_batch(batch.where("mid is null").select("log_id", F.lit("missing_mid").alias("reason")), _rejects(table), batch_id)
         batch.unpersist()
@@ -128,6 +144,7 @@ def order_revenue_stream(spark: SparkSession, source: str, table: str | None = N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        _count(batch, batch_id, table, F.col("reason").isNotNull())
         good = batch.where(F.col("reason").isNull()).withColumn(
             "create_date", F.to_date("create_time")).withColumn(
             "create_hour", F.date_format("create_time", "HH")).drop("reason")
@@ -292,6 +309,7 @@ def coupon_alert_stream(spark: SparkSession, source: str, index: str | None = No
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch.persist()
+        _count(batch, batch_id, index, F.col("mid").isNull())
         sinks.append_batch(batch.where("mid is null").select("log_id", F.lit("missing_mid").alias("reason")), _rejects(index), batch_id)
         seen = batch.where("mid is not null")
         sinks.append_slots(seen, stored, batch_id, "hour")
@@ -406,6 +424,7 @@ def sale_detail_stream(spark: SparkSession, source: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        _count(batch, batch_id, table, F.col("order_detail_id") == "")
         line, order = F.from_json("line_row", _SALE_LINE), F.from_json("order_row", _SALE_ORDER)
         out = batch.where("order_detail_id <> ''").select("*", line.alias("line"), order.alias("of")).select(
             "order_detail_id", "l_seq", "l_pos", "o_seq", "o_pos", "matched", "line.*", "of.*", F.coalesce("of.dt", "line_day").alias("day"))

@@ -8,6 +8,7 @@ import pytest
 from shoplens.operators.periods import active_devices_by_period, store_active_days
 from shoplens.plans import activity, alerts, orders, sales, serving
 from shoplens.sources.tables import read_provinces
+from shoplens.streaming import jobs
 from tests.conftest import assert_same
 from tests.test_streaming import land, same
 
@@ -26,6 +27,9 @@ def test_tables_equal_batch_jobs_after_stops_and_repeats(spark, sf001, scratch):
     for table, want in [(got.active_devices, activity.daily_active_devices), (got.orders, orders.order_revenue_stream),
                         (got.sale_details, sales.sale_detail_stream), (got.coupon_alerts, alerts.coupon_alert_stream)]:
         same(want(spark, sf001), table)
+    for name, topics, topic in [("active_devices", "logs", "startup"), ("coupon_alerts", "logs", "event"), ("orders", "changes", "order_info")]:
+        counts = jobs.read_batch_counts(spark, f"{store}/{name}").agg({"read": "sum"}).first()[0]
+        assert counts == spark.read.parquet(f"{store}/topics/{topics}").where(f"topic = '{topic}'").count()
     assert_same(serving.summarise(got), sf001, serving.SERVING_TABLES_SQL)
     assert_same(serving.write_dashboard(spark, store, read_provinces(spark, sf001), f"{scratch}/out"), sf001, serving.DASHBOARD_EXPORT_SQL)
 
