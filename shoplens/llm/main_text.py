@@ -34,8 +34,14 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 _OTHER = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
 promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that go with them and say nothing about the content: "related-posts" is furniture, "related-work" is not.
+_LAYOUT = frozenset("""area article articles bar block body bottom box button buttons center column container content entries form group holder
+icons inner item items left link links list main module outer overlay page panel post posts right row section site slot thread title top unit
+wrap wrapper""".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _WHOLE = frozenset(("html", "body", "main", "article"))
+# Elements that may stand in a head; any other one ends it, since a page may leave out its end tag.
+_HEAD = frozenset("base head link meta noscript script style template title".split())
 
 
 def _is_other(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -54,7 +60,7 @@ def _is_other(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
             for part in value.split():
                 words = [w.lower() for w in _WORD.findall(part)]
                 # "with-sidebar" and "has-ads" describe the surroundings of a text.
-                if words and (words[0] in _OTHER or words[-1] in _OTHER) and not {"with", "has", "no", "without"} & set(words):
+                if words and not _OTHER.isdisjoint(words) and all(w in _OTHER or w in _LAYOUT or w.isdigit() for w in words):
                     return True
     return False
 
@@ -65,7 +71,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.linked, self.last = ["html"], [-1], [False], [False], [0]
-        self.open, self.block = [0], 0
+        self.open, self.block, self.in_head = [0], 0, True
         self.texts: list[tuple[int, int, str]] = []
 
     def _close(self, depth: int) -> None:
@@ -84,6 +90,11 @@ class _Page(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head and tag not in _HEAD and tag != "html":
+            self.in_head = False
+            depth = self._find({"head"}, set())
+            if depth:
+                self._close(depth)
         if tag in _BLOCKS:
             self.block += 1
             depth = self._find({"p"}, {"table", "td", "th", "button", "article", "section", "div"})
