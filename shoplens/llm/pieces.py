@@ -15,6 +15,8 @@ import math
 import re
 from bisect import insort
 from collections.abc import Iterable, Iterator
+from itertools import chain, count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,18 @@ def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
     return re.compile(f"{SPACE}*(?:{'|'.join([*runs.values(), f'[^{SPACE}]'])})|{SPACE}+")
 
 
+class _Units(dict):
+    """Best segmentations of units, found when first asked for."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, unit: str) -> tuple:
+        self[unit] = found = self.find(unit)
+        return found
+
+
 class Vocabulary:
     """Pieces and scores of a model, and the best segmentations of units seen before.
 
@@ -58,15 +72,16 @@ class Vocabulary:
         self.bytes = {int(m[1], 16): i for i, p in enumerate(self.text) if (m := _BYTE.fullmatch(p)) and source.is_byte(i)}
         special = {i for i in range(len(source)) if source.is_byte(i) or source.is_control(i) or source.is_unknown(i)}
         self.pieces = {p: (source.get_score(i), i) for i, p in enumerate(self.text) if i not in special}
+        self.single = frozenset(p for p in self.pieces if len(p) == 1)
         self.matches = ahocorasick.Automaton()
         for piece, (score, i) in self.pieces.items():
             self.matches.add_word(piece, (len(piece), score, (i,)))
         self.matches.make_automaton()
         self.lowest = min(s for s, _ in self.pieces.values()) - 10
-        self.values = {i: b for b, i in self.bytes.items()}
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.spelled = [values.get(i) or piece.replace(SPACE, " ").encode() for i, piece in enumerate(self.text)]
         self.units = unit_pattern(self.pieces)
-        # Units seen lately, and those seen before them.
-        self.best, self.known, self.earlier = best, {}, {}
+        self.best, self.known = best, _Units(self._forward)
 
     def _arcs(self, unit: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each end, the pieces that stop there: length, score and ids."""
@@ -80,15 +95,38 @@ class Vocabulary:
                     arcs[end].append((1, self.lowest * len(code), tuple(self.bytes[b] for b in code)))
         return arcs
 
-    def segment(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The best segmentations of a unit with their scores, best first; equal scores in a fixed order."""
-        found = self.known.get(unit)
-        if found is None:
-            found = self.earlier.get(unit) or self._search(unit)
-            if len(self.known) >= CACHE_UNITS:
-                self.known, self.earlier = {}, self.known
-            self.known[unit] = found
-        return found
+    def _forward(self, unit: str) -> tuple[float, tuple[int, ...], float]:
+        """Score and ids of the best segmentation of a unit, and what its second best scores less.
+
+        Viterbi over both the best and the second-best score of every prefix.
+        """
+        size = len(unit)
+        first, second, by = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [None] * (size + 1)
+        first[0] = 0.0
+        # The automaton reports pieces by the place they end, just as the scores are needed.
+        found = self.matches.iter(unit) if self.single.issuperset(unit) else (
+            (end - 1, arc) for end, arcs in enumerate(self._arcs(unit)) for arc in arcs)
+        for end, arc in found:
+            end += 1
+            before = end - arc[0]
+            total = first[before] + arc[1]
+            if total > first[end]:
+                second[end], first[end], by[end] = first[end], total, arc
+            elif total > second[end]:
+                second[end] = total
+            total = second[before] + arc[1]
+            if total > second[end]:
+                second[end] = total
+        parts, at = [], len(unit)
+        while at:
+            parts.append(by[at][2])
+            at -= by[at][0]
+        return first[-1], tuple(i for part in reversed(parts) for i in part), first[-1] - second[-1]
+
+    def ranked(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The best segmentations of a unit with their scores, best first."""
+        score, ids, _ = self.known[unit]
+        return [(score, ids), *(way for way in self._search(unit) if way[1] != ids)][:self.best]
 
     def _search(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
         """Forward scores of all prefixes, then the search from the end.
@@ -134,22 +172,26 @@ class Vocabulary:
 
         A change is the first place, the number of ids replaced, and the new ids.
         """
-        units = [self.segment(u) for u in self.units.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))] if text else []
-        score, ids = sum(u[0][0] for u in units), [i for u in units for i in u[0][1]]
-        # Only the units with the cheapest second choices can differ in the best segmentations of the text.
-        near = heapq.nsmallest(self.best - 1, ((u[0][0] - u[1][0], n) for n, u in enumerate(units) if len(u) > 1))
+        words = self.units.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)) if text else []
+        if len(self.known) > CACHE_UNITS:
+            self.known.clear()
+        units = list(map(self.known.__getitem__, words))
+        score, ids = sum(map(itemgetter(0), units)), np.fromiter(chain.from_iterable(map(itemgetter(1), units)), np.uint32)
+        # Only the units with the cheapest second choices can differ in the best segmentations of the text,
+        # so only they are searched for more than two scores.
+        near = [(loss, n) for loss, n in heapq.nsmallest(self.best - 1, zip(map(itemgetter(2), units), count())) if loss < math.inf]
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, n in sorted(near, key=lambda x: x[1]):
-            ranked = heapq.nsmallest(self.best, ((loss + units[n][0][0] - s, (*way, (n, k)) if k else way)
-                                                for loss, way in ranked for k, (s, _) in enumerate(units[n])))
-        starts = np.cumsum([0, *(len(u[0][1]) for u in units)])
-        return np.array(ids, np.uint32), [
-            (score - loss, [(int(starts[n]), len(units[n][0][1]), units[n][k][1]) for n, k in way]) for loss, way in ranked]
+        ways = {n: self.ranked(words[n]) for _, n in near}
+        for n in sorted(ways):
+            ranked = heapq.nsmallest(self.best, ((loss + ways[n][0][0] - s, (*way, (n, k)) if k else way)
+                                                for loss, way in ranked for k, (s, _) in enumerate(ways[n])))
+        starts = {n: sum(map(len, map(itemgetter(1), units[:n]))) for n in ways}
+        return ids, [
+            (score - loss, [(starts[n], len(units[n][1]), ways[n][k][1]) for n, k in way]) for loss, way in ranked]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids."""
-        parts = b"".join(bytes([self.values[i]]) if i in self.values else self.text[i].replace(SPACE, " ").encode() for i in ids)
-        return parts.decode(errors="replace")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 _SHARED: dict[int, Vocabulary] = {}
@@ -168,11 +210,11 @@ _CHANGES = pa.list_(pa.struct({"score": pa.float64(), "changes": pa.list_(pa.str
 
 
 def encode_pieces(docs: DataFrame, model: bytes, best: int = 3) -> DataFrame:
-    """doc_id, ids and segmentations of every row of ``docs`` (doc_id, text).
+    """doc_id, ids, segmentations and whole of every row of ``docs`` (doc_id, text).
 
     ``ids`` are those of the best segmentation (little-endian unsigned 32-bit). ``segmentations``
     lists the ``best`` ones by falling score, each as changes to ``ids``. A null or empty text has no ids and
-    one segmentation of score 0. ``model`` is the content of a SentencePiece model file.
+    one segmentation of score 0. ``whole`` tells whether decoding ``ids`` gives the text back. ``model`` is the content of a SentencePiece model file.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -181,13 +223,15 @@ def encode_pieces(docs: DataFrame, model: bytes, best: int = 3) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = [vocabulary.encode(t or "") for t in part.column("text").to_pylist()]
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                rows = [vocabulary.encode(t) for t in texts]
+                whole = [vocabulary.decode(r[0].tolist()) == t for r, t in zip(rows, texts, strict=True)]
                 ways = [[{"score": s, "changes": [{"start": a, "length": n, "ids": i} for a, n, i in c]} for s, c in r[1]] for r in rows]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([r[0].astype("<u4").tobytes() for r in rows], pa.binary()),
-                                                  pa.array(ways, _CHANGES)], ["doc_id", "ids", "segmentations"])
+                                                  pa.array(ways, _CHANGES), pa.array(whole, pa.bool_())], ["doc_id", "ids", "segmentations", "whole"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, ids binary, segmentations array<struct<score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>")
+        run, "doc_id long, ids binary, segmentations array<struct<score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>, whole boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
