@@ -23,25 +23,25 @@ BODY_FIELDS = ["type", "mid", "uid", "appid", "area", "os", "ch", "vs",
 STARTUP_TYPE = "startup"
 
 
-def parse_body(col: Column | str, fields: list[str], typed: tuple[str, ...] = ()) -> Column:
+def parse_body(col: Column | str, fields: list[str] | None, typed: tuple[str, ...] = ()) -> Column:
     """The wanted body fields, parsed inside an envelope that shows where the body ends.
 
     The body stands alone in an array with a field after it. Text after the body's
     closing brace breaks the array or hides that field, which a parser of the
     bare body, done at its first closing brace, would never notice. ``typed`` fields stay VARIANT to
-    keep their JSON type.
+    keep their JSON type. Without ``fields`` the body becomes a map from each of its keys to a VARIANT.
     """
-    body = T.StructType([T.StructField(name, T.VariantType() if name in typed else T.StringType()) for name in fields])
+    body = T.MapType(T.StringType(), T.VariantType()) if fields is None else T.StructType([T.StructField(name, T.VariantType() if name in typed else T.StringType()) for name in fields])
     envelope = T.StructType([T.StructField("body", T.ArrayType(body)), T.StructField("end", T.StringType()),
                              T.StructField(CORRUPT, T.StringType())])
     return F.from_json(F.concat(F.lit('{"body":['), col, F.lit('],"end":"1"}')), envelope, {
         "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def with_parsed_body(logs: DataFrame, fields: list[str], typed: tuple[str, ...] = ()) -> DataFrame:
-    """Add the parsed body struct ``b`` (null when unreadable) and the flag ``is_object``.
+def with_parsed_body(logs: DataFrame, fields: list[str] | None, typed: tuple[str, ...] = ()) -> DataFrame:
+    """Add the parsed body ``b`` (null when unreadable) and the flag ``is_object``.
 
-    The struct comes out of a generator, which filters and projections do
+    It comes out of a generator, which filters and projections do
     not cross, so each body is parsed once however often its fields are used.
     """
     parsed = logs.select("*", F.explode(F.array(parse_body("body", fields, typed))).alias("_p"))

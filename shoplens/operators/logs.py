@@ -141,6 +141,27 @@ def log_validation_report(logs: DataFrame) -> DataFrame:
     )
 
 
+def log_key_profile(logs: DataFrame) -> DataFrame:
+    """Each key of the log bodies by topic and JSON type: in how many logs it stands, and when it was first and last seen.
+
+    The keys are those found in the data, nested ones left out. A key that a body repeats counts once per type.
+    """
+    parsed = with_parsed_body(logs, None).where("is_object")
+    entries = F.map_entries("b")
+    sent_type = F.try_variant_get(F.element_at(F.filter(entries, lambda e: e["key"] == "type"), -1)["value"], "$", "string")
+    is_startup = F.exists(entries, lambda e: e["key"] == "type") & F.coalesce(sent_type == STARTUP_TYPE, F.lit(False))
+
+    def json_type(value):
+        kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+        return (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+    found = F.array_distinct(F.transform(entries, lambda e: F.struct(e["key"].alias("key"), json_type(e["value"]).alias("value_type"))))
+    narrow = parsed.select("log_id", "received_at", F.when(is_startup, "startup").otherwise("event").alias("topic"), found.alias("found"))
+    return distinct_by_log_id(narrow).select("topic", "received_at", F.inline("found")).groupBy("topic", "key", "value_type").agg(
+        F.count(F.lit(1)).alias("logs"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+
+
 def late_arrival_profile(logs: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Per UTC day: how many logs arrive more than 10 s, 2 min and 1 h behind earlier deliveries.
 
