@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import followup as fu
 from shoplens.operators import logs as lg
+from shoplens.operators import recommend as rc
 from shoplens.operators.keyed import latest_per_key
 from shoplens.operators.orders import order_changes, valid_orders
 from shoplens.operators.sales import line_rows, typed_lines
 from shoplens.plans.orders import ENTRIES_SQL
 from shoplens.plans.reports import REPORT_SQL
-from shoplens.plans.sales import LINES_SQL
+from shoplens.plans.common import on_latest
+from shoplens.plans.sales import LINES_SQL, sale_detail_stream
 from shoplens.sources.tables import read_app_logs, read_row_changes
 
 
@@ -73,3 +75,22 @@ stood AS (
 SELECT day AS snapshot_date, order_status, count(*) AS orders, CAST(sum(amount) AS DOUBLE) AS order_amount
 FROM stood WHERE NOT gone GROUP BY ALL
 """
+
+
+def _purchases(spark: SparkSession, root: str, date=None) -> tuple[DataFrame, DataFrame]:
+    """Purchases before a day (the latest one by default) and on it."""
+    sales = sale_detail_stream(spark, root).select("user_id", "sku_id", "dt")
+    day = F.lit(date).cast("date") if date is not None else sales.agg(F.max("dt")).scalar()
+    return sales.where(F.col("dt") < day), on_latest(sales, "dt", date)
+
+
+def product_recommendations(spark: SparkSession, root: str, date=None, n: int = 10) -> DataFrame:
+    """Ten products for each buyer that the buyer has not bought yet, learned from the purchases before ``date``."""
+    return rc.recommend_products(_purchases(spark, root, date)[0], n)
+
+
+def recommendation_hits(spark: SparkSession, root: str, date=None, n: int = 10) -> DataFrame:
+    """How many recommendations came true on ``date``, beside those of the list of most bought products."""
+    past, later = _purchases(spark, root, date)
+    counts = [(name, rc.count_hits(job(past, n), later)) for name, job in (("learned", rc.recommend_products), ("most_bought", rc.popular_products))]
+    return spark.createDataFrame(counts, "list string, hits long")
