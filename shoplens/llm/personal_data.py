@@ -6,7 +6,8 @@ national identity or phone numbers, are found by weak supervision: several
 labelers (shape, variety of characters, a gazetteer of naming words, and the
 context before the value) vote on every candidate, expectation-maximisation
 estimates how reliable each labeler is from the votes of the whole corpus,
-and the resulting labels train a logistic classifier of spans. Votes are
+and the resulting labels train a logistic classifier of spans, which sees the characters
+of a value and the words before it instead of the votes. Votes are
 counted by their pattern, so the corpus reaches the fit as a table whose size
 does not grow with it.
 """
@@ -15,11 +16,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "credential", "identity")
@@ -30,13 +34,21 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-_CREDENTIAL = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+=*")
+_CREDENTIAL = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+=*")
 _IDENTITY = re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,4}\)?(?:[\x20./-][0-9]{2,5}){2,3}(?![0-9A-Za-z-])")
 # Words that name a credential or a personal number, and words that name other long values.
 _SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|private.?key|access.?key|auth|bearer|credential", re.I)
 _NUMBER_WORDS = re.compile(r"\b(?:ssn|passport|phone|tel|mobile|fax|call|identity|tax.?id|licen[cs]e.?no)\b", re.I)
 _OTHER_WORDS = re.compile(r"commit|checksum|digest|sha-?\d*|md5|isbn|version|http|www\.", re.I)
+# How access keys of common services begin.
+_ISSUED = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "npm_", "rk_live_", "sk_live_", "xoxb-", "xoxp-")
 LABELERS = 4
+# Hashed features of the span classifier, and how many spans of each vote pattern it learns from.
+FEATURES, EXAMPLES = 512, 48
+_RUN = re.compile(r"[0-9]+|[a-z]+|[A-Z]+")
+_WORD = re.compile(r"[^\W\d_]+")
+_PATTERN_ROWS = pa.schema([("pattern", pa.list_(pa.int32())), ("n", pa.int64()),
+                           ("examples", pa.list_(pa.struct([("mark", pa.int64()), ("features", pa.list_(pa.int32()))])))])
 
 
 def _luhn(digits: str) -> bool:
@@ -84,14 +96,28 @@ def _votes(text: str, start: int, end: int, kind: int) -> tuple[int, ...]:
         digits = sum(c.isdigit() for c in value)
         shape = int(9 <= digits <= 11)
         varied = int(len(set(value)) >= 5)
-    gazetteer = 1 if naming.search(before) else 0 if _OTHER_WORDS.search(before) else -1
+    gazetteer = 1 if naming.search(before) or value.startswith(_ISSUED) else 0 if _OTHER_WORDS.search(before) else -1
     context = 1 if before.rstrip(" \"'").endswith(("=", ":")) else 0
     return shape, varied, gazetteer, context, min(len(value) // 8, 7)
 
 
-def _candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
-    """Values that may be personal and overlap no span of an exact kind."""
-    if not _DIGIT.search(text):
+def span_features(text: str, start: int, end: int) -> list[int]:
+    """Numbers of the features of a span that no labeler votes on alone: characters, length and the words before it.
+
+    They are hashed into ``FEATURES`` numbers; 0 is the constant.
+    """
+    value, before = text[start:end], text[max(0, start - 40):start]
+    runs = _RUN.sub(lambda m: "0" if m.group()[0] in "0123456789" else "a" if m.group()[0].islower() else "A", value[:64])
+    found = [f"shape {runs[:6]}", f"runs {min(len(runs) // 4, 8)}", f"length {min(len(value) // 4, 16)}", f"distinct {len(set(value)) // 3}",
+             f"digits {8 * sum(c in '0123456789' for c in value) // len(value)}", f"start {value[:4]}", f"mark {before[-1:]}", f"marks {before[-3:].strip(chr(32))[:1]}"]
+    words = _WORD.findall(before.lower())[-3:]
+    found += [f"word {w}" for w in words] + [f"last {w}" for w in words[-1:]]
+    return [0, *sorted({1 + zlib.crc32(f.encode("utf-8", "replace")) % (FEATURES - 1) for f in found})]
+
+
+def _candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Start, kind and end of values that may be personal and overlap no span of an exact kind."""
+    if not _DIGIT.search(text) and not any(p in text for p in _ISSUED):
         return
     for kind, pattern in ((4, _CREDENTIAL), (5, _IDENTITY)):
         i = 0
@@ -101,19 +127,29 @@ def _candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[
                 i += 1
             if i < len(taken) and taken[i][0] < end:
                 continue
-            if kind == 4 and not (_DIGIT.search(m.group()) and re.search("[A-Za-z]", m.group())):
+            if kind == 4 and not m.group().startswith(_ISSUED) and not (_DIGIT.search(m.group()) and re.search("[A-Za-z]", m.group())):
                 continue
-            yield start, kind, end, _votes(text, start, end, kind)
+            yield start, kind, end
 
 
 def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch, how often each vote pattern occurs, with the features of its ``EXAMPLES`` spans of smallest hash."""
     for batch in batches:
         counts: dict[tuple, int] = {}
+        examples: dict[tuple, dict[int, list[int]]] = {}
         for text in batch.column("text").to_pylist():
-            for _, kind, _, votes in _candidates(text or "", base_spans(text or "")):
-                counts[kind, *votes] = counts.get((kind, *votes), 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array([list(k) for k in counts], pa.list_(pa.int32())), pa.array(list(counts.values()), pa.int64())],
-                                         ["pattern", "n"])
+            for start, kind, end in _candidates(text or "", base_spans(text or "")):
+                key = (kind, *_votes(text, start, end, kind))
+                counts[key] = counts.get(key, 0) + 1
+                # The order of the hashes draws a sample that does not depend on how texts are dealt to tasks.
+                mark = xxhash.xxh64_intdigest(text[max(0, start - 40):end].encode("utf-8", "replace")) >> 1
+                held = examples.setdefault(key, {})
+                if mark not in held and (len(held) < EXAMPLES or mark < max(held)):
+                    held[mark] = span_features(text, start, end)
+                    if len(held) > EXAMPLES:
+                        del held[max(held)]
+        rows = [{"pattern": list(k), "n": n, "examples": [{"mark": m, "features": f} for m, f in examples[k].items()]} for k, n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, _PATTERN_ROWS)
 
 
 def label_patterns(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -135,79 +171,91 @@ def label_patterns(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
     return belief
 
 
-def _classify(patterns: np.ndarray, counts: np.ndarray, belief: np.ndarray) -> np.ndarray:
-    """Logistic classifier of spans, fitted to the estimated labels of all patterns."""
-    columns = [np.ones(len(patterns)), patterns[:, -1] / 7]
-    columns += [patterns[:, k] == v for k in range(1, 1 + LABELERS) for v in (0, 1)]
-    x, weight = np.stack(columns, 1).astype(float), counts / counts.sum()
-    theta = np.zeros(x.shape[1])
-    for _ in range(25):
+def train_spans(examples: list[list[int]], weight: np.ndarray, belief: np.ndarray) -> np.ndarray:
+    """Weights of a logistic classifier of spans, fitted by Newton steps to the estimated labels of examples."""
+    x = np.zeros((len(examples), FEATURES))
+    for row, features in zip(x, examples, strict=True):
+        row[features] = 1
+    theta, weight = np.zeros(FEATURES), weight / weight.mean()
+    for _ in range(15):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
-        slope = x.T @ (weight * (belief - p)) - 1e-3 * theta
-        theta += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(theta)), slope)
-    return x @ theta > 0
+        slope = x.T @ (weight * (belief - p)) - theta
+        theta += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(FEATURES), slope)
+    return theta
 
 
-def fit_spans(docs: DataFrame) -> frozenset[tuple[int, ...]]:
-    """The vote patterns that mark personal data, learned from all texts of ``docs``."""
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(_patterns, "pattern array<int>, n long") \
-        .groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()
-    accepted: set[tuple[int, ...]] = set()
+def fit_spans(docs: DataFrame) -> dict[int, np.ndarray]:
+    """The classifier of each less regular kind, learned from all texts of ``docs``.
+
+    Every candidate's votes count towards the reliability of the labelers. The classifier is then
+    trained on up to ``EXAMPLES`` different candidates of each vote pattern.
+    """
+    found = docs.select(F.col("text").cast("string")).mapInArrow(
+        _patterns, "pattern array<int>, n long, examples array<struct<mark: long, features: array<int>>>").checkpoint()
+    counts = {tuple(r["pattern"]): r["n"] for r in found.groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()}
+    first = Window.partitionBy("pattern").orderBy("mark")
+    spans = found.select("pattern", F.inline("examples")).groupBy("pattern", "mark").agg(F.min("features").alias("features")) \
+        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= EXAMPLES).orderBy("pattern", "mark").collect()
+    model: dict[int, np.ndarray] = {}
     for kind in (4, 5):
-        own = [r for r in rows if r["pattern"][0] == kind]
+        own = [p for p in counts if p[0] == kind]
         if own:
-            patterns, counts = np.array([r["pattern"] for r in own]), np.array([r["n"] for r in own], float)
-            good = _classify(patterns, counts, label_patterns(patterns[:, 1:1 + LABELERS], counts))
-            accepted |= {tuple(p) for p, ok in zip(patterns.tolist(), good, strict=True) if ok}
-    return frozenset(accepted)
+            n = np.array([counts[p] for p in own], float)
+            belief = dict(zip(own, label_patterns(np.array(own)[:, 1:1 + LABELERS], n), strict=True))
+            drawn = Counter(tuple(r["pattern"]) for r in spans)
+            taught = [r for r in spans if r["pattern"][0] == kind]
+            # Frequent patterns weigh more, but do not drown the rare ones.
+            weight = np.array([np.sqrt(counts[tuple(r["pattern"])]) / drawn[tuple(r["pattern"])] for r in taught])
+            model[kind] = train_spans([r["features"] for r in taught], weight, np.array([belief[tuple(r["pattern"])] for r in taught]))
+    return model
 
 
-def _all_spans(text: str, accepted: frozenset) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+def _all_spans(text: str, model: dict[int, np.ndarray]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     base = base_spans(text)
-    return base, sorted(base + [(s, k, e) for s, k, e, v in _candidates(text, base) if (k, *v) in accepted])
+    return base, sorted(base + [(s, k, e) for s, k, e in _candidates(text, base) if k in model and model[k][span_features(text, s, e)].sum() > 0])
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
 
 
-def find_personal_data(docs: DataFrame, accepted: frozenset | None = None) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: dict[int, np.ndarray] | None = None) -> DataFrame:
     """Personal data of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, the counts n_email, n_ip, n_card and n_phone, base_sha256
-    (digest of the spans of these four kinds) and spans: all spans as kind:start:end in
-    code points, joined by commas. A null text is empty. ``accepted`` comes
+    (digest of the spans of these four kinds), spans: all spans as kind:start:end in
+    code points, joined by commas, and n_spans, their number. A null text is empty. ``model`` comes
     from ``fit_spans``; without it the texts themselves are used for the fit.
     """
-    accepted = fit_spans(docs) if accepted is None else accepted
+    model = fit_spans(docs) if model is None else model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                base, spans = _all_spans(text or "", accepted)
+                base, spans = _all_spans(text or "", model)
                 kinds = [k for _, k, _ in base]
-                rows.append((*(kinds.count(k) for k in range(4)), hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans)))
-            columns = [pa.array([r[i] for r in rows], pa.int64() if i < 4 else pa.string()) for i in range(6)]
+                rows.append((*(kinds.count(k) for k in range(4)), hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans), len(spans)))
+            columns = [pa.array([r[i] for r in rows], pa.string() if i in (4, 5) else pa.int64()) for i in range(7)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
+    names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_spans"]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+        run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_spans long")
 
 
-def mask_personal_data(docs: DataFrame, accepted: frozenset | None = None) -> DataFrame:
+def mask_personal_data(docs: DataFrame, model: dict[int, np.ndarray] | None = None) -> DataFrame:
     """``docs`` with each personal value in ``text`` replaced by its kind in angle brackets.
 
     Overlapping values become one, named for the first. A null text stays null.
     """
-    accepted = fit_spans(docs) if accepted is None else accepted
+    model = fit_spans(docs) if model is None else model
 
     def mask(text: str | None) -> str | None:
         if text is None:
             return None
         parts, end = [], 0
-        for s, k, e in _all_spans(text, accepted)[1]:
+        for s, k, e in _all_spans(text, model)[1]:
             if s >= end:
                 parts += [text[end:s], f"<{KINDS[k]}>"]
             end = max(end, e)
