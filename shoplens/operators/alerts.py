@@ -4,12 +4,11 @@ A device alerts in a window [start, start + size) when at least three
 distinct accounts claim coupons there and no item is viewed. Windows start
 on multiples of the slide since the epoch.
 
-Batch windows are assembled from panes: time is cut into panes of
-gcd(size, slide); each device's events are first summarised per pane (one
-map-side-combined aggregate), and each pane summary is then fanned out to
-the size / pane windows that contain it. A busy device therefore costs one
-row per pane before the fan-out, instead of every event being copied into
-every window.
+Windows are assembled from panes: time is cut into panes of
+gcd(size, slide), and each device's events are summarised per pane. Events are
+dealt out once, by device and block of time, so a busy device is spread over
+many tasks. A window is then put together from the panes ahead of its first
+one inside the same task; neither windows nor their parts are shuffled.
 """
 
 from __future__ import annotations
@@ -25,49 +24,67 @@ COUPON = "coupon"
 VIEW = "clickItem"
 
 
-def _flat_set(col: str):
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(col))))
+# Length of a block of time in windows: panes near a block's end also go to the next one, about one in so many.
+BLOCK_WINDOWS = 30
 
 
-def pane_summaries(events: DataFrame, pane_s: int, view_event: str | None = VIEW) -> DataFrame:
-    """Per (mid, pane): events, coupon accounts and items (sets) and whether an item was viewed."""
-    pane_us = pane_s * 1_000_000
-    coupon = F.col("evid") == COUPON
-    viewed = (F.col("evid") == view_event) if view_event else F.lit(False)
-    return (events.withColumn("pane", F.floor(F.unix_micros("received_at") / pane_us))
-            .groupBy("mid", "pane").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                F.collect_set(F.when(coupon, F.col("itemid"))).alias("items"),
-                F.coalesce(F.bool_or(viewed), F.lit(False)).alias("viewed")))
-
+def device_panes(events: DataFrame, size_s: int, slide_s: int, view_event: str | None = VIEW) -> DataFrame:
+    """Per (mid, block, pane): events, coupon accounts and items (sets), whether an item was viewed, and the actions.
 
-def device_windows(events: DataFrame, size_s: int = 120, slide_s: int = 8,
-                   view_event: str | None = VIEW, evidence_only: bool = False) -> DataFrame:
-    """Per device and sliding window: event count, coupon accounts and items, item viewed.
-
-    ``events`` must hold one row per distinct log_id with mid, uid, evid,
-    itemid and received_at. ``view_event`` None ignores views entirely.
-    ``evidence_only`` skips panes with neither a coupon account nor a view,
-    which cannot change whether a window alerts (event counts then only
-    cover the remaining panes).
+    ``first_s`` and ``last_s`` are the starts of the first and the last window that hold the pane.
+    A pane is in every block in which one of its windows starts.
     """
-    pane_s = math.gcd(size_s, slide_s)
-    panes = pane_summaries(events, pane_s, view_event)
-    if evidence_only:
-        panes = panes.where((F.size("uids") > 0) | F.col("viewed"))
+    pane_s, block_s = math.gcd(size_s, slide_s), BLOCK_WINDOWS * size_s
+    coupon = F.col("evid") == COUPON
+    viewed = F.coalesce(F.col("evid") == view_event, F.lit(False)) if view_event else F.lit(False)
     p0 = F.col("pane") * pane_s
     first = (F.ceil((p0 + pane_s - size_s) / slide_s) * slide_s).cast("bigint")
     last = (F.floor(p0 / slide_s) * slide_s).cast("bigint")
-    fanned = panes.withColumn(
-        "start_s", F.explode(F.sequence(first, last, F.lit(slide_s).cast("bigint"))))
-    windows = fanned.groupBy("mid", "start_s").agg(
-        F.sum("n").alias("events"), _flat_set("uids").alias("uids"),
-        _flat_set("items").alias("item_ids"), F.bool_or("viewed").alias("viewed"))
-    return windows.select(
+    narrow = events.select(
+        "mid", F.floor(F.unix_micros("received_at") / (pane_s * 1_000_000)).alias("pane"), "log_id", "received_at", "evid",
+        F.when(coupon, F.col("uid")).alias("uid"), F.when(coupon, F.col("itemid")).alias("itemid"), viewed.alias("viewed"))
+    dealt = narrow.withColumn("block", F.explode(F.sequence(
+        F.floor(first / block_s), F.floor(last / block_s)))).repartition("mid", "block")
+    return dealt.dropDuplicates(["mid", "block", "pane", "log_id"]).groupBy("mid", "block", "pane").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("uid").alias("uids"), F.collect_set("itemid").alias("items"),
+        F.bool_or("viewed").alias("viewed"),
+        F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("received_at", "log_id", "evid"))).alias("actions"),
+    ).withColumns({"first_s": first, "last_s": last})
+
+
+def device_windows(events: DataFrame, size_s: int = 120, slide_s: int = 8,
+                   view_event: str | None = VIEW, min_accounts: int = 0) -> DataFrame:
+    """Per device and sliding window: event count, coupon accounts and items, item viewed, actions in no order.
+
+    ``events`` has log_id, mid, uid, evid, itemid and received_at; copies of a
+    log count once. ``view_event`` None ignores views entirely. Windows with
+    fewer than ``min_accounts`` coupon accounts may be left out.
+    """
+    pane_s, block_s = math.gcd(size_s, slide_s), BLOCK_WINDOWS * size_s
+    by_time = Window.partitionBy("mid", "block").orderBy("pane")
+    ahead = by_time.rangeBetween(0, size_s // pane_s - 1)
+    parts = ["pane", "n", "uids", "items", "viewed", "actions"]
+    reach = device_panes(events, size_s, slide_s, view_event).select(
+        "mid", "block", "last_s", F.greatest("first_s", F.lag("last_s").over(by_time) + slide_s).alias("first_s"),
+        *[F.collect_list(name).over(ahead).alias(name) for name in parts])
+    if min_accounts:
+        reach = reach.where(F.size(F.array_distinct(F.flatten("uids"))) >= min_accounts)
+    # Each pane opens the windows that no earlier pane is in, so every window comes up once.
+    opened = reach.where("first_s <= last_s").withColumn(
+        "start_s", F.explode(F.sequence("first_s", "last_s", F.lit(slide_s).cast("bigint"))))
+    held = F.size(F.filter("pane", lambda p: p * pane_s < F.col("start_s") + size_s))
+
+    def inside(name: str):
+        return F.slice(name, F.lit(1), held)
+
+    return opened.where(F.floor(F.col("start_s") / block_s) == F.col("block")).select(
         "mid", F.timestamp_seconds("start_s").alias("window_start"),
         F.timestamp_seconds(F.col("start_s") + size_s).alias("window_end"),
-        "events", "uids", "item_ids", "viewed")
+        F.aggregate(inside("n"), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("events"),
+        F.array_sort(F.array_distinct(F.flatten(inside("uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(inside("items")))).alias("item_ids"),
+        F.array_contains(inside("viewed"), True).alias("viewed"),
+        F.flatten(inside("actions")).alias("actions"))
 
 
 def coupon_activity(windows: DataFrame) -> DataFrame:
@@ -90,44 +107,20 @@ def alert_doc_id(mid, alert_time, period_s: int = 60):
 
 def throttle_alerts(alerts: DataFrame, period_s: int = 60) -> DataFrame:
     """One alert per device and period: the one with the latest alert time survives."""
-    keyed = alerts.select(
-        alert_doc_id(F.col("mid"), F.col("window_end"), period_s).alias("doc_id"),
-        "mid", "window_start", F.col("window_end").alias("alert_time"), "uids", "item_ids")
-    best = keyed.groupBy("doc_id").agg(
-        F.max_by(F.struct("mid", "window_start", "alert_time", "uids", "item_ids"),
-                 F.col("alert_time")).alias("a"))
-    return best.select("doc_id", "a.*")
-
-
-def attach_actions(alerts: DataFrame, events: DataFrame, size_s: int, pane_s: int) -> DataFrame:
-    """Add the ordered list of actions of each alert's device and window.
-
-    Each alert is expanded to the panes of its window and joined with the
-    events of those panes, so only events of alerting windows are gathered.
-    """
-    pane_us = pane_s * 1_000_000
-    start_pane = F.floor(F.unix_micros("window_start") / pane_us)
-    keys = alerts.select("doc_id", "mid", F.explode(
-        F.sequence(start_pane, start_pane + (size_s // pane_s) - 1)).alias("pane"))
-    ev = events.where(F.col("evid").isNotNull()).select(
-        "mid", F.floor(F.unix_micros("received_at") / pane_us).alias("pane"),
-        "received_at", "log_id", "evid")
-    acts = keys.join(ev, ["mid", "pane"]).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("received_at", "log_id", "evid"))).alias("acts"))
-    return alerts.join(acts, "doc_id", "left").withColumn(
-        "events", F.coalesce(F.transform("acts", lambda a: a["evid"]),
-                             F.array().cast("array<string>"))).drop("acts")
+    keyed = alerts.withColumn("doc_id", alert_doc_id(F.col("mid"), F.col("window_end"), period_s))
+    return keyed.groupBy("doc_id").agg(
+        F.max("window_end").alias("alert_time"),
+        *[F.max_by(name, "window_end").alias(name) for name in ["mid", "uids", "item_ids", "actions"]])
 
 
 def coupon_alert_documents(events: DataFrame, size_s: int = 120, slide_s: int = 8,
                            min_accounts: int = 3, period_s: int = 60,
                            view_event: str | None = VIEW) -> DataFrame:
     """The alert index: one document per device and minute, with its evidence."""
-    windows = device_windows(events, size_s, slide_s, view_event, evidence_only=True)
+    windows = device_windows(events, size_s, slide_s, view_event, min_accounts)
     alerts = throttle_alerts(coupon_alerts(windows, min_accounts), period_s)
-    docs = attach_actions(alerts, events, size_s, math.gcd(size_s, slide_s))
-    return docs.select("doc_id", "mid", F.to_date("alert_time").alias("alert_date"), "alert_time",
-                       F.col("uids"), F.col("item_ids"), "events")
+    return alerts.select("doc_id", "mid", F.to_date("alert_time").alias("alert_date"), "alert_time", "uids", "item_ids",
+                         F.transform(F.array_sort("actions"), lambda a: a["evid"]).alias("events"))
 
 
 def _period(seconds, period_s: int):

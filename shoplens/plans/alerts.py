@@ -15,10 +15,14 @@ from shoplens.sources.tables import read_app_logs
 ALERT_EVENT_FIELDS = ["mid", "uid", "evid", "itemid"]
 
 
+def delivered_events(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour events with a device, copies of a delivery still present."""
+    return events(read_app_logs(spark, root), ALERT_EVENT_FIELDS + ["pgid", "npgid"]).where(F.col("mid").isNotNull())
+
+
 def alert_events(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour events with a device, one row per distinct log_id."""
-    ev = events(read_app_logs(spark, root), ALERT_EVENT_FIELDS + ["pgid", "npgid"])
-    return distinct_by_log_id(ev.where(F.col("mid").isNotNull()))
+    return distinct_by_log_id(delivered_events(spark, root))
 
 
 def coupon_activity_windows(spark: SparkSession, root: str, size_s: int = 120,
@@ -55,7 +59,7 @@ FROM win
 
 def coupon_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """The coupon-abuse alert index: one document per device and minute."""
-    return al.coupon_alert_documents(alert_events(spark, root))
+    return al.coupon_alert_documents(delivered_events(spark, root))
 
 
 ALERTS_SQL = WINDOWS_SQL + """,

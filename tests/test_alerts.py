@@ -100,3 +100,30 @@ def test_windows_with_uneven_slide(spark, sf001):
     got = {(r.mid, r.window_start): (r.events, len(r.uids)) for r in panes.collect()}
     want = {(r.mid, r.window.start): (r.events, r.u) for r in direct.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job,shuffles", [(pal.coupon_alert_stream, 2)], ids=["alerts"])
+def test_logs_are_read_and_dealt_out_once(spark, sf001, job, shuffles):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("REPARTITION_BY_COL") == 1
+    if shuffles:
+        assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_windows_across_blocks_count_copies_once(spark):
+    import datetime as dt
+
+    from shoplens.operators import alerts as al
+    size = 120
+    edge = al.BLOCK_WINDOWS * size * 500_000
+    seconds = [edge - 130, edge - 9, edge - 1, edge, edge + 7, edge + 119, edge + 300]
+    # Events made up for the test; every log comes twice.
+    rows = [(i, dt.datetime.fromtimestamp(t, dt.timezone.utc), "d", f"u{i}", "coupon", None) for i, t in enumerate(seconds)] * 2
+    got = al.device_windows(spark.createDataFrame(rows, "log_id long, received_at timestamp, mid string, uid string, evid string, itemid string"))
+    want = {}
+    for i, t in enumerate(seconds):
+        for start in range((t - size) // 8 * 8 + 8, t + 1, 8):
+            want.setdefault(start, []).append(f"u{i}")
+    found = [(int(r.window_start.timestamp()), r.events, r.uids) for r in got.collect()]
+    assert sorted(found) == [(start, len(uids), uids) for start, uids in sorted(want.items())]
