@@ -145,12 +145,9 @@ def events_behind(touched: DataFrame, events: DataFrame, size_s: int = 120, peri
 
 def alert_daily_summary(alerts: DataFrame) -> DataFrame:
     """Per alert date: alerts, distinct devices and distinct accounts across all alerts."""
-    counts = alerts.groupBy("alert_date").agg(
-        F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices"))
-    accounts = (alerts.select("alert_date", F.explode("uids").alias("uid"))
-                .groupBy("alert_date").agg(F.count_distinct("uid").alias("accounts")))
-    return counts.join(accounts, "alert_date", "left").select(
-        "alert_date", "alerts", "devices", F.coalesce("accounts", F.lit(0)).alias("accounts"))
+    return alerts.select("doc_id", "mid", "alert_date", F.explode_outer("uids").alias("uid")).groupBy("alert_date").agg(
+        F.count_distinct("doc_id").alias("alerts"), F.count_distinct("mid").alias("devices"),
+        F.count_distinct("uid").alias("accounts"))
 
 
 def coupon_claims(events: DataFrame) -> DataFrame:
