@@ -28,7 +28,7 @@ def alert_events(spark: SparkSession, root: str) -> DataFrame:
 def coupon_activity_windows(spark: SparkSession, root: str, size_s: int = 120,
                             slide_s: int = 8) -> DataFrame:
     """Per device and 2-minute window sliding by 8 s: the evidence behind coupon alerts."""
-    ev = alert_events(spark, root)
+    ev = delivered_events(spark, root)
     return al.coupon_activity(al.device_windows(ev, size_s, slide_s))
 
 

@@ -102,7 +102,8 @@ def test_windows_with_uneven_slide(spark, sf001):
     assert got == want
 
 
-@pytest.mark.parametrize("job,shuffles", [(pal.coupon_alert_stream, 2), (pal.alert_daily_summary, None)], ids=["alerts", "summary"])
+@pytest.mark.parametrize("job,shuffles", [(pal.coupon_activity_windows, 1), (pal.coupon_alert_stream, 2), (pal.alert_daily_summary, None)],
+                         ids=["windows", "alerts", "summary"])
 def test_logs_are_read_and_dealt_out_once(spark, sf001, job, shuffles):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
