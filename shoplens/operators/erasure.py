@@ -46,8 +46,6 @@ def without_erased(marked: DataFrame, remove: bool = False) -> DataFrame:
 def erased_rows(marked: DataFrame, name: str) -> DataFrame:
     """Per day of a marked table, the affected rows and the users erased from them."""
     day = next((F.col(c) for c in DAYS if c in marked.columns), F.lit(None).cast("date"))
-    rows = marked.where("_erased is not null").select(day.alias("dt"), "_erased")
-    counted = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
-    users = rows.select("dt", F.explode("_erased").alias("id")).groupBy("dt").agg(F.count_distinct("id").alias("users"))
-    return counted.alias("c").join(users.alias("u"), F.col("c.dt").eqNullSafe(F.col("u.dt"))).select(
-        F.lit(name).alias("table_name"), "c.dt", "row_count", "users")
+    held = marked.where("_erased is not null").select(day.alias("dt"), F.posexplode("_erased").alias("pos", "id"))
+    return held.groupBy("dt").agg(F.count_if(F.col("pos") == 0).alias("row_count"), F.count_distinct("id").alias("users")).select(
+        F.lit(name).alias("table_name"), "dt", "row_count", "users")

@@ -47,3 +47,16 @@ def test_ids_leave_arrays(spark):
     alerts = spark.createDataFrame([("x", ["1", "2"]), ("y", ["3"]), ("z", None), ("w", ["2"])], "doc_id string, uids array<string>")
     marked = er.mark_erased(alerts, spark.createDataFrame([("2",), ("2",), (None,)], "user_id string"), "doc_id")
     assert sorted((r.doc_id, r.uids) for r in er.without_erased(marked).collect()) == [("w", []), ("x", ["1"]), ("y", ["3"]), ("z", None)]
+
+
+def test_report_reads_a_table_once(spark, scratch):
+    day = dt.date(2026, 3, 1)
+    spark.createDataFrame([("x", day, ["1", "2"]), ("y", day, ["2"]), ("z", None, ["2"]), ("w", day, ["3"])],
+                          "doc_id string, alert_date date, uids array<string>").write.parquet(f"{scratch}/alerts")
+    spark.createDataFrame([(i, day, u) for i, u in enumerate(["1", "1", "3", None])], "log_id long, log_date date, uid string").write.parquet(f"{scratch}/logs")
+    users = spark.createDataFrame([("1",), ("2",)], "user_id string")
+    alerts = er.erased_rows(er.mark_erased(spark.read.parquet(f"{scratch}/alerts"), users, "doc_id"), "alerts")
+    assert {tuple(r) for r in alerts.collect()} == {("alerts", day, 2, 2), ("alerts", None, 1, 1)}
+    logs = er.erased_rows(er.mark_erased(spark.read.parquet(f"{scratch}/logs"), users), "logs")
+    assert logs._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {tuple(r) for r in logs.collect()} == {("logs", day, 2, 1)}
