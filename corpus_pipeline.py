@@ -32,10 +32,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
-    """One row of each doc_id: the one with the longest text, ties by text and then a hash of the other columns."""
+    """One row of each doc_id: the one with the longest text, ties by text and then the other columns."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    # Written as JSON, columns of any type can be hashed.
-    order = F.struct(F.length("text"), "text", F.xxhash64(F.to_json(F.struct(*rest))) if rest else F.lit(0))
+    # Written as JSON, columns of any type can be compared.
+    order = F.struct(F.length("text"), "text", F.to_json(F.struct(*rest)) if rest else F.lit(0))
     best = docs.groupBy("doc_id").agg(F.max_by(F.struct("text", *rest), order).alias("best"))
     return best.select("doc_id", "best.*").select(*(f"`{c}`" for c in docs.columns))
 
