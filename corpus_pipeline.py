@@ -22,7 +22,7 @@ from shoplens.llm.repeated_passages import remove_repeated_passages
 from shoplens.llm.tables import read
 from shoplens.session import checkpoint_root
 
-# Worker processes outlive a stage, so what one remembers is memory the next runs can't use.
+# How many words a packing task remembers, about 200 bytes each. Worker processes outlive a stage, so nothing is kept for later tasks.
 CACHED_WORDS = 250_000
 
 
@@ -63,7 +63,7 @@ def mask_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of at most 4096 tokens, one row per piece of a document."""
-    return pack_documents(docs, tokenizer_file(), cached_words=CACHED_WORDS)
+    return pack_documents(docs, tokenizer_file(), cached_words=CACHED_WORDS, keep_words=False)
 
 
 STAGES = [

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import settle
+from shoplens.llm.tables import map_batches, settle
 from shoplens.llm.words import blocks, mix, sequence_hashes, word_hashes
 from shoplens.operators.graph import connected_components
 
@@ -94,7 +94,7 @@ def sketch_documents(docs: DataFrame, size: int = 5, percent: int = 85) -> DataF
                 ["doc_id", "n_shingles", "digest", "path"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, digest binary, path array<long>")
+    return map_batches(rows, run, "doc_id long, n_shingles long, digest binary, path array<long>")
 
 
 class _Forest:

@@ -21,11 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import BLOCK_BYTES
+from shoplens.llm.tables import map_batches
 
 GROUP_WINDOWS = 48
 SLACK = 12
 CACHE_WORDS = 1_500_000
+TEXT_BYTES = 1 << 20
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
@@ -141,7 +142,7 @@ _COLUMNS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "id
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2,
-                   cached_words: int = CACHE_WORDS) -> DataFrame:
+                   cached_words: int = CACHE_WORDS, keep_words: bool = True) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     One row per piece: doc_id, start (tokens of its document before it), length,
@@ -150,12 +151,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     text is just that id. Every row of ``docs`` is packed, repeated ones too.
     ``tokenizer`` is the path of a tokenizer file that drops white space. It is read once here and sent to the tasks. A worker process remembers
     the ids of up to ``cached_words`` words, about 200 bytes each; fewer save memory and cost time.
+    Without ``keep_words`` it forgets them, and the tokenizer, when its task ends.
     """
     with open(tokenizer, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, base = _tokenizer(model.value, cached_words), TaskContext.get().partitionId() << 32
+        encode = (_tokenizer if keep_words else WordTokenizer)(model.value, cached_words)
+        base = TaskContext.get().partitionId() << 32
 
         def tokenised() -> Iterator[tuple]:
             for batch in batches:
@@ -164,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
                 lengths = pa.compute.binary_length(texts).to_pylist()
                 for i, n in enumerate(lengths):
                     size += n
-                    if size > BLOCK_BYTES or i == len(lengths) - 1:
+                    if size > TEXT_BYTES or i == len(lengths) - 1:
                         for doc, found in zip(ids[first:i + 1], encode(texts[first:i + 1].to_pylist()), strict=True):
                             yield (doc, len(found) + 1), np.append(found, np.uint32(end_id))
                         first, size = i + 1, 0
@@ -181,5 +184,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _COLUMNS.values(), strict=True)], list(_COLUMNS))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_batches(
+        rows, run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -26,6 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import map_batches
+
 KINDS = ("email", "ip", "card", "phone", "credential", "identity")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -190,8 +192,9 @@ def fit_spans(docs: DataFrame) -> dict[int, np.ndarray]:
     Every candidate's votes count towards the reliability of the labelers. The classifier is then
     trained on up to ``EXAMPLES`` different candidates of each vote pattern.
     """
-    found = docs.select(F.col("text").cast("string")).mapInArrow(
-        _patterns, "pattern array<int>, n long, examples array<struct<mark: long, features: array<int>>>").checkpoint()
+    texts = docs.select(F.col("text").cast("string"))
+    found = map_batches(
+        texts, _patterns, "pattern array<int>, n long, examples array<struct<mark: long, features: array<int>>>").checkpoint()
     counts = {tuple(r["pattern"]): r["n"] for r in found.groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()}
     first = Window.partitionBy("pattern").orderBy("mark")
     spans = found.select("pattern", F.inline("examples")).groupBy("pattern", "mark").agg(F.min("features").alias("features")) \
@@ -240,8 +243,9 @@ def find_personal_data(docs: DataFrame, model: dict[int, np.ndarray] | None = No
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_spans"]
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_spans long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return map_batches(
+        rows, run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_spans long")
 
 
 def mask_personal_data(docs: DataFrame, model: dict[int, np.ndarray] | None = None) -> DataFrame:
@@ -267,4 +271,4 @@ def mask_personal_data(docs: DataFrame, model: dict[int, np.ndarray] | None = No
             yield batch.set_column(at, "text", pa.array([mask(t) for t in batch.column(at).to_pylist()], pa.string()))
 
     rows = docs.withColumn("text", F.col("text").cast("string"))
-    return rows.mapInArrow(run, rows.schema)
+    return map_batches(rows, run, rows.schema)

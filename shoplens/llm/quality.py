@@ -21,6 +21,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import map_batches
 from shoplens.llm.words import Block, blocks, word_hashes
 
 BUCKET_BITS, FACTORS = 14, 8
@@ -103,8 +104,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, seed:
     """
     chosen = labels.where("doc_id is not null and label is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")) \
         .agg(F.max("label").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = _rows(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(
-        _sparse, "doc_id long, label double, buckets array<long>, counts array<long>, stats array<double>").toPandas()
+    taught = _rows(docs).join(F.broadcast(chosen), "doc_id")
+    rows = map_batches(
+        taught, _sparse, "doc_id long, label double, buckets array<long>, counts array<long>, stats array<double>").toPandas()
     rows = rows.sort_values("doc_id", kind="stable").drop_duplicates("doc_id")
     size = BUCKETS + len(STATISTICS)
     rng = np.random.default_rng(seed)
@@ -186,7 +188,7 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(_scores(model, batch.column("text"), _declared(batch)))], ["doc_id", "score"])
 
-    return _rows(docs).mapInArrow(run, "doc_id long, score double")
+    return map_batches(_rows(docs), run, "doc_id long, score double")
 
 
 def keep_quality(docs: DataFrame, model: Model, least: float) -> DataFrame:
@@ -202,4 +204,4 @@ def keep_quality(docs: DataFrame, model: Model, least: float) -> DataFrame:
             declared = np.maximum(length.to_numpy(zero_copy_only=False), 0)
             yield batch.filter(pa.array(_scores(model, texts, declared) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from shoplens.llm.tables import store
+from shoplens.llm.tables import Batches, map_batches, store
 from shoplens.llm.words import Block, blocks, mix, sequence_hashes, word_hashes
 
 RUN = 8
 CHUNK_BYTES = 8 << 20
-Batches = Iterator[pa.RecordBatch]
 
 
 def _window_minimisers(words: np.ndarray, window: int) -> np.ndarray:
@@ -214,15 +213,16 @@ def _digest(batches: Batches) -> Batches:
 def repeated_ranges(docs: DataFrame, window: int = 50, hot: int = 5000) -> DataFrame:
     """doc_id and the word ranges (low, high) to remove, one row per document that has any."""
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    seen = store(rows.mapInArrow(_minimisers(window), "doc_id long, minimisers array<long>"))
+    seen = store(map_batches(rows, _minimisers(window), "doc_id long, minimisers array<long>"))
     each = seen.select("doc_id", F.explode("minimisers").alias("minimiser"))
     shared = each.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")) \
         .where("a < b").select("minimiser", (F.col("n") > hot).alias("hot"))
     wanted = each.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_set(F.struct("minimiser", "hot")).alias("shared"))
-    sent = store(rows.mapInArrow(_compress, "doc_id long, packed binary").join(wanted, "doc_id").mapInArrow(_send(window), _SENT))
-    ranges = sent.where("not hot").repartition("bucket").sortWithinPartitions("bucket") \
-        .mapInArrow(_repeats(window), "doc_id long, low long, high long")
-    single = sent.where("hot").mapInArrow(_window_rows(window), "window long, doc_id long, low long")
+    packed = map_batches(rows, _compress, "doc_id long, packed binary")
+    sent = store(map_batches(packed.join(wanted, "doc_id"), _send(window), _SENT))
+    dealt = sent.where("not hot").repartition("bucket").sortWithinPartitions("bucket")
+    ranges = map_batches(dealt, _repeats(window), "doc_id long, low long, high long")
+    single = map_batches(sent.where("hot"), _window_rows(window), "window long, doc_id long, low long")
     first = single.groupBy("window").agg(F.min("doc_id").alias("first"))
     ranges = ranges.union(single.join(first, "window").where("first < doc_id").select("doc_id", "low", F.col("low") + window))
     return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
@@ -232,7 +232,7 @@ def _with_ranges(docs: DataFrame, window: int) -> DataFrame:
     """``docs`` with its text compressed as ``packed`` and the ranges to remove from it."""
     rest = [f for f in docs.schema.fields if f.name != "text"]
     schema = StructType([*rest, StructField("packed", BinaryType())])
-    packed = docs.select(*(docs[f.name] for f in rest), docs["text"].cast("string")).mapInArrow(_compress, schema)
+    packed = map_batches(docs.select(*(docs[f.name] for f in rest), docs["text"].cast("string")), _compress, schema)
     found = repeated_ranges(docs, window).withColumnRenamed("doc_id", "ranged_id")
     return packed.join(found, packed["doc_id"].cast("long") == found["ranged_id"], "left").drop("ranged_id")
 
@@ -250,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     plain = docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
     joined = _with_ranges(plain, window)
     schema = StructType([*(f for f in plain.schema.fields if f.name != "text"), StructField("text", StringType())])
-    return joined.mapInArrow(_cut, schema).select(*plain.columns).toDF(*docs.columns)
+    return map_batches(joined, _cut, schema).select(*plain.columns).toDF(*docs.columns)
 
 
 def passage_removal_digest(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -259,4 +259,4 @@ def passage_removal_digest(docs: DataFrame, window: int = 50) -> DataFrame:
     A null text has no words.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return _with_ranges(rows, window).mapInArrow(_digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return map_batches(_with_ranges(rows, window), _digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
