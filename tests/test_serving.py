@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 
+from shoplens.operators.engagement import session_funnel
 from shoplens.operators.periods import active_devices_by_period, store_active_days
 from shoplens.plans import activity, alerts, orders, sales, serving
 from shoplens.sources.tables import read_provinces
@@ -57,3 +58,23 @@ def test_late_days_add_to_stored_bitmaps(spark, scratch):
     store_active_days(day(3, "d", "a"), scratch)
     got = {(r.dt.day, r.days): r.devices for r in active_devices_by_period(spark, scratch, (1, 2, 7)).collect()}
     assert got == {(3, 1): 3, (3, 2): 3, (3, 7): 3, (4, 1): 0, (4, 2): 3, (4, 7): 3, (5, 1): 0, (5, 2): 0, (5, 7): 3, (6, 1): 2, (6, 2): 2, (6, 7): 4}
+
+
+def test_funnel_of_odd_logs(spark):
+    def at(minute):
+        return dt.datetime(2026, 3, 1, 10) + dt.timedelta(minutes=minute)
+
+    # Logs and orders made up for the test: (minute, device, account, startup, action).
+    logs = [(0, "a", "u", True, None), (5, "a", "u", False, "addCart"), (10, "a", "u", False, "coupon"), (39, "a", "u", False, "addCart"),
+            (69, "a", "u", False, "addCart"), (70, "b", "v", False, "coupon"), (71, "b", "w", False, "addCart"), (72, "c", None, False, "coupon"),
+            (73, "d", "x", True, "coupon"), (74, None, "u", False, "coupon"), (75, "e", "y", False, "coupon"), (75, "e", "y", False, "addCart")]
+    rows = spark.createDataFrame([(i, at(m), *rest) for i, (m, *rest) in enumerate(logs)] * 2,
+                                 "log_id long, received_at timestamp, mid string, uid string, is_startup boolean, evid string")
+    orders = spark.createDataFrame([("u", at(68)), ("u", at(69)), ("y", at(105)), (None, at(75)), ("y", None)], "user_id string, create_time timestamp")
+    got = session_funnel(rows, orders)
+    # Device a has a session of its own from minute 69 on; y orders when the gap is over.
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2026, 3, 1), 6, 3, 2, 1)]
+    assert session_funnel(rows.where("false"), orders).count() == 0
+    assert [tuple(r)[1:] for r in session_funnel(rows, orders.where("false")).collect()] == [(6, 3, 2, 0)]
+    # Claims, cart adds and session ends come from one reading of the steps, not from joins of it with itself.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 6
