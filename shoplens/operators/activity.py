message_outcomes: count all outcomes of a table in one pass

Symptom: Accounting for every message read the logs and the change feed several times over.
Evidence: The plan parsed all logs three times and read the change feed four times; each outcome read the distinct entries again. On 0.11 GB: 8.46 million rows read, 223 MB written and 1049 MB read by shuffles.
Fix: Each table's outcomes come from one aggregate. Startups without a device id form a group beside the devices, so one parse of the startups is enough, and only entries that can be messages are shuffled. Orders are found once for their count and for the lines without one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 726 s, shuffle 2.32 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.24 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 609 -> 338 MB; at 6 GB of input CPU 5297 -> 2863 s, shuffle 14.05 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 13.49 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1445 -> 811 s, shuffle 2.32 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.24 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 609 -> 338 MB.

@@ -10,7 +10,7 @@ a delivery are identical, so they need no separate deduplication here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.logbody import utc_hour
@@ -20,16 +20,19 @@ ATTRS = ["uid", "appid", "area", "os", "ch", "vs"]
 DAU_COLUMNS = ["log_date", "mid", "log_hour", *ATTRS, "ts"]
 
 
-def first_daily_startup(startups: DataFrame) -> DataFrame:
-    """One row per (log_date, mid): the earliest startup of that device that UTC day, with its log_id."""
+def first_daily_startup(startups: DataFrame, *also: Column) -> DataFrame:
+    """One row per (log_date, mid): the earliest startup of that device that UTC day, with its log_id.
+
+    ``also`` adds aggregates over all of the device's startups that day, named by their alias.
+    """
     keyed = startups.where(F.col("mid").isNotNull()).withColumn(
         "log_date", F.to_date("received_at"))
     best = keyed.groupBy("log_date", "mid").agg(
-        F.min(F.struct("received_at", "log_id", *ATTRS)).alias("s"))
+        F.min(F.struct("received_at", "log_id", *ATTRS)).alias("s"), *also)
     return best.select(
         "log_date", "mid", utc_hour("s.received_at").alias("log_hour"),
         *[F.col(f"s.{a}").alias(a) for a in ATTRS],
-        F.col("s.received_at").alias("ts"), "s.log_id")
+        F.col("s.received_at").alias("ts"), "s.log_id", *best.columns[3:])
 
 
 def dau_by_hour(dau: DataFrame, date=None) -> DataFrame:

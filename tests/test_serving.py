@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from shoplens.operators.engagement import session_funnel
+from shoplens.operators.outcomes import message_outcomes
 from shoplens.operators.periods import active_devices_by_period, store_active_days
 from shoplens.plans import activity, alerts, orders, sales, serving
 from shoplens.sources.tables import read_provinces
@@ -78,3 +79,28 @@ def test_funnel_of_odd_logs(spark):
     assert [tuple(r)[1:] for r in session_funnel(rows, orders.where("false")).collect()] == [(6, 3, 2, 0)]
     # Claims, cart adds and session ends come from one reading of the steps, not from joins of it with itself.
     assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 6
+
+
+def test_outcomes_of_odd_messages(spark, scratch):
+    day, times = dt.date(2026, 3, 1), [dt.datetime(2026, 3, 1, 10, m) for m in range(60)]
+    # Log bodies and changes made up for the test; each is delivered twice.
+    bodies = ['{"type":"startup","mid":"a"}', '{"type":"startup","mid":"a","uid":"1"}', '{"type":"startup","mid":""}', '{"type":"startup","mid":7}', '{"type":"startup"}',
+              '{"evid":"coupon"}', "{}", "[1]", '{"type":"start\\u0075p","mid":"b"}']
+    spark.createDataFrame([(i, times[i], b) for i, b in enumerate(bodies)] * 2, "log_id long, received_at timestamp, body string").write.parquet(f"{scratch}/logs")
+    good = {"id": "1", "create_time": "2026-03-01 10:00:00", "total_amount": "5"}
+    changes = [("order_info", "INSERT", [good, good | {"id": ""}, good | {"id": "2", "total_amount": "x"}]), ("order_info", "INSERT", [good]), ("order_info", "UPDATE", [good]),
+               ("order_detail", "INSERT", [{"id": "1", "order_id": "1"}, {"id": "2", "order_id": "9"}, {"id": "3"}, {"order_id": "1"}]),
+               ("user_info", "INSERT", [{"id": "1"}, {"id": ""}]), ("user_info", "UPDATE", [{"id": "1"}]), ("user_info", "DELETE", []), (None, None, [])]
+    spark.createDataFrame([(i, "shopdb", t, "ROWDATA", op, times[1], after, []) for i, (t, op, after) in enumerate(changes)] * 2,
+                          "seq long, schema_name string, table_name string, entry_type string, event_type string, change_time timestamp, "
+                          "rows_after array<map<string,string>>, rows_before array<map<string,string>>").write.parquet(f"{scratch}/changes")
+    logs, feed = spark.read.parquet(f"{scratch}/logs"), spark.read.parquet(f"{scratch}/changes")
+    got = message_outcomes(logs, feed)
+    assert {tuple(r) for r in got.collect()} == {
+        ("active_devices", day, "stored", 3), ("active_devices", day, "replaced", 1), ("active_devices", day, "rejected", 2), ("event_logs", day, "stored", 2),
+        ("orders", day, "stored", 1), ("orders", day, "replaced", 1), ("orders", day, "rejected", 2),
+        ("sale_details", day, "stored", 1), ("sale_details", day, "unmatched", 2), ("sale_details", day, "rejected", 1),
+        ("users", day, "stored", 1), ("users", day, "replaced", 1), ("users", day, "rejected", 1)}
+    assert message_outcomes(logs.where("false"), feed.where("false")).count() == 0
+    # Startups are parsed once for all their outcomes, events once.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
