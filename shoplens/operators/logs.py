@@ -28,8 +28,10 @@ def startups(logs: DataFrame, fields: list[str] | None = None, text_mid: bool =
     """Startup logs (type exactly 'startup'), with copies of a delivery still present.
 
     The active-device jobs ask for ``text_mid``: they count only device ids sent as strings.
+    Only bodies that hold the word, or an escaped character that could be part of it, are parsed.
     """
-    return (parsed_logs(logs, fields or STARTUP_FIELDS, text_mid).where("is_startup")
+    possible = F.col("body").contains(STARTUP_TYPE) | F.col("body").contains("\\u")
+    return (parsed_logs(logs.where(possible), fields or STARTUP_FIELDS, text_mid).where("is_startup")
             .drop("is_startup"))
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shoplens.operators import erasure as er
-from shoplens.operators.logs import log_key_profile
+from shoplens.operators.logs import log_key_profile, startups
 from shoplens.operators.users import user_changes
 from shoplens.plans import logs, privacy
 from shoplens.sources.tables import read_row_changes
@@ -60,3 +60,14 @@ def test_report_reads_a_table_once(spark, scratch):
     logs = er.erased_rows(er.mark_erased(spark.read.parquet(f"{scratch}/logs"), users), "logs")
     assert logs._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert {tuple(r) for r in logs.collect()} == {("logs", day, 2, 1)}
+
+
+def test_only_possible_startups_are_parsed(spark):
+    # Bodies made up for the test.
+    bodies = ['{"type":"startup","mid":"a"}', '{"type":"start\\u0075p","mid":"b"}', '{"type":"\\u0073\\u0074artup","mid":"c"}', '{"type":"Startup","mid":"d"}',
+              '{"type":"event","mid":"startup"}', '{"evid":"coupon"}', '{"type":"startup"', "", None]
+    at = dt.datetime(2026, 3, 1)
+    found = startups(spark.createDataFrame([(i, at, b) for i, b in enumerate(bodies)] * 2, "log_id long, received_at timestamp, body string"))
+    assert sorted(r.mid for r in found.collect()) == ["a", "a", "b", "b", "c", "c"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("from_json") < plan.index("Contains(body")
