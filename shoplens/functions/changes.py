@@ -29,6 +29,14 @@ def explode_images(entries: DataFrame, image_col: str = "rows_after",
     return entries.select("seq", *keep, F.posexplode(image_col).alias("pos", "image"))
 
 
+def explode_changes(entries: DataFrame) -> DataFrame:
+    """One row per image of inserts and updates and per row deleted: seq, pos, image, change_time and is_delete."""
+    gone = F.col("event_type") == "DELETE"
+    images = entries.where(F.col("event_type").isin("INSERT", "UPDATE", "DELETE")).withColumns(
+        {"is_delete": gone, "images": F.when(gone, F.col("rows_before")).otherwise(F.col("rows_after"))})
+    return explode_images(images, "images", keep=["change_time", "is_delete"])
+
+
 def text(image_key: str, image: str = "image") -> Column:
     """An image value as text, with the empty string read as null."""
     return F.nullif(F.col(image)[image_key], F.lit(""))

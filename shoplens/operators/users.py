@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.changes import explode_images, parse_date, shop_rowdata, text
+from shoplens.functions.changes import explode_changes, explode_images, parse_date, shop_rowdata, text
 from shoplens.operators.keyed import latest_per_key
 
 
-def user_images(changes: DataFrame) -> DataFrame:
-    """Every user insert or update image with a non-empty id: user_id, seq, pos, change_time, image."""
+def user_images(changes: DataFrame, deletes: bool = False) -> DataFrame:
+    """Every user insert or update image with a non-empty id: user_id, seq, pos, change_time, image.
+
+    With ``deletes`` the deleted rows too, told apart by is_delete.
+    """
+    if deletes:
+        return identified_users(explode_changes(shop_rowdata(changes, "user_info")), "is_delete")
     return identified_users(explode_images(shop_rowdata(changes, "user_info", ["INSERT", "UPDATE"]), keep=["change_time"]))
 
 
-def identified_users(rows: DataFrame) -> DataFrame:
+def identified_users(rows: DataFrame, *keep: str) -> DataFrame:
     """User images that carry an id, keyed by it."""
     return (rows.select(text("id").alias("user_id"), "seq", F.col("pos").cast("int"),
-                    "change_time", "image")
+                    "change_time", "image", *keep)
             .where(F.col("user_id").isNotNull()))
 
 
@@ -33,10 +38,7 @@ def current_users(changes: DataFrame) -> DataFrame:
 
 def user_changes(changes: DataFrame) -> DataFrame:
     """Every version and deletion of each user: user_id, seq, pos, change_time, image and is_delete."""
-    deletes = (explode_images(shop_rowdata(changes, "user_info", ["DELETE"]), "rows_before", keep=["change_time"])
-               .select(text("id").alias("user_id"), "seq", F.col("pos").cast("int"), "change_time", "image")
-               .where(F.col("user_id").isNotNull()))
-    return user_images(changes).withColumn("is_delete", F.lit(False)).unionByName(deletes.withColumn("is_delete", F.lit(True)))
+    return user_images(changes, deletes=True)
 
 
 def user_history(changes: DataFrame, chunk: int = 1 << 20) -> DataFrame:

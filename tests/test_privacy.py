@@ -71,3 +71,17 @@ def test_only_possible_startups_are_parsed(spark):
     assert sorted(r.mid for r in found.collect()) == ["a", "a", "b", "b", "c", "c"]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("from_json") < plan.index("Contains(body")
+
+
+def test_changes_and_deletions_of_users_in_one_reading(spark, scratch):
+    # Changes made up for the test; each is delivered twice.
+    one, two, none = {"id": "1"}, {"id": "2"}, {"id": ""}
+    entries = [("INSERT", [one, two, none], []), ("UPDATE", [one], [two]), ("DELETE", [], [one, none]), ("DELETE", None, None), ("QUERY", [two], [two]), (None, [two], [two])]
+    spark.createDataFrame([(i, "shopdb", "user_info", "ROWDATA", op, dt.datetime(2026, 3, 1), after, before) for i, (op, after, before) in enumerate(entries)] * 2,
+                          "seq long, schema_name string, table_name string, entry_type string, event_type string, change_time timestamp, "
+                          "rows_after array<map<string,string>>, rows_before array<map<string,string>>").write.parquet(f"{scratch}/changes")
+    found = user_changes(spark.read.parquet(f"{scratch}/changes"))
+    assert sorted((r.seq, r.pos, r.user_id, r.is_delete) for r in found.collect()) == sorted(
+        [(0, 0, "1", False), (0, 1, "2", False), (1, 0, "1", False), (2, 0, "1", True)] * 2)
+    assert [r.user_id for r in er.deleted_users(found).collect()] == ["1"]
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
